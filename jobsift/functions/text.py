@@ -70,16 +70,39 @@ def _nfc_strip(value):
     return unicodedata.normalize("NFC", unicodedata.normalize("NFC", value).strip())
 
 
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form, without surrounding white space."""
+def _nfc_values(values: pd.Series) -> pd.Series:
     return values.map(_nfc_strip)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def nfc_keys(keys: pd.Series) -> pd.Series:
-    """NFC form without surrounding white space, for every string of an array."""
-    return keys.map(lambda arr: None if arr is None else [_nfc_strip(k) for k in arr])
+def _canonical_map(record):
+    if record is None:
+        return None
+    items = record.items() if isinstance(record, dict) else record
+    chosen: dict = {}
+    for key, value in items:
+        canon = _nfc_strip(key)
+        exact = key == canon
+        if canon not in chosen:
+            chosen[canon] = (exact, value)
+            continue
+        had_exact, previous = chosen[canon]
+        if had_exact:
+            continue
+        if exact:
+            chosen[canon] = (True, value)
+        elif previous is None or (value is not None and value > previous):
+            chosen[canon] = (False, value)
+    return {key: value for key, (_, value) in chosen.items()}
+
+
+def _canonical_maps(records: pd.Series) -> pd.Series:
+    return records.map(_canonical_map)
+
+
+# Both helpers are marked non-deterministic only so that the optimizer keeps
+# each call in its own projection instead of copying it into aggregates.
+nfc = F.pandas_udf(_nfc_values, T.StringType()).asNondeterministic()
+canonical_keys = F.pandas_udf(_canonical_maps, T.MapType(T.StringType(), T.StringType())).asNondeterministic()
 
 
 def with_canonical_record(df: DataFrame, source: str = "record", target: str = "record") -> DataFrame:
@@ -89,19 +112,4 @@ def with_canonical_record(df: DataFrame, source: str = "record", target: str = "
     already canonical wins, otherwise the greatest value in code-point order.
     Key order is the order of first appearance of each canonical key.
     """
-    record = F.col(source)
-    keyed = df.withColumn("_canon", nfc_keys(F.map_keys(record)))
-    entries = F.arrays_zip(
-        F.map_keys(record).alias("orig"), F.col("_canon").alias("canon"), F.map_values(record).alias("value")
-    )
-
-    def pick(k):
-        same = F.filter(entries, lambda e: e["canon"] == k)
-        exact = F.filter(same, lambda e: e["orig"] == k)
-        return F.when(F.size(exact) > 0, F.get(exact, 0)["value"]).otherwise(
-            F.array_max(F.transform(same, lambda e: e["value"]))
-        )
-
-    keys = F.array_distinct(F.col("_canon"))
-    canonical = F.when(record.isNull(), None).otherwise(F.map_from_arrays(keys, F.transform(keys, pick)))
-    return keyed.withColumn(target, canonical).drop("_canon")
+    return df.withColumn(target, canonical_keys(F.col(source)))
