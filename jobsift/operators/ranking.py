@@ -60,3 +60,27 @@ def running_offset(
 def position_within(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
     """Add ``out``: the row's 0-based position within ``keys`` in ``order``."""
     return running_offset(df, keys, order, out)
+
+
+def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: greatest ``value`` among rows of the same keys with a smaller ``order``.
+
+    ``order`` is a numeric column; rows with an equal ``order`` never see each
+    other. Range partitioning on (keys, order) keeps equal orders together, so
+    the per-partition maxima combine exactly.
+    """
+    ranged = df.repartitionByRange(*[F.col(c) for c in keys], F.col(order)).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    before = Window.partitionBy("_part", *keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(value).over(before))
+    maxima = ranged.groupBy(*keys, "_part").agg(F.max(value).alias("_pmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = maxima.withColumn("_base", F.max("_pmax").over(earlier)).select(
+        *[F.col(c).alias(f"_b_{c}") for c in keys], F.col("_part").alias("_b_part"), "_base"
+    )
+    conditions = [local[c].eqNullSafe(bases[f"_b_{c}"]) for c in keys] + [local["_part"] == bases["_b_part"]]
+    joined = local.join(bases, reduce(lambda a, b: a & b, conditions))
+    return joined.withColumn(out, F.greatest("_local", "_base")).drop(
+        "_part", "_local", "_base", "_b_part", *[f"_b_{c}" for c in keys]
+    )

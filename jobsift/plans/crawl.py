@@ -147,14 +147,6 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_ops.rejects(crawl_outcomes(spark, data_dir))
 
 
-def trial_job_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of each run's first link, stored alone in jobs.json."""
-    records = crawl_ops.job_records(crawl_outcomes(spark, data_dir))
-    return records.where(F.col("ordinal") == 0).select(
-        "run_id", "url", F.lit(link_ops.TRIAL_FILENAME).alias("filename"), "record"
-    )
-
-
 def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: pages, links, records and rejects by reason."""
     t = Tables(spark, data_dir)
