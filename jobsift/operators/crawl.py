@@ -26,6 +26,33 @@ REASONS = ("not_captured", "fetch_error", "http_status", "no_description", "bad_
 RATE_LIMITED = 429
 
 
+# Visits per run by first and effective status, in DuckDB SQL; tests compare
+# it with retry_outcomes(resolve_retry(...)).
+RETRY_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT visit_id, run_id, attempt, capture_id, status FROM detail_fetches),
+a1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY capture_id) AS rn
+                      FROM d WHERE attempt = 1) WHERE rn = 1),
+a2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY capture_id) AS rn
+                      FROM d WHERE attempt = 2) WHERE rn = 1)
+SELECT a1.run_id,
+       a1.status AS first_status,
+       CASE WHEN a1.status = 429 AND a2.visit_id IS NOT NULL THEN a2.status ELSE a1.status END AS status,
+       count(*) AS n_visits
+FROM a1 LEFT JOIN a2 USING (visit_id)
+GROUP BY ALL
+"""
+
+# Capture lateness per run in DuckDB SQL; tests compare it with capture_arrival_lateness.
+CAPTURE_ARRIVAL_LATENESS_SQL = """
+WITH d AS (SELECT DISTINCT capture_id, run_id, fetched_at, stored_at FROM detail_fetches)
+SELECT run_id,
+       count(*) AS n_captures,
+       count(*) FILTER (WHERE epoch_us(stored_at) - epoch_us(fetched_at) > 3600000000) AS n_late,
+       max(epoch_us(stored_at) - epoch_us(fetched_at)) / 1e6 AS max_delay_seconds
+FROM d GROUP BY run_id
+"""
+
+
 def resolve_retry(detail: DataFrame) -> DataFrame:
     """The effective response of each visit: the retry only after a 429.
 
@@ -85,19 +112,15 @@ def follow_links(links: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def crawl_outcomes(
-    links: DataFrame,
-    detail: DataFrame,
-    layout: PageLayout = JOB_BOARD,
-    shard_size: int = SHARD_SIZE,
-) -> DataFrame:
-    """Every link occurrence with its record or its first failure reason.
+def outcomes_from(links: DataFrame, captures: DataFrame, pages: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """Outcomes from link occurrences, capture metadata and page results.
 
+    ``captures`` needs visit_id, run_id, url, attempt, capture_id, fetched_at
+    and status; ``pages`` has one row per capture_id with failure and record.
     Columns: run_id, ordinal, url, shard, status, reason, record.
     """
-    followed = follow_links(links, resolve_retry(detail))
-    pages = page_outcomes(parsed_job_pages(detail, layout), layout).select("capture_id", "failure", "record")
-    joined = followed.join(pages, "capture_id", "left")
+    followed = follow_links(links, resolve_retry(captures))
+    joined = followed.join(pages.select("capture_id", "failure", "record"), "capture_id", "left")
     reason = (
         F.when(F.col("visit_id").isNull(), F.lit("not_captured"))
         .when(F.col("status").isNull(), F.lit("fetch_error"))
@@ -115,6 +138,20 @@ def crawl_outcomes(
     )
 
 
+def crawl_outcomes(
+    links: DataFrame,
+    detail: DataFrame,
+    layout: PageLayout = JOB_BOARD,
+    shard_size: int = SHARD_SIZE,
+) -> DataFrame:
+    """Every link occurrence with its record or its first failure reason.
+
+    Columns: run_id, ordinal, url, shard, status, reason, record.
+    """
+    pages = page_outcomes(parsed_job_pages(detail, layout), layout)
+    return outcomes_from(links, detail, pages, shard_size)
+
+
 def job_records(outcomes: DataFrame) -> DataFrame:
     """Link occurrences that yielded a record: run_id, ordinal, url, shard, record."""
     return outcomes.where(F.col("reason").isNull()).select("run_id", "ordinal", "url", "shard", "record")

@@ -26,6 +26,13 @@ SLICE_LO = 1
 SLICE_HI = 2000
 
 
+# The frontier in DuckDB SQL over the same tables; tests compare it with page_frontier.
+PAGE_FRONTIER_SQL = """
+SELECT run_id, page, replace(url_template, '{page}', CAST(page AS VARCHAR)) AS url
+FROM (SELECT run_id, url_template, unnest(range(first_page, end_page)) AS page FROM crawl_runs)
+"""
+
+
 def page_frontier(crawl_runs: DataFrame) -> DataFrame:
     """One listing URL per run and page number in the run's range."""
     pages = F.when(

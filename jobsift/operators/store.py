@@ -53,6 +53,13 @@ def current_postings(stored: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     return with_canonical_record(newest_per_posting(stored, crawl_runs))
 
 
+# One row per record entry, in DuckDB SQL; tests compare it with record_fields.
+RECORD_FIELDS_SQL = """
+SELECT run_id, ordinal, url, unnest(map_keys(record)) AS key, unnest(map_values(record)) AS value
+FROM stored_jobs
+"""
+
+
 def record_fields(stored: DataFrame) -> DataFrame:
     return stored.select("run_id", "ordinal", "url", F.explode("record").alias("key", "value"))
 

@@ -7,7 +7,6 @@ with explicit schemas and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobsift.operators import crawl as crawl_ops
 from jobsift.operators import links as link_ops

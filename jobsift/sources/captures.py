@@ -16,6 +16,14 @@ from jobsift.functions.text import decode_body
 _META = ["capture_id", "run_id", "url", "attempt", "fetched_at", "status", "error"]
 
 
+# Status-200 captures in DuckDB SQL; tests compare it with ok_captures.
+FILTER_OK_SQL = """
+SELECT DISTINCT 'listing' AS source, capture_id, run_id, url, attempt FROM listing_fetches WHERE status = 200
+UNION ALL
+SELECT DISTINCT 'detail' AS source, capture_id, run_id, url, attempt FROM detail_fetches WHERE status = 200
+"""
+
+
 def _tagged(listing: DataFrame, detail: DataFrame, columns: list) -> DataFrame:
     return listing.select(F.lit("listing").alias("source"), *columns).unionByName(
         detail.select(F.lit("detail").alias("source"), *columns)
