@@ -1,0 +1,106 @@
+"""Near duplicates against brute force; the queue consumer on built messages."""
+
+import datetime as dt
+import itertools
+import json
+import os
+import random
+import tempfile
+
+from jobsift.operators.similarity import duplicate_clusters, near_duplicate_pairs
+from jobsift.streaming import queue
+
+WORDS = "dữ liệu python spark kafka hệ thống phân tích báo cáo khách hàng nền tảng đội ngũ".split()
+
+
+def _postings(seed=11, n=60):
+    rng = random.Random(seed)
+    base = [[rng.choice(WORDS) for _ in range(30)] for _ in range(8)]
+    rows = []
+    for i in range(n):
+        words = list(base[rng.randrange(len(base))])
+        for _ in range(rng.choice([0, 0, 1, 3, 8])):
+            words[rng.randrange(len(words))] = rng.choice(WORDS)
+        rows.append((f"https://s/p{i:03d}", {"Mô tả công việc": " ".join(words)}))
+    rows.append(("https://s/short", {"Mô tả công việc": "hai từ"}))
+    rows.append(("https://s/none", {"Kinh nghiệm": "2 năm"}))
+    return rows
+
+
+def _shingles(text):
+    words = text.lower().split()
+    return {" ".join(words[i:i + 3]) for i in range(len(words) - 2)}
+
+
+def _truth(rows, threshold=0.8):
+    sets = {u: _shingles(r.get("Mô tả công việc", "")) for u, r in rows}
+    pairs = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        if sets[a] and sets[b]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if j >= threshold:
+                pairs[(a, b)] = j
+    return pairs
+
+
+def test_near_duplicates_are_exact(spark):
+    rows = _postings()
+    postings = spark.createDataFrame(rows, "posting_url string, record map<string,string>")
+    got = {(r["posting_a"], r["posting_b"]): r["similarity"] for r in near_duplicate_pairs(postings).collect()}
+    truth = _truth(rows)
+    assert truth, "the built postings must hold near duplicates"
+    assert set(got) == set(truth)
+    assert all(abs(got[k] - truth[k]) < 1e-12 for k in truth)
+
+
+def test_clusters_are_connected_components(spark):
+    rows = _postings(seed=4)
+    postings = spark.createDataFrame(rows, "posting_url string, record map<string,string>")
+    got = {r["posting_url"]: (r["cluster"], r["cluster_size"]) for r in duplicate_clusters(postings).collect()}
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in _truth(rows):
+        parent[root(a)] = root(b)
+    members = {}
+    for u in parent:
+        members.setdefault(root(u), []).append(u)
+    expected = {u: (min(m), len(m)) for m in members.values() for u in m}
+    assert got == expected
+
+
+def _message(delivery, run, seq, body, minutes):
+    t0 = dt.datetime(2026, 2, 1, 9, 0)
+    return (delivery, run, seq, t0 + dt.timedelta(minutes=seq), t0 + dt.timedelta(minutes=minutes), body)
+
+
+def test_consumer_keeps_newest_and_rejects_bad(spark):
+    def env(name, content):
+        return json.dumps({"filename": name, "content": content}).encode()
+
+    rows = [
+        _message(1, 1, 1, env("a.json", "old"), 1),
+        _message(2, 1, 3, env("a.json", "new"), 2),
+        _message(3, 1, 2, env("b.json", "[]"), 3),
+        _message(4, 1, 4, b"{bad", 4),
+        _message(5, 1, 5, env("../x", "escape"), 5),
+        _message(6, 1, 1, env("a.json", "old"), 9),   # a late redelivery of an old message
+        _message(7, 2, 1, env("c.json", ""), 10),
+    ]
+    messages = spark.createDataFrame(rows, queue.MESSAGE)
+    root = tempfile.mkdtemp(prefix="consumer-test-")
+    paths = queue.ConsumerPaths.under(root)
+    queue.append_messages(messages.where("delivery_id <= 3"), paths.transport, max_per_file=1)
+    queue.consume(spark, paths, max_per_batch=1)
+    queue.append_messages(messages.where("delivery_id > 3"), paths.transport, max_per_file=1)
+    progress = queue.consume(spark, paths, max_per_batch=1)
+    assert all(p["numInputRows"] <= 1 for p in progress["files"])
+    files = {r["filename"]: (r["run"], r["seq"], r["content"]) for r in queue.consumed_files(spark, paths).collect()}
+    assert files == {"a.json": (1, 3, "new"), "b.json": (1, 2, "[]"), "c.json": (2, 1, "")}
+    assert sorted(os.listdir(paths.output)) == ["a.json", "b.json", "c.json"]
+    rejects = sorted((r["delivery_id"], r["reason"]) for r in queue.consumer_rejects(spark, paths).collect())
+    assert rejects == [(4, "bad_json"), (5, "unsafe_name")]
