@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from jobsift.functions.html import JOB_BOARD, PAIR, PageLayout, job_page_udf, listing_page_udf
 from jobsift.functions.sections import parse_sections, render_sections, section_keys, sections_to_map
 from jobsift.functions.text import decode_body
+from jobsift.sources.captures import spread
 
 
 def parsed_job_pages(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
@@ -28,9 +29,8 @@ def parsed_job_pages(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataF
     ``capture_id`` after selecting the fields they need.
     """
     parse = job_page_udf(layout)
-    return detail.where(F.col("status") == 200).select(
-        "capture_id", "url", parse(decode_body(F.col("body"), F.col("headers"))).alias("page")
-    )
+    good = spread(detail.where(F.col("status") == 200).select("capture_id", "url", "headers", "body"))
+    return good.select("capture_id", "url", parse(decode_body(F.col("body"), F.col("headers"))).alias("page"))
 
 
 def has_description(page: Column) -> Column:
@@ -160,7 +160,7 @@ def extract_titles(listing: DataFrame, detail: DataFrame, layout: PageLayout = J
 
     def titles(df: DataFrame, source: str, parse) -> DataFrame:
         return (
-            df.where(F.col("status") == 200)
+            spread(df.where(F.col("status") == 200).select("capture_id", "headers", "body"))
             .select("capture_id", parse(decode_body(F.col("body"), F.col("headers")))["title"].alias("title"))
             .where(F.col("title").isNotNull())
             .dropDuplicates(["capture_id"])

@@ -53,3 +53,16 @@ def ok_captures(listing: DataFrame, detail: DataFrame) -> DataFrame:
 def decoded(df: DataFrame) -> DataFrame:
     """Add ``html``: the body decoded with its declared charset."""
     return df.withColumn("html", decode_body(F.col("body"), F.col("headers")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give page parsing at least one task per core.
+
+    A large capture store is read in many splits and is returned as it is;
+    a store held in fewer files or row groups than the cluster has cores is
+    spread round-robin first, so the Python parse does not run on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
