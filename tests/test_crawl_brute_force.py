@@ -9,6 +9,7 @@ import os
 import re
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from jobsift.functions.html import parse_job_page, parse_listing_page
@@ -93,7 +94,9 @@ def brute_force(folder):
     return out
 
 
-def test_crawl_equals_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_equals_brute_force(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     expected = brute_force(sf001)
     got = {}
     for r in C.crawl_outcomes(spark, sf001).collect():
