@@ -71,7 +71,7 @@ def salary_pipeline(seed: int = 7) -> Pipeline:
             inputCols=["city_vec", "exp_vec", "exp_min", "exp_max", "n_fields", *skill_columns, "tfidf"],
             outputCol="features",
         ),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, stepSize=0.1, seed=seed),
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, stepSize=0.2, seed=seed),
     ]
     return Pipeline(stages=stages)
 

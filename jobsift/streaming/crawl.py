@@ -4,9 +4,11 @@ Job-page captures arrive in the capture store over time, late ones and
 retries included. The stream parses each capture once, when it arrives, and
 appends a compact row (visit, attempt, status, page failure, record) to a
 capture log partition named by the micro-batch id, so a replayed batch
-rewrites the same partition. It then recomputes the outcomes of the runs the
-batch touched from the compact log (never from page bodies) and replaces
-those runs' partitions of the outcomes table. A late attempt 2 or a late
+rewrites the same partition. Pairing only ever looks at one (run, URL) group,
+so links, log and outcomes are bucketed by a hash of the URL: a batch
+recomputes just the (run, bucket) groups its captures touched, from the
+compact log (never from page bodies), and replaces only those partitions of
+the outcomes table. A late attempt 2 or a late
 visit therefore replaces an earlier outcome, an identical repeated capture
 changes nothing, and the records and rejects views stay current.
 """
@@ -24,6 +26,13 @@ from jobsift.sources.tables import DETAIL_FETCHES
 
 LOG_COLUMNS = ["capture_id", "run_id", "visit_id", "url", "attempt", "fetched_at", "status", "failure", "record"]
 
+# Hash buckets of URLs per run: the unit a micro-batch recomputes and rewrites.
+URL_BUCKETS = 64
+
+
+def url_bucket(url, buckets: int = URL_BUCKETS):
+    return F.pmod(F.xxhash64(url), F.lit(buckets)).cast("int")
+
 
 @dataclass(frozen=True)
 class CrawlStreamPaths:
@@ -46,9 +55,10 @@ class CrawlStreamPaths:
 
 def _write_outcomes(outcomes: DataFrame, path: str) -> None:
     (
-        outcomes.write.mode("overwrite")
+        outcomes.withColumn("bucket", url_bucket(F.col("url")))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        .partitionBy("run_id", "bucket")
         .parquet(path)
     )
 
@@ -58,7 +68,7 @@ def _compact(captures: DataFrame) -> DataFrame:
     meta = captures.select("capture_id", "run_id", "visit_id", "url", "attempt", "fetched_at", "status").dropDuplicates(
         ["capture_id"]
     )
-    return meta.join(pages, "capture_id", "left").select(*LOG_COLUMNS)
+    return meta.join(pages, "capture_id", "left").select(*LOG_COLUMNS).withColumn("bucket", url_bucket(F.col("url")))
 
 
 def run_crawl_stream(
@@ -71,23 +81,23 @@ def run_crawl_stream(
 
     ``links`` are the runs' link occurrences (crawl_listing_links), read whole.
     """
-    links.write.mode("overwrite").parquet(paths.links)
+    links.withColumn("bucket", url_bucket(F.col("href"))).write.mode("overwrite").parquet(paths.links)
     stored_links = spark.read.parquet(paths.links)
     empty_log = spark.createDataFrame([], _log_schema(spark))
-    _write_outcomes(outcomes_from(stored_links, empty_log, empty_log), paths.outcomes)
+    _write_outcomes(outcomes_from(stored_links.drop("bucket"), empty_log, empty_log), paths.outcomes)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        compact = _compact(df)
-        compact.write.mode("overwrite").parquet(f"{paths.log}/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{paths.log}/batch_id={batch_id}").select("run_id").distinct()
+        _compact(df).write.mode("overwrite").parquet(f"{paths.log}/batch_id={batch_id}")
+        touched = spark.read.parquet(f"{paths.log}/batch_id={batch_id}").select("run_id", "bucket").distinct()
         log = (
             spark.read.parquet(paths.log)
             .drop("batch_id")
-            .join(touched, "run_id", "left_semi")
+            .join(touched, ["run_id", "bucket"], "left_semi")
             .dropDuplicates(["capture_id"])
+            .drop("bucket")
         )
-        run_links = stored_links.join(touched, "run_id", "left_semi")
-        _write_outcomes(outcomes_from(run_links, log, log.where(F.col("status") == 200)), paths.outcomes)
+        group_links = stored_links.join(touched, ["run_id", "bucket"], "left_semi").drop("bucket")
+        _write_outcomes(outcomes_from(group_links, log, log.where(F.col("status") == 200)), paths.outcomes)
 
     reader = spark.readStream.schema(DETAIL_FETCHES)
     if max_files_per_batch:
@@ -110,7 +120,7 @@ def _log_schema(spark: SparkSession) -> str:
 
 
 def stream_outcomes(spark: SparkSession, paths: CrawlStreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.outcomes).withColumn("run_id", F.col("run_id").cast("long"))
+    return spark.read.parquet(paths.outcomes).drop("bucket").withColumn("run_id", F.col("run_id").cast("long"))
 
 
 def stream_records(spark: SparkSession, paths: CrawlStreamPaths) -> DataFrame:
