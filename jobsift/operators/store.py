@@ -177,8 +177,8 @@ def record_changes_between_runs(stored: DataFrame, crawl_runs: DataFrame) -> Dat
     )
 
 
-def posting_history_scd2(stored: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    """Each posting's record history as validity intervals (one row per version)."""
+def _distinct_sightings(stored: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Sightings with rerun copies counted once, with run start and a tie-breaker."""
     distinct = (
         sightings(stored)
         .withColumn("_entries", sorted_entries(F.col("record")))
@@ -186,20 +186,30 @@ def posting_history_scd2(stored: DataFrame, crawl_runs: DataFrame) -> DataFrame:
         .agg(F.first("record").alias("record"))
         .withColumn("_tie", F.xxhash64(F.col("url"), F.to_json(F.col("_entries"))))
     )
-    ordered = position_within(
-        with_run_start(distinct, crawl_runs), ["posting_url"], ["started_at", "run_id", "ordinal", "_tie"], "nth"
-    )
+    return with_run_start(distinct, crawl_runs)
+
+
+def _segments(distinct: DataFrame) -> DataFrame:
+    """Runs of consecutive equal records per posting.
+
+    Returns posting_url, seg (0-based), record, _entries, valid_from.
+    """
+    ordered = position_within(distinct, ["posting_url"], ["started_at", "run_id", "ordinal", "_tie"], "nth")
     prev = ordered.select(
         F.col("posting_url").alias("p_url"), (F.col("nth") + 1).alias("p_next"), F.col("_entries").alias("p_entries")
     )
     flagged = ordered.join(
         prev, (ordered["posting_url"] == prev["p_url"]) & (ordered["nth"] == prev["p_next"]), "left"
-    ).withColumn(
-        "_starts", F.when(F.col("p_entries").isNull() | (F.col("p_entries") != F.col("_entries")), 1).otherwise(0)
+    ).where(F.col("p_entries").isNull() | (F.col("p_entries") != F.col("_entries")))
+    return position_within(flagged, ["posting_url"], ["nth"], "seg").select(
+        "posting_url", "seg", "record", "_entries", F.col("started_at").alias("valid_from")
     )
-    starts = flagged.where(F.col("_starts") == 1)
-    versions = position_within(starts, ["posting_url"], ["nth"], "v").select(
-        "posting_url", (F.col("v") + 1).cast("int").alias("version"), "record", F.col("started_at").alias("valid_from")
+
+
+def posting_history_scd2(stored: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Each posting's record history as validity intervals, computed in one pass."""
+    versions = _segments(_distinct_sightings(stored, crawl_runs)).select(
+        "posting_url", (F.col("seg") + 1).cast("int").alias("version"), "record", "valid_from"
     )
     following = versions.select(
         F.col("posting_url").alias("n_url"), (F.col("version") - 1).alias("n_prev"), F.col("valid_from").alias("valid_to")
@@ -211,6 +221,60 @@ def posting_history_scd2(stored: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     )
 
 
+HISTORY = "posting_url string, version int, record map<string,string>, valid_from timestamp, valid_to timestamp, is_current boolean"
+
+
+def merge_run_into_history(history: DataFrame, run_rows: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Apply one run's stored rows to a history table as a merge.
+
+    The run must start after every run already applied. Per posting, the run's
+    sightings collapse into segments of equal records; a first segment equal
+    to the current version continues it, otherwise the current version is
+    closed at the run's start and the segments become new versions, the last
+    one current.
+    """
+    segs = _segments(_distinct_sightings(run_rows, crawl_runs))
+    current = history.where(F.col("is_current")).select(
+        "posting_url", F.col("version").alias("c_version"), sorted_entries(F.col("record")).alias("c_entries")
+    )
+    first = (
+        segs.where(F.col("seg") == 0)
+        .join(current, "posting_url", "left")
+        .select(
+            "posting_url",
+            F.coalesce(F.col("c_version"), F.lit(0)).alias("c_version"),
+            F.coalesce(F.col("c_entries") == F.col("_entries"), F.lit(False)).alias("continues"),
+        )
+    )
+    last = segs.groupBy("posting_url").agg(F.max("seg").alias("last_seg"))
+    fresh = (
+        segs.join(first, "posting_url")
+        .join(last, "posting_url")
+        .where(~((F.col("seg") == 0) & F.col("continues")))
+    )
+    new_versions = fresh.select(
+        "posting_url",
+        (F.col("c_version") + F.col("seg") + 1 - F.col("continues").cast("int")).cast("int").alias("version"),
+        "record",
+        "valid_from",
+        F.when(F.col("seg") < F.col("last_seg"), F.col("valid_from")).alias("valid_to"),
+        (F.col("seg") == F.col("last_seg")).alias("is_current"),
+    )
+    changed = fresh.select("posting_url", F.col("valid_from").alias("closed_at")).distinct()
+    kept = history.join(changed, "posting_url", "left")
+    closed = kept.select(
+        "posting_url",
+        "version",
+        "record",
+        "valid_from",
+        F.when(F.col("is_current") & F.col("closed_at").isNotNull(), F.col("closed_at"))
+        .otherwise(F.col("valid_to"))
+        .alias("valid_to"),
+        (F.col("is_current") & F.col("closed_at").isNull()).alias("is_current"),
+    )
+    return closed.unionByName(new_versions)
+
+
 def company_posting_counts(stored: DataFrame, company_key: str = "Tên công ty") -> DataFrame:
     """Distinct postings per normalised company name and run."""
     canonical = with_canonical_record(sightings(stored).select("run_id", "posting_url", "record"))

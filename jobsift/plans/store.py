@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsift.operators import postings as posting_ops
 from jobsift.operators import similarity
 from jobsift.operators import store as store_ops
 from jobsift.plans.crawl import _links
+from jobsift.session import work_dir
 from jobsift.sources.tables import Tables
 
 
@@ -54,9 +56,27 @@ def record_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def posting_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record versions of every posting with validity intervals."""
+    """Record versions of every posting, built by merging the runs in start order.
+
+    Each merge closes the versions a run changed and opens new ones; every
+    version of the table is written under the shared root before the next
+    run is applied, so each merge starts from a short, durable lineage.
+    """
     t = Tables(spark, data_dir)
-    return store_ops.posting_history_scd2(t.stored_jobs, t.crawl_runs)
+    stored = t.stored_jobs
+    # One row per run: the list of runs to apply is as small as crawl_runs.
+    runs = (
+        stored.select("run_id").distinct().join(t.crawl_runs.select("run_id", "started_at"), "run_id", "left")
+        .orderBy(F.col("started_at").asc_nulls_first(), "run_id")
+        .collect()
+    )
+    root = work_dir(spark, "posting-history")
+    history = spark.createDataFrame([], store_ops.HISTORY)
+    for step, run in enumerate(runs):
+        merged = store_ops.merge_run_into_history(history, stored.where(F.col("run_id") == run["run_id"]), t.crawl_runs)
+        merged.write.parquet(f"{root}/v{step}")
+        history = spark.read.parquet(f"{root}/v{step}")
+    return history
 
 
 def salary_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,3 +163,21 @@ def test_coverage_and_company_counts(spark, folder):
             companies.setdefault((key, r.run_id), set()).add(r.posting_url)
     got = {(r["company_key"], r["run_id"]): r["n_postings"] for r in S.company_posting_counts(spark, folder).collect()}
     assert got == {k: len(v) for k, v in companies.items()}
+
+
+def test_history_by_merges_equals_one_pass(spark, folder):
+    from pyspark.sql import functions as F
+
+    from jobsift.operators.store import posting_history_scd2
+    from jobsift.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    batch = posting_history_scd2(t.stored_jobs, t.crawl_runs)
+    merged = S.posting_history_scd2(spark, folder)
+
+    def rows(df):
+        return df.select("posting_url", "version", F.to_json(F.array_sort(F.map_entries("record"))).alias("r"),
+                         "valid_from", "valid_to", "is_current")
+
+    assert rows(merged).exceptAll(rows(batch)).count() == 0
+    assert rows(batch).exceptAll(rows(merged)).count() == 0
