@@ -10,8 +10,8 @@ are verified with exact integer arithmetic, so nothing is sampled or capped.
 Postings with identical shingle sets are collapsed to one set node before the
 join, so a large group of exact copies adds no candidates; its member pairs
 (similarity 1) are produced by a join on the set key. Clusters are connected
-components of the similarity graph, found by iterative min-label propagation
-over set nodes with the lineage cut at every round.
+components of the similarity graph, found by min-label propagation with
+pointer jumping over set nodes, with the lineage cut at every round.
 """
 
 from __future__ import annotations
@@ -106,22 +106,28 @@ def near_duplicate_pairs(postings: DataFrame, threshold: float = THRESHOLD) -> D
     return same.unionByName(across)
 
 
-def connected_labels(edges: DataFrame, labels: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Min-label propagation to a fixed point.
+def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(node, label): the smallest node id of each node's connected component.
 
-    ``edges(src, dst)`` is undirected, ``labels(node, label)`` the start
-    labels. Each round every node takes the smallest label among itself and
-    its neighbours; the result is checkpointed so lineage stays short, and the
-    loop ends when a round changes nothing.
+    ``edges(src, dst)`` is undirected and ``nodes(node)`` lists every node.
+    Each round every node takes the smallest label among itself and its
+    neighbours, then the label of its label (pointer jumping), so a chain of
+    length d settles in about log d rounds instead of d. Every round is
+    checkpointed so lineage stays short; the loop ends when a round changes
+    nothing.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    current = labels.checkpoint()
+    current = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = both.join(current.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label"
         )
+        spread = current.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        hops = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         updated = (
-            current.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+            spread.join(hops, "label", "left")
+            .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+            .checkpoint()
         )
         changed = (
             updated.join(current.select("node", F.col("label").alias("old")), "node")
@@ -144,12 +150,13 @@ def duplicate_clusters(postings: DataFrame, threshold: float = THRESHOLD) -> Dat
     linked = nodes.join(in_edge.distinct(), "set_key", "left_semi").select("set_key").unionByName(
         nodes.where(F.col("n_members") > 1).select("set_key")
     ).distinct()
-    start = nodes.join(linked, "set_key", "left_semi").select(F.col("set_key").alias("node"), F.col("rep").alias("label"))
-    labels = connected_labels(edges, start)
-    sized = labels.join(nodes.select(F.col("set_key").alias("node"), "n_members"), "node")
-    sizes = sized.groupBy("label").agg(F.sum("n_members").alias("cluster_size"))
+    labels = connected_labels(edges, linked.select(F.col("set_key").alias("node")))
+    components = labels.join(nodes.select(F.col("set_key").alias("node"), "rep", "n_members"), "node")
+    clusters = components.groupBy("label").agg(
+        F.min("rep").alias("cluster"), F.sum("n_members").cast("long").alias("cluster_size")
+    )
     return (
         members.join(labels.select(F.col("node").alias("set_key"), "label"), "set_key")
-        .join(sizes, "label")
-        .select("posting_url", F.col("label").alias("cluster"), F.col("cluster_size").cast("long"))
+        .join(clusters, "label")
+        .select("posting_url", "cluster", "cluster_size")
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,6 @@ from jobsift.sources.tables import Tables
 
 def _committed(spark: SparkSession, root: str) -> DataFrame:
     fs, base = filesystem(root)
-    from pyarrow import fs as pafs
-
     if fs.get_file_info(f"{base}/commits").type == pafs.FileType.NotFound:
         return spark.createDataFrame([], "run_id bigint, shard bigint, attempt string")
     markers = spark.read.option("basePath", f"{root}/commits").text(f"{root}/commits/*/*/marker.txt")
@@ -38,8 +37,6 @@ def _committed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _units(fs, attempt_dir: str):
-    from pyarrow import fs as pafs
-
     for run in fs.get_file_info(pafs.FileSelector(attempt_dir)):
         if run.type != pafs.FileType.Directory or not run.base_name.startswith("run_id="):
             continue
@@ -61,7 +58,7 @@ def crawl_step(spark: SparkSession, data_dir: str, root: str, unit_budget: int |
         if unit_budget is not None and done >= unit_budget:
             return False
         folder = f"{base}/commits/{run}/{shard}"
-        if fs.get_file_info(f"{folder}/marker.txt").type.name != "NotFound":
+        if fs.get_file_info(f"{folder}/marker.txt").type != pafs.FileType.NotFound:
             continue
         fs.create_dir(folder, recursive=True)
         temporary = f"{folder}/.marker-{attempt}.tmp"

@@ -104,3 +104,17 @@ def test_consumer_keeps_newest_and_rejects_bad(spark):
     assert sorted(os.listdir(paths.output)) == ["a.json", "b.json", "c.json"]
     rejects = sorted((r["delivery_id"], r["reason"]) for r in queue.consumer_rejects(spark, paths).collect())
     assert rejects == [(4, "bad_json"), (5, "unsafe_name")]
+
+
+def test_connected_labels_on_a_long_chain(spark):
+    from jobsift.operators.similarity import connected_labels
+
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(80)]
+    other = [("x1", "x2"), ("x3", "x2")]
+    edges = spark.createDataFrame(chain + other, "src string, dst string")
+    names = sorted({n for e in chain + other for n in e} | {"alone"})
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    labels = {r["node"]: r["label"] for r in connected_labels(edges, nodes).collect()}
+    assert all(labels[f"n{i:03d}"] == "n000" for i in range(81))
+    assert {labels["x1"], labels["x2"], labels["x3"]} == {"x1"}
+    assert labels["alone"] == "alone"
