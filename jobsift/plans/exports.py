@@ -171,15 +171,20 @@ def limit_intake(spark: SparkSession, data_dir: str, max_deliveries: int = 1) ->
     return _consume_queue(spark, data_dir, max_per_batch=max_deliveries)
 
 
-def publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every export folder's shard files to the durable transport."""
+def publish_files(spark: SparkSession, data_dir: str, transport: str | None = None) -> DataFrame:
+    """Publish every export folder's shard files to the durable transport.
+
+    Each folder is one publisher run; run numbers continue after the last run
+    already in the transport, so a rerun appends every message again.
+    """
     t = Tables(spark, data_dir)
     rows = file_ops.publish_rows(file_ops.scan_whole_files(t.export_files))
-    transport = f"{work_dir(spark, 'publish')}/transport"
+    transport = transport or f"{work_dir(spark, 'publish')}/transport"
+    first_run = queue.last_run(spark, transport) + 1
     folders = position_within(rows.select("folder").distinct(), [], ["folder"], "_run")
     messages = rows.join(folders, "folder").select(
         F.lit(None).cast("bigint").alias("delivery_id"),
-        (F.col("_run") + 1).alias("run"),
+        (F.col("_run") + first_run).alias("run"),
         "seq",
         F.current_timestamp().alias("published_at"),
         F.lit(None).cast("timestamp").alias("received_at"),
