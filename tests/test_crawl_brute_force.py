@@ -44,6 +44,23 @@ def _record(page):
     return record
 
 
+def brute_force_visits(folder):
+    """Effective response per visit: {visit_id: (run_id, url, first_status, capture_id, attempt, status)}."""
+    detail = pd.read_parquet(os.path.join(folder, "detail_fetches.parquet")).drop_duplicates("capture_id")
+    out = {}
+    for visit_id, group in detail.groupby("visit_id"):
+        first = group[group.attempt == 1].sort_values("capture_id")
+        if first.empty:
+            continue
+        a1 = first.iloc[0]
+        second = group[group.attempt == 2].sort_values("capture_id")
+        eff, attempt = (second.iloc[0], 2) if (a1.status == 429 and not second.empty) else (a1, 1)
+        status = None if pd.isna(eff.status) else int(eff.status)
+        first_status = None if pd.isna(a1.status) else int(a1.status)
+        out[visit_id] = (a1.run_id, a1.url, first_status, eff.capture_id, attempt, status)
+    return out
+
+
 def brute_force(folder):
     runs = pd.read_parquet(os.path.join(folder, "crawl_runs.parquet"))
     listing = pd.read_parquet(os.path.join(folder, "listing_fetches.parquet")).drop_duplicates("capture_id")
@@ -108,3 +125,35 @@ def test_crawl_equals_brute_force(spark, data_root, folder):
     order = [list(r["keys"]) for r in records.select(F.map_keys("record").alias("keys")).collect()]
     first = [list(v[1].keys()) for k, v in sorted(expected.items()) if v[1] is not None][:5]
     assert order == first
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retries_and_pairing_equal_brute_force(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    visits = brute_force_visits(path)
+    got = {r["visit_id"]: (r["run_id"], r["url"], r["first_status"], r["capture_id"], r["attempt"], r["status"])
+           for r in C.resolve_retry(spark, path).collect()}
+    assert got == visits
+    first_fetch = pd.read_parquet(os.path.join(path, "detail_fetches.parquet"))
+    first_fetch = first_fetch[first_fetch.attempt == 1].sort_values("capture_id").drop_duplicates("visit_id")
+    fetched = dict(zip(first_fetch.visit_id, first_fetch.fetched_at))
+    queues = {}
+    for visit_id, v in visits.items():
+        queues.setdefault((v[0], v[1]), []).append((fetched[visit_id], visit_id))
+    for q in queues.values():
+        q.sort()
+    links = {(r["run_id"], r["ordinal"]): r["href"] for r in C.crawl_listing_links(spark, path).collect()}
+    expected, seen = {}, {}
+    for (run, ordinal) in sorted(links):
+        href = links[(run, ordinal)]
+        n = seen.get((run, href), 0)
+        seen[(run, href)] = n + 1
+        queue = queues.get((run, href), [])
+        if n < len(queue):
+            vid = queue[n][1]
+            expected[(run, ordinal)] = (href, vid, visits[vid][3], visits[vid][5])
+        else:
+            expected[(run, ordinal)] = (href, None, None, None)
+    got = {(r["run_id"], r["ordinal"]): (r["href"], r["visit_id"], r["capture_id"], r["status"])
+           for r in C.follow_links(spark, path).collect()}
+    assert got == expected
