@@ -26,6 +26,7 @@ CASES = [
     ("record_fields", S.record_fields, store_ops.RECORD_FIELDS_SQL),
     ("message_lateness", E.message_lateness, message_ops.MESSAGE_LATENESS_SQL),
     ("file_manifest", E.file_manifest, file_ops.FILE_MANIFEST_SQL),
+    ("scan_whole_files", E.scan_whole_files, file_ops.SCAN_WHOLE_FILES_SQL),
     ("order_files", E.order_files, file_ops.ORDER_FILES_SQL),
 ]
 
