@@ -42,8 +42,13 @@ def set_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes(set_key, shingles, n, rep, n_members) where rep is the smallest
     member posting_url.
     """
-    keyed = sets.withColumn("_sorted", F.array_sort("shingles")).withColumn(
-        "set_key", F.sha2(F.array_join("_sorted", "\u0001"), 256)
+    # Written once to the checkpoint folder: members, token frequencies and both
+    # sides of the verification all read these sets.
+    keyed = (
+        sets.withColumn("_sorted", F.array_sort("shingles"))
+        .withColumn("set_key", F.sha2(F.array_join("_sorted", "\u0001"), 256))
+        .select("posting_url", "set_key", "_sorted")
+        .checkpoint()
     )
     members = keyed.select("posting_url", "set_key")
     nodes = keyed.groupBy("set_key").agg(
