@@ -55,19 +55,25 @@ def page_failure(page: Column) -> Column:
     return F.when(~has_description(page), F.lit("no_description")).when(has_bad_item(page), F.lit("bad_item"))
 
 
-def record_of(page: Column, layout: PageLayout = JOB_BOARD) -> Column:
-    """The stored record: pairs through the sectioned-text round trip."""
-    return sections_to_map(parse_sections(render_sections(page_pairs(page, layout))))
+def with_record(df: DataFrame, layout: PageLayout = JOB_BOARD, page: str = "page", out: str = "record") -> DataFrame:
+    """Add the stored record: the page's pairs through the sectioned-text round trip.
+
+    The split pairs are a column of their own, so the fold's per-key lookups
+    read that column instead of splitting the text again for every key.
+    """
+    split = parse_sections(render_sections(page_pairs(F.col(page), layout)))
+    return df.withColumn("_pairs", split).withColumn(out, sections_to_map(F.col("_pairs"))).drop("_pairs")
 
 
 def page_outcomes(parsed: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
     """(capture_id, url, failure, record) per distinct capture; record NULL on failure."""
-    page = F.col("page")
-    return parsed.select(
-        "capture_id",
-        "url",
-        page_failure(page).alias("failure"),
-        F.when(page_failure(page).isNull(), record_of(page, layout)).alias("record"),
+    failed = parsed.select("capture_id", "url", "page", page_failure(F.col("page")).alias("failure"))
+    with_pairs = failed.withColumn(
+        "_pairs",
+        F.when(F.col("failure").isNull(), parse_sections(render_sections(page_pairs(F.col("page"), layout)))),
+    )
+    return with_pairs.select(
+        "capture_id", "url", "failure", F.when(F.col("failure").isNull(), sections_to_map(F.col("_pairs"))).alias("record")
     ).dropDuplicates(["capture_id"])
 
 
@@ -143,16 +149,14 @@ def parsed_sections(rendered: DataFrame) -> DataFrame:
 
 
 def section_maps(rendered: DataFrame) -> DataFrame:
-    pairs = parse_sections(F.col("text"))
-    return rendered.select("capture_id", section_keys(pairs).alias("keys"), sections_to_map(pairs).alias("record"))
+    split = rendered.withColumn("_pairs", parse_sections(F.col("text")))
+    return split.select(
+        "capture_id", section_keys(F.col("_pairs")).alias("keys"), sections_to_map(F.col("_pairs")).alias("record")
+    )
 
 
 def extract_job_records(parsed: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
-    return (
-        _good(parsed)
-        .select("capture_id", "url", record_of(F.col("page"), layout).alias("record"))
-        .dropDuplicates(["capture_id"])
-    )
+    return with_record(_good(parsed), layout).select("capture_id", "url", "record").dropDuplicates(["capture_id"])
 
 
 def extract_titles(listing: DataFrame, detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:

@@ -60,9 +60,12 @@ def _amount(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_replace(F.regexp_extract(text, pattern, group), r"[.,]", "").cast("double")
 
 
-def parse_salary(salary_text: Column) -> Column:
-    """Free-text salary -> struct<currency, min_amount, max_amount, negotiable>."""
-    t = _normalised(salary_text)
+def parse_salary(t: Column) -> Column:
+    """Normalised salary text -> struct<currency, min_amount, max_amount, negotiable>.
+
+    ``t`` must already be lower-cased with white-space runs collapsed (see
+    ``with_salary``); it is read by every branch, so it should be a column.
+    """
     cases = []
     for currency, unit, scale in (("VND", MILLION_UNIT, 1e6), ("USD", USD_UNIT, 1.0)):
         u = re.escape(unit)
@@ -86,16 +89,21 @@ def parse_salary(salary_text: Column) -> Column:
     )
 
 
+def with_salary(df: DataFrame, text: str, out: str = "s") -> DataFrame:
+    """Add ``out``: the parsed salary of column ``text``, normalised once in its own column."""
+    return df.withColumn("_t", _normalised(F.col(text))).withColumn(out, parse_salary(F.col("_t"))).drop("_t")
+
+
 def salary_normalize(postings: DataFrame) -> DataFrame:
     salary_text = first_present(F.col("record"), SALARY_KEYS)
-    return postings.select("posting_url", salary_text.alias("salary_text")).select(
-        "posting_url", "salary_text", parse_salary(F.col("salary_text")).alias("s")
-    ).select("posting_url", "salary_text", "s.currency", "s.min_amount", "s.max_amount", "s.negotiable")
+    texts = postings.select("posting_url", salary_text.alias("salary_text"))
+    return with_salary(texts, "salary_text").select(
+        "posting_url", "salary_text", "s.currency", "s.min_amount", "s.max_amount", "s.negotiable"
+    )
 
 
-def parse_experience(exp_text: Column) -> Column:
-    """Free-text experience -> struct<min_years, max_years>."""
-    t = _normalised(exp_text)
+def parse_experience(t: Column) -> Column:
+    """Normalised experience text -> struct<min_years, max_years> (see ``with_experience``)."""
     exact = rf"^(\d+) {YEAR_WORD}$"
     over = rf"^{OVER_WORD} (\d+) {YEAR_WORD}$"
     low = (
@@ -112,11 +120,15 @@ def parse_experience(exp_text: Column) -> Column:
     return F.struct(low.cast("int").alias("min_years"), high.cast("int").alias("max_years"))
 
 
+def with_experience(df: DataFrame, text: str, out: str = "e") -> DataFrame:
+    """Add ``out``: the parsed experience of column ``text``, normalised once in its own column."""
+    return df.withColumn("_t", _normalised(F.col(text))).withColumn(out, parse_experience(F.col("_t"))).drop("_t")
+
+
 def experience_years(postings: DataFrame) -> DataFrame:
     exp_text = first_present(F.col("record"), EXPERIENCE_KEYS)
-    return postings.select("posting_url", exp_text.alias("exp_text")).select(
-        "posting_url", "exp_text", parse_experience(F.col("exp_text")).alias("e")
-    ).select("posting_url", "exp_text", "e.min_years", "e.max_years")
+    texts = postings.select("posting_url", exp_text.alias("exp_text"))
+    return with_experience(texts, "exp_text").select("posting_url", "exp_text", "e.min_years", "e.max_years")
 
 
 def city_of(record: Column) -> Column:
@@ -126,12 +138,15 @@ def city_of(record: Column) -> Column:
 
 def salary_facts(postings: DataFrame) -> DataFrame:
     """posting_url, city, and the VND midpoint where a full VND range is given."""
-    s = parse_salary(first_present(F.col("record"), SALARY_KEYS))
-    full_vnd = (s["currency"] == "VND") & s["min_amount"].isNotNull() & s["max_amount"].isNotNull()
-    return postings.select(
+    texts = postings.select(
         "posting_url",
         city_of(F.col("record")).alias("city"),
-        F.when(full_vnd, (s["min_amount"] + s["max_amount"]) / 2).alias("mid_vnd"),
+        first_present(F.col("record"), SALARY_KEYS).alias("salary_text"),
+    )
+    s = F.col("s")
+    full_vnd = (s["currency"] == "VND") & s["min_amount"].isNotNull() & s["max_amount"].isNotNull()
+    return with_salary(texts, "salary_text").select(
+        "posting_url", "city", F.when(full_vnd, (s["min_amount"] + s["max_amount"]) / 2).alias("mid_vnd")
     )
 
 

@@ -24,8 +24,8 @@ from jobsift.operators.postings import (
     city_of,
     description_words,
     first_present,
-    parse_experience,
     salary_facts,
+    with_experience,
 )
 
 HOLDOUT_MODULUS = 5
@@ -35,20 +35,27 @@ def salary_features(postings: DataFrame) -> DataFrame:
     """posting_url, label (VND midpoint or NULL), holdout flag and raw features."""
     record = F.col("record")
     exp_text = first_present(record, EXPERIENCE_KEYS)
-    exp = parse_experience(exp_text)
     text = F.concat_ws("\n", *[record[k] for k in SKILL_TEXT_KEYS])
     skills = [F.when(text.rlike(_skill_pattern(s)), 1.0).otherwise(0.0).alias(f"skill_{i}") for i, s in enumerate(SKILLS)]
     words = description_words(postings).select("posting_url", "words")
     facts = salary_facts(postings).select("posting_url", F.col("mid_vnd").alias("label"))
-    base = postings.select(
+    raw = postings.select(
         "posting_url",
         city_of(record).alias("city"),
-        F.coalesce(F.lower(exp_text), F.lit("none")).alias("exp_text"),
-        F.coalesce(exp["min_years"].cast("double"), F.lit(-1.0)).alias("exp_min"),
-        F.coalesce(exp["max_years"].cast("double"), F.lit(-1.0)).alias("exp_max"),
+        exp_text.alias("raw_exp"),
         F.size(F.map_keys(record)).cast("double").alias("n_fields"),
         *skills,
     )
+    exp = F.col("e")
+    base = with_experience(raw, "raw_exp").select(
+        "posting_url",
+        "city",
+        F.coalesce(F.lower("raw_exp"), F.lit("none")).alias("exp_text"),
+        F.coalesce(exp["min_years"].cast("double"), F.lit(-1.0)).alias("exp_min"),
+        F.coalesce(exp["max_years"].cast("double"), F.lit(-1.0)).alias("exp_max"),
+        "n_fields",
+        *[f"skill_{i}" for i in range(len(SKILLS))],
+    )
     labeled = F.col("label").isNotNull()
     holdout = labeled & ((F.crc32(F.encode("posting_url", "UTF-8")) % HOLDOUT_MODULUS) == 0)
     return (

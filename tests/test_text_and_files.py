@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.envelopes import decode_one
 from jobsift.functions.text import _canonical_map, decode_body
-from jobsift.operators.postings import parse_experience, parse_salary
+from jobsift.operators.postings import with_experience, with_salary
 from jobsift.sources.exports import parse_job_file
 
 
@@ -77,14 +77,14 @@ def test_decode_body_charsets(spark):
 def test_salary_and_experience_forms(spark):
     salaries = ["12 - 18 triệu", "Trên 20  TRIỆU", "Tới 3,000 USD", "1,500 - 2,500 usd", "Thỏa thuận", "Negotiable",
                 "khoảng 10 triệu", None]
-    df = spark.createDataFrame([(s,) for s in salaries], "s string")
-    got = [tuple(r[0]) for r in df.select(parse_salary(F.col("s"))).collect()]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(salaries)], "i int, t string")
+    got = [tuple(r["s"]) for r in with_salary(df, "t").orderBy("i").collect()]
     assert got == [
         ("VND", 12e6, 18e6, False), ("VND", 20e6, None, False), ("USD", None, 3000.0, False),
         ("USD", 1500.0, 2500.0, False), (None, None, None, True), (None, None, None, True),
         (None, None, None, False), (None, None, None, False),
     ]
     exps = ["Không yêu cầu kinh nghiệm", "Dưới 1 năm", "2 năm", "Trên 5 năm", "Dưới 2 năm", None]
-    df = spark.createDataFrame([(e,) for e in exps], "e string")
-    got = [tuple(r[0]) for r in df.select(parse_experience(F.col("e"))).collect()]
+    df = spark.createDataFrame([(i, e) for i, e in enumerate(exps)], "i int, t string")
+    got = [tuple(r["e"]) for r in with_experience(df, "t").orderBy("i").collect()]
     assert got == [(0, 0), (0, 1), (2, 2), (5, None), (None, None), (None, None)]
