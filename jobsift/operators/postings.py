@@ -176,13 +176,21 @@ def _skill_pattern(skill: str) -> str:
     return r"(?iu)(?<![\p{L}\p{N}])" + re.escape(skill) + r"(?![\p{L}\p{N}])"
 
 
+def skill_text(record: Column) -> Column:
+    """Description and requirement values present in the record, one per line."""
+    return F.concat_ws("\n", *[record[k] for k in SKILL_TEXT_KEYS])
+
+
+def skill_flags(text: Column, skills: tuple[str, ...] = SKILLS) -> Column:
+    """array<string> of the skills occurring in ``text`` (a column, read once per skill)."""
+    return F.array_compact(F.array(*[F.when(text.rlike(_skill_pattern(s)), F.lit(s)) for s in skills]))
+
+
 def skill_counts(postings: DataFrame, skills: tuple[str, ...] = SKILLS) -> DataFrame:
     """Current postings asking for each skill, per skill found at least once."""
-    record = F.col("record")
-    text = F.concat_ws("\n", *[record[k] for k in SKILL_TEXT_KEYS])
-    found = F.array_compact(F.array(*[F.when(text.rlike(_skill_pattern(s)), F.lit(s)) for s in skills]))
+    texts = postings.select("posting_url", skill_text(F.col("record")).alias("text"))
     return (
-        postings.select("posting_url", F.explode(found).alias("skill"))
+        texts.select("posting_url", F.explode(skill_flags(F.col("text"), skills)).alias("skill"))
         .groupBy("skill")
         .agg(F.count("*").alias("n_postings"))
     )

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from jobsift.operators.postings import (
     EXPERIENCE_KEYS,
     SKILLS,
-    SKILL_TEXT_KEYS,
     _skill_pattern,
     city_of,
     description_words,
     first_present,
     salary_facts,
+    skill_text,
     with_experience,
 )
 
@@ -35,11 +35,11 @@ def salary_features(postings: DataFrame) -> DataFrame:
     """posting_url, label (VND midpoint or NULL), holdout flag and raw features."""
     record = F.col("record")
     exp_text = first_present(record, EXPERIENCE_KEYS)
-    text = F.concat_ws("\n", *[record[k] for k in SKILL_TEXT_KEYS])
+    text = F.col("skill_text")
     skills = [F.when(text.rlike(_skill_pattern(s)), 1.0).otherwise(0.0).alias(f"skill_{i}") for i, s in enumerate(SKILLS)]
     words = description_words(postings).select("posting_url", "words")
     facts = salary_facts(postings).select("posting_url", F.col("mid_vnd").alias("label"))
-    raw = postings.select(
+    raw = postings.withColumn("skill_text", skill_text(record)).select(
         "posting_url",
         city_of(record).alias("city"),
         exp_text.alias("raw_exp"),
