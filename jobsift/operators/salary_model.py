@@ -1,18 +1,18 @@
 """Learn a posting's VND salary midpoint from the rest of its record.
 
 Features come from everything in a record except the salary itself: the
-experience requirement (as text and as parsed years), the city, the skills
-the description and requirements ask for, and hashed description words.
-A gradient-boosted tree ensemble (Spark ML) is trained on labeled postings
-outside the hold-out set; a posting is held out when the CRC-32 of its URL is
+experience requirement (as text and as parsed years), the city, the number
+of headings, and the skills the description and requirements ask for. A
+random forest (Spark ML; each tree level is one distributed pass over the
+data) is trained on labeled postings outside the hold-out set; a posting is held out when the CRC-32 of its URL is
 divisible by 5, so the split is stable across runs and machines.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,6 @@ from jobsift.operators.postings import (
     SKILLS,
     _skill_pattern,
     city_of,
-    description_words,
     first_present,
     salary_facts,
     skill_text,
@@ -37,7 +36,6 @@ def salary_features(postings: DataFrame) -> DataFrame:
     exp_text = first_present(record, EXPERIENCE_KEYS)
     text = F.col("skill_text")
     skills = [F.when(text.rlike(_skill_pattern(s)), 1.0).otherwise(0.0).alias(f"skill_{i}") for i, s in enumerate(SKILLS)]
-    words = description_words(postings).select("posting_url", "words")
     facts = salary_facts(postings).select("posting_url", F.col("mid_vnd").alias("label"))
     raw = postings.withColumn("skill_text", skill_text(record)).select(
         "posting_url",
@@ -58,13 +56,7 @@ def salary_features(postings: DataFrame) -> DataFrame:
     )
     labeled = F.col("label").isNotNull()
     holdout = labeled & ((F.crc32(F.encode("posting_url", "UTF-8")) % HOLDOUT_MODULUS) == 0)
-    return (
-        base.join(words, "posting_url", "left")
-        .join(facts, "posting_url", "left")
-        .withColumn("words", F.coalesce(F.col("words"), F.array().cast("array<string>")))
-        .withColumn("labeled", labeled)
-        .withColumn("holdout", holdout)
-    )
+    return base.join(facts, "posting_url", "left").withColumn("labeled", labeled).withColumn("holdout", holdout)
 
 
 def salary_pipeline(seed: int = 7) -> Pipeline:
@@ -72,13 +64,11 @@ def salary_pipeline(seed: int = 7) -> Pipeline:
     stages = [
         StringIndexer(inputCols=["city", "exp_text"], outputCols=["city_ix", "exp_ix"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["city_ix", "exp_ix"], outputCols=["city_vec", "exp_vec"], handleInvalid="keep"),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 12, binary=True),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         VectorAssembler(
-            inputCols=["city_vec", "exp_vec", "exp_min", "exp_max", "n_fields", *skill_columns, "tfidf"],
+            inputCols=["city_vec", "exp_vec", "exp_min", "exp_max", "n_fields", *skill_columns],
             outputCol="features",
         ),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, stepSize=0.2, seed=seed),
+        RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, seed=seed),
     ]
     return Pipeline(stages=stages)
 
