@@ -14,6 +14,12 @@ are computed in three bounded steps instead:
 
 The order must be total within a key (end it with a unique column) for the
 result to be deterministic.
+
+Steps 2 and 3 both read the partition number assigned in step 1, so the
+range-partitioned rows are checkpointed (written to the session's checkpoint
+folder) right after the assignment: each branch then reads the same rows
+with the same partition numbers, however the planner prunes columns or
+coalesces partitions in either branch.
 """
 
 from __future__ import annotations
@@ -23,6 +29,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.session import ensure_checkpoint_dir
+
 
 def running_offset(
     df: DataFrame,
@@ -37,10 +45,12 @@ def running_offset(
     position of the row within its key in ``order``.
     """
     w = F.lit(1).cast("long") if weight is None else F.coalesce(F.col(weight).cast("long"), F.lit(0))
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(*[F.col(c) for c in keys + order])
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_w", w)
+        .checkpoint()
     )
     within = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("_w").over(within) - F.col("_w"))
@@ -69,8 +79,11 @@ def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, o
     other. Range partitioning on (keys, order) keeps equal orders together, so
     the per-partition maxima combine exactly.
     """
-    ranged = df.repartitionByRange(*[F.col(c) for c in keys], F.col(order)).withColumn(
-        "_part", F.spark_partition_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(*[F.col(c) for c in keys], F.col(order))
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     before = Window.partitionBy("_part", *keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(before))

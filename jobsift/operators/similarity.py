@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.postings import description_words
+from jobsift.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
 THRESHOLD = 0.8
@@ -44,6 +45,7 @@ def set_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     # Written once to the checkpoint folder: members, token frequencies and both
     # sides of the verification all read these sets.
+    ensure_checkpoint_dir(sets.sparkSession)
     keyed = (
         sets.withColumn("_sorted", F.array_sort("shingles"))
         .withColumn("set_key", F.sha2(F.array_join("_sorted", "\u0001"), 256))
@@ -121,6 +123,7 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200)
     checkpointed so lineage stays short; the loop ends when a round changes
     nothing.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     current = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):

@@ -43,3 +43,24 @@ def test_running_max_before_sees_only_strictly_earlier(spark):
     for key, t, i, _ in rows:
         earlier = [r[2] for r in rows if r[0] == key and r[1] < t]
         assert got[i] == (max(earlier) if earlier else None)
+
+
+def test_positions_hold_when_partitions_coalesce_unevenly(spark):
+    # Wide rows and a tiny advisory size make the planner coalesce a wide and a
+    # narrow shuffle of the same rows differently; positions must not depend on it.
+    rows = [(k, t, i, "x" * (500 if k == "hot" else 5)) for k, t, i, _ in _rows(3000, seed=9)]
+    df = spark.createDataFrame(rows, "key string, t int, id int, payload string").repartition(11)
+    conf = spark.conf
+    saved = {k: conf.get(k) for k in ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]}
+    try:
+        conf.set("spark.sql.shuffle.partitions", "40")
+        conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2048")
+        got = {r["id"]: r["pos"] for r in position_within(df, ["key"], ["t", "id"], "pos").select("id", "pos").collect()}
+    finally:
+        for k, v in saved.items():
+            conf.set(k, v)
+    expected = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        expected.update({r[2]: i for i, r in enumerate(ordered)})
+    assert got == expected
