@@ -94,6 +94,43 @@ def distinct_canonical_records(stored: DataFrame) -> DataFrame:
     return with_canonical_record(distinct)
 
 
+# Distinct stored records with their headings in NFC, stripped of Unicode
+# white space (the characters Python's str.strip() removes), in DuckDB SQL.
+_RECORD_KEYS_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT run_id, ordinal, url, list_sort(map_entries(record)) AS entries FROM stored_jobs
+), numbered AS (
+  SELECT row_number() OVER () AS rid, run_id, entries FROM records
+), record_keys AS (
+  SELECT DISTINCT rid, run_id,
+         nfc_normalize(regexp_replace(nfc_normalize(e.key),
+           '^[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+           '', 'g')) AS key
+  FROM (SELECT rid, run_id, unnest(entries) AS e FROM numbered)
+)
+"""
+
+# Share of distinct records holding each heading; tests compare it with field_coverage.
+FIELD_COVERAGE_SQL = _RECORD_KEYS_SQL + """
+SELECT key, count(*) AS n_records, count(*) / (SELECT count(*) FROM records) AS share
+FROM record_keys GROUP BY key
+"""
+
+# Headings no earlier run (by started_at, then run_id) had stored; tests
+# compare it with schema_drift_keys.
+SCHEMA_DRIFT_KEYS_SQL = _RECORD_KEYS_SQL + """
+, run_rank AS (
+  SELECT r.run_id, row_number() OVER (ORDER BY c.started_at NULLS FIRST, r.run_id) AS pos
+  FROM (SELECT DISTINCT run_id FROM stored_jobs) r LEFT JOIN crawl_runs c USING (run_id)
+), per_run AS (
+  SELECT k.run_id, k.key, count(*) AS n_records, min(p.pos) AS pos
+  FROM record_keys k JOIN run_rank p USING (run_id) GROUP BY k.run_id, k.key
+)
+SELECT run_id, key, n_records FROM per_run
+WHERE pos = (SELECT min(pos) FROM per_run f WHERE f.key = per_run.key)
+"""
+
+
 def field_coverage(stored: DataFrame) -> DataFrame:
     """Share of distinct records holding each (canonical) heading."""
     records = distinct_canonical_records(stored)

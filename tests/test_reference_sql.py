@@ -1,4 +1,4 @@
-"""Queries against their DuckDB reference SQL over the same tables at sf0.01."""
+"""Queries against their DuckDB reference SQL over the same tables (sf0.01 and the odd copy)."""
 
 import math
 import os
@@ -28,6 +28,9 @@ CASES = [
     ("file_manifest", E.file_manifest, file_ops.FILE_MANIFEST_SQL),
     ("scan_whole_files", E.scan_whole_files, file_ops.SCAN_WHOLE_FILES_SQL),
     ("order_files", E.order_files, file_ops.ORDER_FILES_SQL),
+    ("redelivery_dedup", E.redelivery_dedup, message_ops.REDELIVERY_DEDUP_SQL),
+    ("field_coverage", S.field_coverage, store_ops.FIELD_COVERAGE_SQL),
+    ("schema_drift_keys", S.schema_drift_keys, store_ops.SCHEMA_DRIFT_KEYS_SQL),
 ]
 
 
@@ -41,17 +44,19 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name + '.parquet')}')")
-    return con
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
+    return folder, con
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck, name, query, sql):
-    df = query(spark, sf001)
+def test_matches_reference_sql(spark, tables, name, query, sql):
+    folder, duck = tables
+    df = query(spark, folder)
     expected = duck.execute(sql).fetchall()
     got = [tuple(r) for r in df.collect()]
     assert _rows(got) == _rows(expected)
