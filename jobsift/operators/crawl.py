@@ -53,6 +53,23 @@ FROM d GROUP BY run_id
 """
 
 
+# The effective capture of each visit in DuckDB SQL; tests compare it with resolve_retry.
+RESOLVE_RETRY_SQL = """
+WITH d AS (SELECT DISTINCT visit_id, run_id, url, attempt, capture_id, fetched_at, status FROM detail_fetches),
+a1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY capture_id) AS rn
+                      FROM d WHERE attempt = 1) WHERE rn = 1),
+a2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY capture_id) AS rn
+                      FROM d WHERE attempt = 2) WHERE rn = 1)
+SELECT a1.visit_id, a1.run_id, a1.url,
+       timezone('UTC', a1.fetched_at) AS first_fetched_at,
+       a1.status AS first_status,
+       CASE WHEN a1.status = 429 AND a2.visit_id IS NOT NULL THEN a2.capture_id ELSE a1.capture_id END AS capture_id,
+       CASE WHEN a1.status = 429 AND a2.visit_id IS NOT NULL THEN 2 ELSE 1 END AS attempt,
+       CASE WHEN a1.status = 429 AND a2.visit_id IS NOT NULL THEN a2.status ELSE a1.status END AS status
+FROM a1 LEFT JOIN a2 USING (visit_id)
+"""
+
+
 def resolve_retry(detail: DataFrame) -> DataFrame:
     """The effective response of each visit: the retry only after a 429.
 

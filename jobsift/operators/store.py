@@ -64,6 +64,16 @@ def record_fields(stored: DataFrame) -> DataFrame:
     return stored.select("run_id", "ordinal", "url", F.explode("record").alias("key", "value"))
 
 
+# Distinct stored records (maps compared entry by entry) with their copy
+# counts, in DuckDB SQL; tests compare it with dedupe_stored_records.
+DEDUPE_STORED_RECORDS_SQL = """
+SELECT run_id, ordinal, url, min(shard) AS shard, any_value(record) AS record,
+       timezone('UTC', min(stored_at)) AS first_stored_at, count(*) AS n_copies
+FROM stored_jobs
+GROUP BY run_id, ordinal, url, list_sort(map_entries(record))
+"""
+
+
 def dedupe_stored_records(stored: DataFrame) -> DataFrame:
     """One row per distinct (run_id, ordinal, url, record) with its copy count."""
     return (

@@ -24,6 +24,18 @@ SELECT DISTINCT 'detail' AS source, capture_id, run_id, url, attempt FROM detail
 """
 
 
+# Every distinct capture with its body size, in DuckDB SQL; tests compare it with scan_captures.
+SCAN_CAPTURES_SQL = """
+SELECT DISTINCT 'listing' AS source, capture_id, run_id, url, attempt, timezone('UTC', fetched_at) AS fetched_at,
+       status, error, octet_length(body) AS body_bytes
+FROM listing_fetches
+UNION ALL
+SELECT DISTINCT 'detail' AS source, capture_id, run_id, url, attempt, timezone('UTC', fetched_at) AS fetched_at,
+       status, error, octet_length(body) AS body_bytes
+FROM detail_fetches
+"""
+
+
 def _tagged(listing: DataFrame, detail: DataFrame, columns: list) -> DataFrame:
     return listing.select(F.lit("listing").alias("source"), *columns).unionByName(
         detail.select(F.lit("detail").alias("source"), *columns)

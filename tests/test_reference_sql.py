@@ -31,10 +31,15 @@ CASES = [
     ("redelivery_dedup", E.redelivery_dedup, message_ops.REDELIVERY_DEDUP_SQL),
     ("field_coverage", S.field_coverage, store_ops.FIELD_COVERAGE_SQL),
     ("schema_drift_keys", S.schema_drift_keys, store_ops.SCHEMA_DRIFT_KEYS_SQL),
+    ("scan_captures", C.scan_captures, capture_ops.SCAN_CAPTURES_SQL),
+    ("resolve_retry", C.resolve_retry, crawl_ops.RESOLVE_RETRY_SQL),
+    ("dedupe_stored_records", E.dedupe_stored_records, store_ops.DEDUPE_STORED_RECORDS_SQL),
 ]
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(sorted(value.items()))
     if isinstance(value, float):
         return round(value, 6) if not math.isnan(value) else "nan"
     return value
