@@ -322,6 +322,26 @@ def merge_run_into_history(history: DataFrame, run_rows: DataFrame, crawl_runs:
     return closed.unionByName(new_versions)
 
 
+# Distinct postings per company and run in DuckDB SQL; tests compare it with
+# company_posting_counts. The character class is Unicode white space as
+# Python's str.strip() sees it.
+COMPANY_POSTING_COUNTS_SQL = r"""
+WITH entries AS (
+  SELECT run_id, regexp_replace(url, '[?#].*$', '') AS posting_url, unnest(map_entries(record)) AS e
+  FROM stored_jobs
+)
+SELECT lower(regexp_replace(
+         regexp_replace(nfc_normalize(e.value),
+           '[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g'),
+         '^ | $', '', 'g')) AS company_key,
+       run_id,
+       count(DISTINCT posting_url) AS n_postings
+FROM entries
+WHERE nfc_normalize(e.key) = nfc_normalize('Tên công ty') AND e.value IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def company_posting_counts(stored: DataFrame, company_key: str = "Tên công ty") -> DataFrame:
     """Distinct postings per normalised company name and run."""
     canonical = with_canonical_record(sightings(stored).select("run_id", "posting_url", "record"))

@@ -34,6 +34,7 @@ CASES = [
     ("scan_captures", C.scan_captures, capture_ops.SCAN_CAPTURES_SQL),
     ("resolve_retry", C.resolve_retry, crawl_ops.RESOLVE_RETRY_SQL),
     ("dedupe_stored_records", E.dedupe_stored_records, store_ops.DEDUPE_STORED_RECORDS_SQL),
+    ("company_posting_counts", S.company_posting_counts, store_ops.COMPANY_POSTING_COUNTS_SQL),
 ]
 
 
