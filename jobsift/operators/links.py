@@ -122,6 +122,29 @@ def crawl_listing_links(crawl_runs: DataFrame, listing: DataFrame, layout: PageL
     return links_from_pages(listing_pages(crawl_runs, listing, layout))
 
 
+# Failing listing pages in DuckDB SQL; tests compare it with listing_page_failures.
+LISTING_PAGE_FAILURES_SQL = """
+WITH frontier AS (
+  SELECT run_id, unnest(range(first_page, end_page)) AS page FROM crawl_runs
+),
+used AS (
+  SELECT run_id, page, status FROM (
+    SELECT run_id, page, status,
+           row_number() OVER (PARTITION BY run_id, page
+                              ORDER BY fetched_at DESC NULLS LAST, capture_id DESC NULLS LAST,
+                                       status DESC NULLS LAST) AS rn
+    FROM listing_fetches
+  ) WHERE rn = 1
+)
+SELECT f.run_id, f.page, u.status,
+       CASE WHEN u.run_id IS NULL THEN 'not_captured'
+            WHEN u.status IS NULL THEN 'fetch_error'
+            ELSE 'http_status' END AS reason
+FROM frontier f LEFT JOIN used u ON f.run_id = u.run_id AND f.page = u.page
+WHERE u.run_id IS NULL OR u.status IS NULL OR u.status <> 200
+"""
+
+
 def listing_page_failures(crawl_runs: DataFrame, listing: DataFrame) -> DataFrame:
     """Pages of a run's range whose used capture is missing or not status 200."""
     used = used_listing_captures(crawl_runs, listing)

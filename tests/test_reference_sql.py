@@ -35,6 +35,7 @@ CASES = [
     ("resolve_retry", C.resolve_retry, crawl_ops.RESOLVE_RETRY_SQL),
     ("dedupe_stored_records", E.dedupe_stored_records, store_ops.DEDUPE_STORED_RECORDS_SQL),
     ("company_posting_counts", S.company_posting_counts, store_ops.COMPANY_POSTING_COUNTS_SQL),
+    ("listing_page_failures", C.listing_page_failures, link_ops.LISTING_PAGE_FAILURES_SQL),
 ]
 
 
