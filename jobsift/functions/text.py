@@ -61,7 +61,7 @@ def decode_body(body: Column, headers: Column) -> Column:
 
 def posting_url(url: Column) -> Column:
     """A posting's identity: its URL without query string or fragment."""
-    return F.regexp_replace(url, r"[?#].*\z", "")
+    return F.regexp_replace(url, r"(?s)[?#].*", "")
 
 
 def _nfc_strip(value):

@@ -193,6 +193,33 @@ def posting_lifecycle(stored: DataFrame, links: DataFrame, crawl_runs: DataFrame
     )
 
 
+# Field-level changes between consecutive runs storing a posting (runs by
+# started_at, then run_id), in DuckDB SQL; tests compare it with
+# record_changes_between_runs.
+RECORD_CHANGES_SQL = r"""
+WITH keyed AS (
+  SELECT regexp_replace(url, '(?s)[?#].*', '') AS posting_url, run_id, ordinal, stored_at, record
+  FROM stored_jobs
+), per_run AS (
+  SELECT posting_url, run_id, record FROM (
+    SELECT *, row_number() OVER (PARTITION BY posting_url, run_id
+                                 ORDER BY ordinal DESC NULLS LAST, stored_at DESC NULLS LAST) AS rn
+    FROM keyed) WHERE rn = 1
+), paired AS (
+  SELECT p.posting_url, p.run_id, p.record,
+         lag(p.run_id) OVER w AS from_run_id, lag(p.record) OVER w AS old
+  FROM per_run p LEFT JOIN crawl_runs c USING (run_id)
+  WINDOW w AS (PARTITION BY p.posting_url ORDER BY c.started_at NULLS FIRST, p.run_id)
+), keyed_pairs AS (
+  SELECT posting_url, from_run_id, run_id AS to_run_id, old, record,
+         unnest(list_distinct(list_concat(map_keys(old), map_keys(record)))) AS key
+  FROM paired WHERE from_run_id IS NOT NULL
+)
+SELECT posting_url, from_run_id, to_run_id, key, old[key] AS old_value, record[key] AS new_value
+FROM keyed_pairs WHERE old[key] IS DISTINCT FROM record[key]
+"""
+
+
 def record_changes_between_runs(stored: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Field-level changes of each posting between consecutive runs storing it."""
     per_run = (
@@ -327,7 +354,7 @@ def merge_run_into_history(history: DataFrame, run_rows: DataFrame, crawl_runs:
 # Python's str.strip() sees it.
 COMPANY_POSTING_COUNTS_SQL = r"""
 WITH entries AS (
-  SELECT run_id, regexp_replace(url, '[?#].*$', '') AS posting_url, unnest(map_entries(record)) AS e
+  SELECT run_id, regexp_replace(url, '(?s)[?#].*', '') AS posting_url, unnest(map_entries(record)) AS e
   FROM stored_jobs
 )
 SELECT lower(regexp_replace(

@@ -36,6 +36,7 @@ CASES = [
     ("dedupe_stored_records", E.dedupe_stored_records, store_ops.DEDUPE_STORED_RECORDS_SQL),
     ("company_posting_counts", S.company_posting_counts, store_ops.COMPANY_POSTING_COUNTS_SQL),
     ("listing_page_failures", C.listing_page_failures, link_ops.LISTING_PAGE_FAILURES_SQL),
+    ("record_changes_between_runs", S.record_changes_between_runs, store_ops.RECORD_CHANGES_SQL),
 ]
 
 
@@ -67,3 +68,67 @@ def test_matches_reference_sql(spark, tables, name, query, sql):
     expected = duck.execute(sql).fetchall()
     got = [tuple(r) for r in df.collect()]
     assert _rows(got) == _rows(expected)
+
+
+def test_record_changes_on_built_runs(spark, tmp_path):
+    """The given tables store no changed postings, so build runs that do."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    utc = dt.timezone.utc
+    t = [dt.datetime(2024, 1, d, tzinfo=utc) for d in range(1, 6)]
+    runs = pa.table(
+        {
+            "run_id": pa.array([10, 20, 30, 40], pa.int64()),
+            "site": ["s"] * 4,
+            "url_template": ["u"] * 4,
+            "first_page": pa.array([1] * 4, pa.int64()),
+            "end_page": pa.array([2] * 4, pa.int64()),
+            # run 40 started before run 30; run 20 has no start and sorts first
+            "started_at": pa.array([t[0], None, t[3], t[2]], pa.timestamp("us", tz="UTC")),
+            "note": [None] * 4,
+        }
+    )
+    rec = pa.map_(pa.string(), pa.string())
+    rows = [
+        # (run_id, ordinal, url, record, stored_at)
+        (10, 1, "https://x/a?ref=1", [("Title", "A"), ("Pay", "1")], t[0]),
+        (10, 2, "https://x/a#top", [("Title", "A2"), ("Pay", "1")], t[0]),
+        (20, 1, "https://x/a", [("Title", "A0")], t[1]),
+        (30, 1, "https://x/a", [("Title", "A2"), ("City", "B")], t[3]),
+        (40, 1, "https://x/a", [("Title", "A2"), ("Pay", None)], t[2]),
+        (40, 1, "https://x/a", [("Title", "older copy")], t[1]),
+        (10, 5, "https://x/b", [("Title", "B")], t[0]),
+        (30, 5, "https://x/b", [("Title", "B")], t[3]),
+        (30, 6, "https://x/c?\nq#f", [("Título", "C")], t[3]),
+        (40, 6, "https://x/c", [("Título", "C")], t[2]),
+    ]
+    jobs = pa.table(
+        {
+            "run_id": pa.array([r[0] for r in rows], pa.int64()),
+            "shard": pa.array([0] * len(rows), pa.int64()),
+            "ordinal": pa.array([r[1] for r in rows], pa.int64()),
+            "url": [r[2] for r in rows],
+            "record": pa.array([r[3] for r in rows], rec),
+            "stored_at": pa.array([r[4] for r in rows], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(runs, tmp_path / "crawl_runs.parquet")
+    pq.write_table(jobs, tmp_path / "stored_jobs.parquet")
+
+    got = [tuple(r) for r in S.record_changes_between_runs(spark, str(tmp_path)).collect()]
+    duck = duckdb.connect()
+    for name in ["crawl_runs", "stored_jobs"]:
+        duck.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path / (name + '.parquet')}')")
+    expected = duck.execute(store_ops.RECORD_CHANGES_SQL).fetchall()
+    # Order of a: run 20 (no start), 10, 40, 30.
+    assert _rows(got) == _rows(expected) == _rows(
+        [
+            ("https://x/a", 20, 10, "Title", "A0", "A2"),
+            ("https://x/a", 20, 10, "Pay", None, "1"),
+            ("https://x/a", 10, 40, "Pay", "1", None),
+            ("https://x/a", 40, 30, "City", None, "B"),
+        ]
+    )
