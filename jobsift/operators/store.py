@@ -280,6 +280,36 @@ def _segments(distinct: DataFrame) -> DataFrame:
     )
 
 
+# Version intervals per posting (sightings by started_at, run_id, ordinal;
+# rerun copies once; a new version whenever the record differs from the
+# previous sighting's), in DuckDB SQL; tests compare it with the history.
+POSTING_HISTORY_SQL = r"""
+WITH sighted AS (
+  SELECT DISTINCT regexp_replace(url, '(?s)[?#].*', '') AS posting_url, run_id, ordinal, url,
+         list_sort(map_entries(record)) AS entries
+  FROM stored_jobs
+), ordered AS (
+  SELECT s.*, c.started_at,
+         lag(s.entries) OVER w AS prev_entries,
+         row_number() OVER w AS pos
+  FROM sighted s LEFT JOIN crawl_runs c USING (run_id)
+  WINDOW w AS (PARTITION BY s.posting_url ORDER BY c.started_at NULLS FIRST, s.run_id, s.ordinal)
+), numbered AS (
+  SELECT *, sum(CASE WHEN pos = 1 OR entries IS DISTINCT FROM prev_entries THEN 1 ELSE 0 END)
+              OVER (PARTITION BY posting_url ORDER BY pos) AS version
+  FROM ordered
+), versions AS (
+  SELECT posting_url, version, arg_min(entries, pos) AS entries, arg_min(started_at, pos) AS valid_from
+  FROM numbered GROUP BY posting_url, version
+)
+SELECT posting_url, CAST(version AS INTEGER) AS version, map_from_entries(entries) AS record,
+       timezone('UTC', valid_from) AS valid_from,
+       timezone('UTC', lead(valid_from) OVER (PARTITION BY posting_url ORDER BY version)) AS valid_to,
+       version = max(version) OVER (PARTITION BY posting_url) AS is_current
+FROM versions
+"""
+
+
 def posting_history_scd2(stored: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Each posting's record history as validity intervals, computed in one pass."""
     versions = _segments(_distinct_sightings(stored, crawl_runs)).select(

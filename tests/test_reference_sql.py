@@ -37,6 +37,7 @@ CASES = [
     ("company_posting_counts", S.company_posting_counts, store_ops.COMPANY_POSTING_COUNTS_SQL),
     ("listing_page_failures", C.listing_page_failures, link_ops.LISTING_PAGE_FAILURES_SQL),
     ("record_changes_between_runs", S.record_changes_between_runs, store_ops.RECORD_CHANGES_SQL),
+    ("posting_history_scd2", S.posting_history_scd2, store_ops.POSTING_HISTORY_SQL),
 ]
 
 
@@ -99,7 +100,7 @@ def test_record_changes_on_built_runs(spark, tmp_path):
         (20, 1, "https://x/a", [("Title", "A0")], t[1]),
         (30, 1, "https://x/a", [("Title", "A2"), ("City", "B")], t[3]),
         (40, 1, "https://x/a", [("Title", "A2"), ("Pay", None)], t[2]),
-        (40, 1, "https://x/a", [("Title", "older copy")], t[1]),
+        (40, 0, "https://x/a", [("Title", "earlier link")], t[1]),
         (10, 5, "https://x/b", [("Title", "B")], t[0]),
         (30, 5, "https://x/b", [("Title", "B")], t[3]),
         (30, 6, "https://x/c?\nq#f", [("Título", "C")], t[3]),
@@ -132,3 +133,8 @@ def test_record_changes_on_built_runs(spark, tmp_path):
             ("https://x/a", 40, 30, "City", None, "B"),
         ]
     )
+    history = [tuple(r) for r in S.posting_history_scd2(spark, str(tmp_path)).collect()]
+    assert _rows(history) == _rows(duck.execute(store_ops.POSTING_HISTORY_SQL).fetchall())
+    versions_of_a = sorted((r[1], r[5]) for r in history if r[0] == "https://x/a")
+    # a: A0 (run 20), A, A2 (run 10), earlier link, A2 with Pay null (run 40), A2 with City (run 30)
+    assert versions_of_a == [(1, False), (2, False), (3, False), (4, False), (5, False), (6, True)]
