@@ -104,22 +104,47 @@ def distinct_canonical_records(stored: DataFrame) -> DataFrame:
     return with_canonical_record(distinct)
 
 
-# Distinct stored records with their headings in NFC, stripped of Unicode
-# white space (the characters Python's str.strip() removes), in DuckDB SQL.
-_RECORD_KEYS_SQL = r"""
+# A heading in NFC, stripped of Unicode white space (the characters Python's
+# str.strip() removes), as a DuckDB SQL expression over ``e.key``.
+_CANONICAL_KEY_SQL = r"""nfc_normalize(regexp_replace(nfc_normalize(e.key),
+           '^[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+           '', 'g'))"""
+
+# Distinct stored records with their canonical headings, in DuckDB SQL.
+_RECORD_KEYS_SQL = """
 WITH records AS (
   SELECT DISTINCT run_id, ordinal, url, list_sort(map_entries(record)) AS entries FROM stored_jobs
 ), numbered AS (
   SELECT row_number() OVER () AS rid, run_id, entries FROM records
 ), record_keys AS (
-  SELECT DISTINCT rid, run_id,
-         nfc_normalize(regexp_replace(nfc_normalize(e.key),
-           '^[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
-           '', 'g')) AS key
+  SELECT DISTINCT rid, run_id, """ + _CANONICAL_KEY_SQL + """ AS key
   FROM (SELECT rid, run_id, unnest(entries) AS e FROM numbered)
 )
 """
 
+# Every stored row with canonical headings (an already canonical heading's
+# value wins a collision, else the greatest value), in DuckDB SQL; tests
+# compare it with canonical_heading_keys.
+CANONICAL_HEADING_KEYS_SQL = """
+WITH numbered AS (
+  SELECT row_number() OVER () AS rid, run_id, ordinal, url, stored_at, record FROM stored_jobs
+), entries AS (
+  SELECT rid, e.key AS orig, e.value AS value, """ + _CANONICAL_KEY_SQL + """ AS key
+  FROM (SELECT rid, unnest(map_entries(record)) AS e FROM numbered)
+), picked AS (
+  SELECT rid, key,
+         CASE WHEN bool_or(orig = key) THEN max(value) FILTER (WHERE orig = key) ELSE max(value) END AS value
+  FROM entries GROUP BY rid, key
+), rebuilt AS (
+  SELECT rid, map_from_entries(list(struct_pack(key := key, value := value))) AS record
+  FROM picked GROUP BY rid
+)
+SELECT n.run_id, n.ordinal, n.url, timezone('UTC', n.stored_at) AS stored_at,
+       CASE WHEN n.record IS NULL THEN NULL
+            ELSE coalesce(r.record, CAST(MAP {} AS MAP(VARCHAR, VARCHAR))) END AS record
+FROM numbered n LEFT JOIN rebuilt r USING (rid)
+"""
+
 # Share of distinct records holding each heading; tests compare it with field_coverage.
 FIELD_COVERAGE_SQL = _RECORD_KEYS_SQL + """
 SELECT key, count(*) AS n_records, count(*) / (SELECT count(*) FROM records) AS share

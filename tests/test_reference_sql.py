@@ -38,6 +38,7 @@ CASES = [
     ("listing_page_failures", C.listing_page_failures, link_ops.LISTING_PAGE_FAILURES_SQL),
     ("record_changes_between_runs", S.record_changes_between_runs, store_ops.RECORD_CHANGES_SQL),
     ("posting_history_scd2", S.posting_history_scd2, store_ops.POSTING_HISTORY_SQL),
+    ("canonical_heading_keys", S.canonical_heading_keys, store_ops.CANONICAL_HEADING_KEYS_SQL),
 ]
 
 
@@ -138,3 +139,47 @@ def test_record_changes_on_built_runs(spark, tmp_path):
     versions_of_a = sorted((r[1], r[5]) for r in history if r[0] == "https://x/a")
     # a: A0 (run 20), A, A2 (run 10), earlier link, A2 with Pay null (run 40), A2 with City (run 30)
     assert versions_of_a == [(1, False), (2, False), (3, False), (4, False), (5, False), (6, True)]
+
+
+def test_canonical_keys_on_built_collisions(spark, tmp_path):
+    """Headings that collide once in NFC without white space; the given tables have none."""
+    import datetime as dt
+    import unicodedata
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    nfd = unicodedata.normalize("NFD", "Mô tả")
+    nfc_key = unicodedata.normalize("NFC", "Mô tả")
+    records = [
+        [(" Title", "b"), ("Title　", "a")],  # no canonical spelling: greater value wins
+        [("Title ", "z"), ("Title", "a")],  # the canonical spelling wins
+        [(nfd, "x"), (nfc_key + "\t", "y")],
+        [(nfd, None), (" " + nfd, "v")],
+        [],
+        None,
+    ]
+    n = len(records)
+    jobs = pa.table(
+        {
+            "run_id": pa.array([1] * n, pa.int64()),
+            "shard": pa.array([0] * n, pa.int64()),
+            "ordinal": pa.array(range(n), pa.int64()),
+            "url": [f"https://x/{i}" for i in range(n)],
+            "record": pa.array(records, pa.map_(pa.string(), pa.string())),
+            "stored_at": pa.array([dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)] * n, pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(jobs, tmp_path / "stored_jobs.parquet")
+    got = [tuple(r) for r in S.canonical_heading_keys(spark, str(tmp_path)).collect()]
+    duck = duckdb.connect()
+    duck.execute(f"CREATE VIEW stored_jobs AS SELECT * FROM read_parquet('{tmp_path / 'stored_jobs.parquet'}')")
+    expected = duck.execute(store_ops.CANONICAL_HEADING_KEYS_SQL).fetchall()
+    assert _rows(got) == _rows(expected)
+    by_ordinal = {r[1]: r[4] for r in got}
+    assert by_ordinal[0] == {"Title": "b"}
+    assert by_ordinal[1] == {"Title": "a"}
+    assert by_ordinal[2] == {nfc_key: "y"}
+    assert by_ordinal[3] == {nfc_key: "v"}
+    assert by_ordinal[4] == {}
+    assert by_ordinal[5] is None
