@@ -76,9 +76,9 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_
         first = last
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, text number) of every word of the block; no word crosses texts."""
-    solid = ~SPACE[block.data]
+def word_spans(block: Block, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, text number) of every run of bytes not in ``breaks``; none crosses texts."""
+    solid = ~breaks[block.data]
     starts, ends = solid.copy(), solid.copy()
     starts[1:] &= ~solid[:-1]
     ends[:-1] &= ~solid[1:]
@@ -89,6 +89,18 @@ def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(block.bounds, starts, "right") - 1
 
 
+def lines_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, text number) of every line; an empty text has one."""
+    breaks = np.flatnonzero(block.data == 10)
+    doc = np.searchsorted(block.bounds, breaks, "right") - 1
+    starts = np.concatenate([block.bounds[:-1], breaks + 1])
+    ends = np.concatenate([block.bounds[1:], breaks])
+    doc = np.concatenate([np.arange(len(block)), doc])
+    # The k-th start of a text belongs to its k-th end, once both are in order.
+    by_start, by_end = np.lexsort((starts, doc)), np.lexsort((ends, doc))
+    return starts[by_start], ends[by_end], doc[by_start]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[start:end]``, equal for equal bytes wherever they stand."""
     n = len(data)
@@ -104,3 +116,20 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(_BASE) + words[k : k + n]
     return mix(out)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows from batches ordered by ``key``; no key's rows are split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            held.append(batch.slice(first, rows))
+            if sum(b.num_rows for b in held) < rows:
+                continue
+            table = pa.Table.from_batches(held)
+            whole = int(np.searchsorted(table[key].to_numpy(), table[key][-1].as_py()))  # the last key may go on
+            if whole:
+                yield table.slice(0, whole)
+                held = table.slice(whole).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

@@ -29,15 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.blocks import Block, blocks, mix, span_hashes
+from jobsift.llm.blocks import Block, blocks, mix, span_hashes, whole_groups
 from jobsift.llm.suffix_array import common_prefixes, suffix_array
 from jobsift.session import stored
 
 ANCHOR = 16
 #: Anchors with more different segments than this are resolved by grouping.
 CROWD = 5000
-#: Bytes sorted at a time.
-SORT_BYTES = 1 << 20
+#: Segments sorted at a time, or those of one anchor.
+SORT_ROWS = 8000
 NO_ID = -(1 << 63)
 
 
@@ -137,6 +137,8 @@ def _cut_segments(held: DataFrame, length: int) -> DataFrame:
 
 def repeated_strings(ids: np.ndarray, places: np.ndarray, parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(doc_id, place) of the strings of these segments that start earlier in another one."""
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     start, count, tag = _unpack(places)
     text = np.frombuffer(b"".join(parts), np.uint8)
     sizes = count + length - 1
@@ -161,29 +163,10 @@ def _sorted_repeats(cut: DataFrame, length: int) -> DataFrame:
     """(doc_id, place) of repeated strings; segments arrive ordered by anchor."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        size = 0
-
-        def resolve(table: pa.Table) -> pa.RecordBatch:
-            found = repeated_strings(
-                table["doc_id"].to_numpy(), table["place"].to_numpy(), table["bytes"].to_pylist(), length
-            )
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["doc_id", "place"])
-
-        for batch in batches:
-            for first in range(0, batch.num_rows, 2000):
-                held.append(batch.slice(first, 2000))
-                size += held[-1].num_rows * length
-                if size >= SORT_BYTES:
-                    table = pa.Table.from_batches(held)
-                    anchors = table["anchor"].to_numpy()
-                    whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
-                    if whole:
-                        yield resolve(table.slice(0, whole))
-                        held = table.slice(whole).to_batches()
-                        size = sum(b.num_rows for b in held) * length
-        if held and sum(b.num_rows for b in held):
-            yield resolve(pa.Table.from_batches(held))
+        for table in whole_groups(batches, "anchor", SORT_ROWS):
+            columns = (table[c].to_numpy() for c in ("doc_id", "place"))
+            found = repeated_strings(*columns, table["bytes"].to_pylist(), length)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["doc_id", "place"])
 
     return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, "doc_id long, place long")
 
@@ -225,12 +208,17 @@ def _copies(texts: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, rest): ``rest`` holds the bytes that stay."""
-    texts = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    )
+    """(doc_id, n_bytes, n_removed, n_spans, rest, others) of every row.
+
+    ``rest`` holds the bytes that stay, which may begin or end within a character;
+    ``others`` the columns named in ``carry``.
+    """
+    doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id")
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    others = F.struct(*carry) if carry else F.struct(F.lit(None).cast("string").alias("none"))
+    texts = docs.select(doc_id, text)
     marks = repeated_places(texts, length).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     copies = _copies(texts, length).groupBy("doc_id").agg(F.collect_set("text_key").alias("copied"))
 
@@ -255,11 +243,13 @@ def remove_repeats(
                     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
                     out.append((None if doc_id == NO_ID else doc_id, len(text), int(gone.sum()), spans, text[~gone].tobytes()))
                 kinds = [pa.int64()] * 4 + [pa.binary()]
+                columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "rest"],
+                    [*columns, batch.column("others").slice(block.first, len(block))],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "rest", "others"],
                 )
 
-    held = texts.join(marks, "doc_id", "left").join(copies, "doc_id", "left")
-    held = held.select("doc_id", "text", "places", F.array_contains("copied", F.xxhash64("text")).alias("copied"))
-    return held.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, rest binary")
+    held = docs.select(doc_id, text, others.alias("others")).join(marks, "doc_id", "left").join(copies, "doc_id", "left")
+    held = held.select("doc_id", "text", "others", "places", F.array_contains("copied", F.xxhash64("text")).alias("copied"))
+    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, rest binary, others {held.schema['others'].dataType.simpleString()}"
+    return held.mapInArrow(remove, schema)
