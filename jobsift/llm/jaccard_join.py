@@ -8,7 +8,10 @@ pair can still reach the threshold:
   ``(1 - t) / (1 + t) * (a + b)`` n-grams. The columns are dealt into more blocks
   than that, so such a pair has whole blocks in common. Rows meet only in blocks
   that agree, which unrelated documents with a shared passage rarely do.
-* Of a pair that meets, the overlap counts are added up over the hash ranges of
+* Each set also has a bitmap in which every n-gram flips one bit. Two bitmaps differ
+  in no more bits than the sets do in n-grams, so most pairs that meet by chance are
+  discarded by their sizes and bitmaps alone, and never become rows.
+* Of the pairs left, the overlap counts are added up over the hash ranges of
   the columns, and the pair is dropped as soon as its sizes show that the rest
   cannot make up the difference.
 
@@ -33,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.blocks import LOWER, Block, blocks, mix, span_hashes, window_hashes, word_spans
+from jobsift.llm.blocks import LOWER, Block, blocks, mix, span_hashes, whole_groups, window_hashes, word_spans
 from jobsift.operators.components import connected_components
 from jobsift.session import stored
 
@@ -41,6 +44,9 @@ from jobsift.session import stored
 COMMON_IN_BATCH = 12
 #: Hash ranges over which the overlap of a pair is added up.
 RANGES = 4
+#: Bits of a set's sketch, and the most sets of one block that are compared in one group.
+SKETCH_BITS = 512
+CELL = 4096
 _ROW_BITS = np.uint64(11)
 
 
@@ -222,9 +228,12 @@ def _sets_of(texts: DataFrame, size: int, with_grams: bool) -> DataFrame:
                     inner = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.astype(np.int64)))
                     outer = np.arange(0, len(block) * RANGES + 1, RANGES)
                     columns.append(pa.ListArray.from_arrays(pa.array(outer, pa.int32()), inner))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "n", "grams"][: len(columns)])
+                    bit = doc * SKETCH_BITS + (mix(grams) % np.uint64(SKETCH_BITS)).astype(np.int64)
+                    odd = (np.bincount(bit, minlength=len(block) * SKETCH_BITS) & 1).astype(bool)
+                    columns.append(pa.array([row.tobytes() for row in np.packbits(odd.reshape(len(block), -1), axis=1)]))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "n", "grams", "sketch"][: len(columns)])
 
-    schema = "doc_id long, set_key long, n long" + ", grams array<array<long>>" * with_grams
+    schema = "doc_id long, set_key long, n long" + ", grams array<array<long>>, sketch binary" * with_grams
     return texts.mapInArrow(measure, schema)
 
 
@@ -244,6 +253,42 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     return both.where(reduce(lambda x, y: x & y, enough)).select("a", "b")
 
 
+def _close_pairs(apart: DataFrame, threshold: Fraction) -> DataFrame:
+    """(a, b) of the sets that share a block, lie in different components and may be similar.
+
+    ``apart(key, together, node, part, n, sketch)``: a block with very many sets is
+    compared in several groups, each of two slices of it.
+    """
+    num, den = threshold.numerator, threshold.denominator
+    slices = F.ceil(F.col("together") / CELL)
+    sliced = apart.withColumn("slice", F.pmod(F.xxhash64("node"), slices)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
+    )
+    cell = F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other"))
+    cells = sliced.select(cell.alias("cell"), "node", "part", "n", "sketch")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell", 2 * CELL):
+            cell, node, part, n = (table[c].to_numpy() for c in ("cell", "node", "part", "n"))
+            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+            at, step, pairs = np.arange(len(node)), 0, []
+            while len(at):
+                step += 1
+                at = at[at + step < len(node)]
+                at = at[cell[at] == cell[at + step]]
+                a = at[part[at] != part[at + step]]
+                b = a + step
+                differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+                near = differ * (den + num) <= (n[a] + n[b]) * (den - num)
+                near &= np.minimum(n[a], n[b]) * den >= np.maximum(n[a], n[b]) * num
+                pairs.append(np.stack([node[a[near]], node[b[near]]]))
+            found = np.unique(np.sort(np.concatenate(pairs or [np.zeros((2, 0), np.int64)], axis=1), axis=0), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+
+    ordered = cells.repartition("cell").sortWithinPartitions("cell")
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, size: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -259,25 +304,24 @@ def near_duplicates(
     candidates = met.select("doc_id").distinct()
     sets = stored(_sets_of(texts.join(candidates, "doc_id", "left_semi"), size, True), "candidate-sets")
     keys = sets.select("doc_id", "set_key").distinct()
-    nodes = sets.groupBy("set_key").agg(F.first("n").alias("n"), F.first("grams").alias("grams"))
+    nodes = sets.groupBy("set_key").agg(F.first("n").alias("n"), F.first("grams").alias("grams"), F.first("sketch").alias("sketch"))
     rows = stored(met.join(keys, "doc_id").select("key", F.col("set_key").alias("node")).distinct(), "meeting-sets")
 
-    # Most of a large group is linked through one member of each block, so only what
-    # this leaves in different components has to be compared pair by pair.
-    hubs = rows.groupBy("key").agg(F.min("node").alias("hub"))
+    # Most of a large group is linked through its centre, the text that the others are
+    # copies of: for its size, it meets the most others. Only what this leaves in
+    # different components has to be compared pair by pair.
+    meets = rows.join(rows.groupBy("key").agg(F.count("*").alias("together")), "key").groupBy("node").agg(F.sum("together").alias("meets"))
+    sizes = nodes.select(F.col("set_key").alias("node"), "n")
+    central = meets.join(sizes, "node").select("node", (F.col("meets") / F.col("n")).alias("central"))
+    hubs = rows.join(central, "node").groupBy("key").agg(F.max(F.struct("central", "node")).alias("top")).select("key", F.col("top.node").alias("hub"))
     first = rows.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     edges = stored(linked_pairs(first, nodes, t), "hub-links")
     found = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     named = rows.join(found.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
-    spread = named.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("key")
-    apart = stored(named.join(spread, "key", "left_semi"), "apart")
-    rest = (
-        apart.select("key", F.col("node").alias("a"), F.col("part").alias("part_a"))
-        .join(apart.select("key", F.col("node").alias("b"), F.col("part").alias("part_b")), "key")
-        .where("a < b and part_a <> part_b")
-        .select("a", "b")
-        .distinct()
-    )
+    spread = named.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("together"))
+    apart = named.join(spread.where("x <> y").select("key", "together"), "key")
+    apart = apart.join(nodes.select(F.col("set_key").alias("node"), "n", "sketch"), "node")
+    rest = stored(_close_pairs(apart, t), "close-sets")
     edges = edges.unionByName(linked_pairs(rest, nodes, t))
     parts = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
