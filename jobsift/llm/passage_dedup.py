@@ -41,13 +41,13 @@ SORT_ROWS = 8000
 NO_ID = -(1 << 63)
 
 
-def _pack(start, count, tag):
-    """A segment's place: first string, number of strings (7 bits) and text tag (16 bits)."""
-    return start << 23 | count << 16 | tag
+def _pack(start, anchor, count, tag):
+    """A segment's place: first string (33 bits), its anchor from there (7), number of strings (7), text tag (16)."""
+    return start << 30 | anchor << 23 | count << 16 | tag
 
 
 def _unpack(place):
-    return place >> 23, place >> 16 & 127, place & 0xFFFF
+    return place >> 30, place >> 16 & 127, place & 0xFFFF
 
 
 def _tags(block: Block) -> np.ndarray:
@@ -55,12 +55,12 @@ def _tags(block: Block) -> np.ndarray:
 
 
 def segments(block: Block, length: int) -> tuple[np.ndarray, ...]:
-    """(text number, start in the block, strings, anchor hash) of each segment."""
+    """(text number, start in the block, strings, anchor's start, anchor hash) of each segment."""
     data, width = block.data, length - ANCHOR + 1
     sizes = np.diff(block.bounds)
     usable = np.flatnonzero(sizes >= length)
     if not len(usable):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
     eight = np.lib.stride_tricks.sliding_window_view(data, 8)
     eight = np.ascontiguousarray(eight).view(np.uint64).ravel()
     anchors = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ mix(eight[8:]))
@@ -76,7 +76,7 @@ def segments(block: Block, length: int) -> tuple[np.ndarray, ...]:
     starts = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts) + block.bounds[doc]
     anchor = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])]))
-    return doc[first], starts[first], np.diff(np.append(first, len(doc))), anchors[anchor[first]]
+    return doc[first], starts[first], np.diff(np.append(first, len(doc))), anchor[first], anchors[anchor[first]]
 
 
 def _placed_segments(texts: DataFrame, length: int) -> DataFrame:
@@ -92,11 +92,11 @@ def _placed_segments(texts: DataFrame, length: int) -> DataFrame:
             lowest = np.zeros(len(ids), bool)
             lowest[order] = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])[: len(order)]
             for block in blocks(batch.column("text")):
-                doc, start, count, anchor = segments(block, length)
-                kept = lowest[block.first + doc]
-                doc, start, count, anchor = doc[kept], start[kept], count[kept], anchor[kept]
+                found = segments(block, length)
+                kept = lowest[block.first + found[0]]
+                doc, start, count, at, anchor = (x[kept] for x in found)
                 content = span_hashes(block.data, start, start + count + length - 1)
-                place = _pack(start - block.bounds[doc], count, _tags(block)[doc])
+                place = _pack(start - block.bounds[doc], at - start, count, _tags(block)[doc])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.astype(np.int64)), pa.array(content.astype(np.int64)), pa.array(ids[block.first + doc]), pa.array(place)],
                     names=["anchor", "content", "doc_id", "place"],
@@ -125,7 +125,7 @@ def _cut_segments(held: DataFrame, length: int) -> DataFrame:
                             continue
                         at = np.arange(count)
                         for k, key in enumerate(span_hashes(text[start : start + count + length - 1], at, at + length).astype(np.int64)):
-                            rows.append((int(key), doc_id, _pack(start + k, 1, tag), None))
+                            rows.append((int(key), doc_id, _pack(start + k, 0, 1, tag), None))
                 columns = list(zip(*rows, strict=True)) or [()] * 4
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
@@ -135,6 +135,25 @@ def _cut_segments(held: DataFrame, length: int) -> DataFrame:
     return held.mapInArrow(cut, "anchor long, doc_id long, place long, bytes binary")
 
 
+def _may_repeat(anchors: np.ndarray, places: np.ndarray, text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Which segments agree with another one of their anchor on most of some string.
+
+    A common string starts 0 to ``length - ANCHOR`` bytes before the anchor. Whichever
+    quarter of that range it starts in, the segments agree on all that the quarter's
+    strings have in common.
+    """
+    at = begins + (places >> 23 & 127)
+    width = (length - ANCHOR) // 4 + 1
+    out = np.zeros(len(places), bool)
+    for least in range(0, length - ANCHOR + 1, width):
+        low, high = at - least, at - least - width + 1 + length
+        inside = np.flatnonzero((low >= begins) & (high <= begins + sizes))
+        keys = span_hashes(text, low[inside], high[inside]) ^ anchors[inside].astype(np.uint64)
+        _, back, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        out[inside[counts[back] > 1]] = True
+    return out
+
+
 def repeated_strings(ids: np.ndarray, places: np.ndarray, parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(doc_id, place) of the strings of these segments that start earlier in another one."""
     if not parts:
@@ -156,7 +175,7 @@ def repeated_strings(ids: np.ndarray, places: np.ndarray, parts: list[bytes], le
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     first = np.flatnonzero(np.concatenate([[True], (np.diff(found) > 1) | (np.diff(owner[found]) > 0)]))
     part = owner[found[first]]
-    return ids[part], _pack(start[part] + found[first] - begins[part], np.diff(np.append(first, len(found))), tag[part])
+    return ids[part], _pack(start[part] + found[first] - begins[part], 0, np.diff(np.append(first, len(found))), tag[part])
 
 
 def _sorted_repeats(cut: DataFrame, length: int) -> DataFrame:
@@ -164,8 +183,12 @@ def _sorted_repeats(cut: DataFrame, length: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor", SORT_ROWS):
-            columns = (table[c].to_numpy() for c in ("doc_id", "place"))
-            found = repeated_strings(*columns, table["bytes"].to_pylist(), length)
+            anchors, ids, places = (table[c].to_numpy() for c in ("anchor", "doc_id", "place"))
+            parts = table["bytes"].to_pylist()
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+            text = np.frombuffer(b"".join(parts), np.uint8)
+            near = np.flatnonzero(_may_repeat(anchors, places, text, np.cumsum(sizes) - sizes, sizes, length))
+            found = repeated_strings(ids[near], places[near], [parts[i] for i in near], length)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["doc_id", "place"])
 
     return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, "doc_id long, place long")
