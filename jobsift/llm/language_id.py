@@ -29,7 +29,7 @@ UNKNOWN = "und"
 BUCKETS = 4096
 #: Texts of each language that the model is fitted on.
 PER_LANGUAGE = 1500
-BLOCK_ROWS = 512
+BLOCK_ROWS = 256
 
 
 @cache
@@ -74,18 +74,19 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def follow_the_leader(
-    x: np.ndarray, y: np.ndarray, labels: int, l1: float = 0.02, l2: float = 0.05, rate: float = 1.0, rounds: int = 6, seed: int = 3
+    x: np.ndarray, y: np.ndarray, learned: np.ndarray, labels: int, l1: float = 0.02, l2: float = 0.05, rate: float = 1.0, rounds: int = 6, seed: int = 3
 ) -> np.ndarray:
-    """Weights of a multinomial logistic regression, most of them zero."""
+    """Weights of a multinomial logistic regression on the ``learned`` rows, most of them zero."""
     z = np.zeros((x.shape[1], labels), np.float32)
     n = np.zeros_like(z)
     w = np.zeros_like(z)
     r = np.random.default_rng(seed)
     for _ in range(rounds):
-        for rows in np.array_split(r.permutation(len(x)), max(1, len(x) // 32)):
-            p = softmax(x[rows] @ w)
+        for rows in np.array_split(r.permutation(learned), max(1, len(learned) // 32)):
+            part = x[rows].astype(np.float32)
+            p = softmax(part @ w)
             p[np.arange(len(rows)), y[rows]] -= 1
-            g = x[rows].T @ p
+            g = part.T @ p
             root = np.sqrt(n + g * g)
             z += g - (root - np.sqrt(n)) / rate * w
             n += g * g
@@ -151,13 +152,15 @@ def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
         return LanguageModel([], idf, np.zeros((BUCKETS, 0), np.float32))
     r = np.random.default_rng(1)
     texts = [piece for text in sample["text"] for piece in _snippets(text, r)]
-    x = np.concatenate([tf_idf(ngram_counts(*characters(b), len(b)), idf) for b in blocks(pa.array(texts), max_rows=BLOCK_ROWS)])
+    x = np.zeros((len(texts), BUCKETS), np.float16)  # half precision: the driver holds the sample
+    for b in blocks(pa.array(texts), max_rows=BLOCK_ROWS):
+        x[b.first : b.first + len(b)] = tf_idf(ngram_counts(*characters(b), len(b)), idf)
     y = np.repeat(np.searchsorted(languages, sample["label"].to_numpy(str)), 2)
     check = np.repeat(r.random(len(sample)) < 0.15, 2)
     check[:2] = False
-    weights = follow_the_leader(x[~check], y[~check], len(languages))
+    weights = follow_the_leader(x, y, np.flatnonzero(~check), len(languages))
     if check.any():
-        weights = weights * np.float32(temperature(x[check] @ weights, y[check]))
+        weights = weights * np.float32(temperature(x[check].astype(np.float32) @ weights, y[check]))
     return LanguageModel(languages, idf, weights)
 
 

@@ -31,10 +31,14 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str], keys: np.ndarray) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # A few thousand words at a time: an encoding takes far more memory than its ids.
+        found = []
+        for first in range(0, len(words), 4000):
+            part = self.tokenizer.encode_batch_fast(words[first : first + 4000], add_special_tokens=False)
+            found += [np.array(e.ids, np.uint32) for e in part]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(counts) - counts
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(counts.sum()))])
+        self.ids = np.concatenate([self.ids, *found])
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys)
         self.keys = keys[order]
