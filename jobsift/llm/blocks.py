@@ -8,6 +8,7 @@ follows the block size or the longest single text, whichever is greater.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -60,6 +61,14 @@ class Block:
         return len(self.bounds) - 1
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps idle Python workers next to busy ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[Block]:
     """Split a text column into blocks of whole texts; a null text is empty."""
     if texts.null_count:
@@ -74,6 +83,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_
         last = min(max(last, first + 1), first + max_rows, len(texts))
         yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    _release_memory()
 
 
 def word_spans(block: Block, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.blocks import blocks
-from jobsift.llm.tokenize import WordTokenizer
+from jobsift.llm.tokenize import word_tokenizer
 from jobsift.session import stored
 
 LENGTH = 4096
@@ -81,7 +81,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, id_col: str, text_col:
     """(doc_id, start, length, ids_crc32, doc_tokens, ids) of every piece of every document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
             for block in blocks(batch.column("text")):
                 ids, counts = encoder.encode(block)

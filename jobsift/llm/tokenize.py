@@ -1,27 +1,59 @@
-"""Token ids of whole texts, word by word.
+"""Token ids of whole texts, piece by piece.
 
-Tokenizers that drop white space and never join characters across it give a text
-the ids of its words, one after another. Each distinct word is therefore encoded
-once for a task, and a text's ids are looked up.
+For tokenizers that ignore case and white space, and that always split between a
+letter and a digit or mark, a text's ids are those of its words and marks, one after
+another. Each distinct piece is therefore encoded once for a task, and a text's ids
+are looked up. Apostrophes stay with their neighbours, as in "don't".
 """
 
 from __future__ import annotations
 
+import os
+import re
+from functools import cache
+from unicodedata import is_normalized
+
 import numpy as np
 
-from jobsift.llm.blocks import Block, span_hashes, word_spans
+from jobsift.llm.blocks import LOWER, Block, span_hashes, word_spans
+
+#: Words remembered by a worker, about 40 bytes each, before it starts afresh.
+REMEMBERED = 3 << 19
+
+_DIGIT = re.compile("[0-9]")
+_LETTERS = np.zeros(256, bool)
+_LETTERS[97:123] = True
+#: ASCII digits and marks that never join a letter before or after them.
+_APART = np.zeros(256, bool)
+_APART[[c for c in range(33, 127) if not chr(c).isalpha() and chr(c) != "'"]] = True
 
-#: Words remembered by a task before it starts afresh.
-REMEMBERED = 1 << 19
+
+def pieces(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, text number) of the words of a lower-case block, marks split from letters."""
+    starts, ends, doc = word_spans(block)
+    letter, apart = _LETTERS[block.data], _APART[block.data]
+    cuts = np.flatnonzero((letter[1:] & apart[:-1]) | (apart[1:] & letter[:-1])) + 1
+    word = np.searchsorted(starts, cuts, "right") - 1
+    inside = (word >= 0) & (cuts > starts[word]) & (cuts < ends[word]) if len(starts) else np.zeros(len(cuts), bool)
+    cuts, word = cuts[inside], word[inside]
+    return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts])), np.sort(np.concatenate([doc, doc[word]]))
 
 
 class WordTokenizer:
-    """Encodes blocks of texts with a ``tokenizers`` file that drops white space."""
+    """Encodes blocks of texts with a ``tokenizers`` file that ignores case and white space."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # The same vocabulary for words of lower-case letters only, which need neither
+        # normalising nor splitting.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        (self.digit,) = self.tokenizer.encode("0", add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -31,27 +63,39 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str], keys: np.ndarray) -> None:
-        # A few thousand words at a time: an encoding takes far more memory than its ids.
-        found = []
-        for first in range(0, len(words), 4000):
-            part = self.tokenizer.encode_batch_fast(words[first : first + 4000], add_special_tokens=False)
-            found += [np.array(e.ids, np.uint32) for e in part]
+        # Thousands of words are encoded as one text, with a digit after each to tell them
+        # apart; a digit is always a token of its own. Words with digits go one by one.
+        found: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
+        plain = [w.isalpha() and (w.isascii() or (w == w.lower() and is_normalized("NFC", w))) for w in words]
+        mixed = [not p and not _DIGIT.search(w) for p, w in zip(plain, words, strict=True)]
+        for encoder, chosen in ((self.letters, plain), (self.tokenizer, mixed)):
+            at = np.flatnonzero(chosen).tolist()
+            for first in range(0, len(at), 4000):
+                part = at[first : first + 4000]
+                text = " 0 ".join([words[i] for i in part]) + " 0"
+                ids = np.array(encoder.encode(text, add_special_tokens=False).ids, np.uint32)
+                ends = np.flatnonzero(ids == self.digit)
+                for i, start, end in zip(part, np.concatenate([[0], ends[:-1] + 1]).tolist(), ends.tolist(), strict=True):
+                    found[i] = ids[start:end]
+        for i in np.flatnonzero(~(np.array(plain) | np.array(mixed))).tolist():
+            found[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32)
         counts = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(counts) - counts
         self.ids = np.concatenate([self.ids, *found])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
+        at = np.searchsorted(self.keys, keys)  # both are in order
+        self.keys = np.insert(self.keys, at, keys)
+        self.starts = np.insert(self.starts, at, starts)
+        self.counts = np.insert(self.counts, at, counts)
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, number of ids of each text)."""
-        starts, ends, doc = word_spans(block)
+        block = Block(block.first, LOWER[block.data], block.bounds)
+        starts, ends, doc = pieces(block)
         keys, first, back = np.unique(span_hashes(block.data, starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED:
             self._forget()
-        new = np.flatnonzero(~np.isin(keys, self.keys))
+        near = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        new = np.flatnonzero(self.keys[near] != keys) if len(self.keys) else np.arange(len(keys))
         if len(new):
             raw = block.data.tobytes()
             self._learn([raw[starts[i] : ends[i]].decode() for i in first[new]], keys[new])
@@ -61,3 +105,9 @@ class WordTokenizer:
         total = int(counts.sum())
         ids = self.ids[np.repeat(self.starts[at] - offsets, counts) + np.arange(total)]
         return ids, np.bincount(doc, weights=counts, minlength=len(block)).astype(np.int64)
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, with the words of its earlier tasks."""
+    return WordTokenizer(path)
