@@ -10,8 +10,7 @@ are verified with exact integer arithmetic, so nothing is sampled or capped.
 Postings with identical shingle sets are collapsed to one set node before the
 join, so a large group of exact copies adds no candidates; its member pairs
 (similarity 1) are produced by a join on the set key. Clusters are connected
-components of the similarity graph, found by min-label propagation with
-pointer jumping over set nodes, with the lineage cut at every round.
+components of the similarity graph over set nodes; its edges are stored once.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.operators.components import connected_components
 from jobsift.operators.postings import description_words
-from jobsift.session import ensure_checkpoint_dir
+from jobsift.session import ensure_checkpoint_dir, stored
 
 SHINGLE_WORDS = 3
 THRESHOLD = 0.8
@@ -113,47 +113,21 @@ def near_duplicate_pairs(postings: DataFrame, threshold: float = THRESHOLD) -> D
     return same.unionByName(across)
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, label): the smallest node id of each node's connected component.
 
-    ``edges(src, dst)`` is undirected and ``nodes(node)`` lists every node.
-    Each round every node takes the smallest label among itself and its
-    neighbours, then the label of its label (pointer jumping), so a chain of
-    length d settles in about log d rounds instead of d. Every round is
-    checkpointed so lineage stays short; the loop ends when a round changes
-    nothing.
+    ``edges(src, dst)`` is undirected and ``nodes(node)`` lists every node; one
+    without an edge is its own component.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    current = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(current.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        spread = current.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        hops = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        updated = (
-            spread.join(hops, "label", "left")
-            .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.join(current.select("node", F.col("label").alias("old")), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        current = updated
-        if changed == 0:
-            return current
-    raise RuntimeError("label propagation did not converge")
+    found = connected_components(edges.select("src", "dst"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def duplicate_clusters(postings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(posting_url, cluster, cluster_size) for postings with at least one edge."""
     members, nodes = set_nodes(shingle_sets(postings))
     pairs = similar_set_pairs(nodes, threshold)
-    edges = pairs.select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
+    edges = stored(pairs.select(F.col("key_a").alias("src"), F.col("key_b").alias("dst")), "similar-sets")
     in_edge = edges.select(F.col("src").alias("set_key")).unionByName(edges.select(F.col("dst").alias("set_key")))
     linked = nodes.join(in_edge.distinct(), "set_key", "left_semi").select("set_key").unionByName(
         nodes.where(F.col("n_members") > 1).select("set_key")

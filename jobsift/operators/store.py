@@ -241,7 +241,9 @@ WITH keyed AS (
   FROM paired WHERE from_run_id IS NOT NULL
 )
 SELECT posting_url, from_run_id, to_run_id, key, old[key] AS old_value, record[key] AS new_value
-FROM keyed_pairs WHERE old[key] IS DISTINCT FROM record[key]
+FROM keyed_pairs
+WHERE old[key] IS DISTINCT FROM record[key]
+   OR list_contains(map_keys(old), key) <> list_contains(map_keys(record), key)
 """
 
 
@@ -264,6 +266,10 @@ def record_changes_between_runs(stored: DataFrame, crawl_runs: DataFrame) -> Dat
     keys = F.array_union(F.map_keys("old"), F.map_keys("record"))
     return (
         pairs.select("posting_url", "from_run_id", F.col("run_id").alias("to_run_id"), "old", "record", F.explode(keys).alias("key"))
+        .where(
+            ~F.col("old")[F.col("key")].eqNullSafe(F.col("record")[F.col("key")])
+            | (F.array_contains(F.map_keys("old"), F.col("key")) != F.array_contains(F.map_keys("record"), F.col("key")))
+        )
         .select(
             "posting_url",
             "from_run_id",
@@ -272,7 +278,6 @@ def record_changes_between_runs(stored: DataFrame, crawl_runs: DataFrame) -> Dat
             F.col("old")[F.col("key")].alias("old_value"),
             F.col("record")[F.col("key")].alias("new_value"),
         )
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
 
 

@@ -83,8 +83,10 @@ def run_crawl_stream(
     """
     links.withColumn("bucket", url_bucket(F.col("href"))).write.mode("overwrite").parquet(paths.links)
     stored_links = spark.read.parquet(paths.links)
-    empty_log = spark.createDataFrame([], _log_schema(spark))
-    _write_outcomes(outcomes_from(stored_links.drop("bucket"), empty_log, empty_log), paths.outcomes)
+    # A restart begins from the captures logged so far: the links may be new, and the
+    # stream itself brings only what arrived since.
+    log = _logged(spark, paths.log)
+    _write_outcomes(outcomes_from(stored_links.drop("bucket"), log, log.where(F.col("status") == 200)), paths.outcomes)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         _compact(df).write.mode("overwrite").parquet(f"{paths.log}/batch_id={batch_id}")
@@ -112,6 +114,14 @@ def run_crawl_stream(
     query.awaitTermination()
 
 
+def _logged(spark: SparkSession, path: str) -> DataFrame:
+    """The capture log, empty before the first start."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], _log_schema(spark))
+    return spark.read.parquet(path).drop("batch_id", "bucket").dropDuplicates(["capture_id"])
+
+
 def _log_schema(spark: SparkSession) -> str:
     return (
         "capture_id bigint, run_id bigint, visit_id bigint, url string, attempt int, fetched_at timestamp, "

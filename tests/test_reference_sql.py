@@ -129,6 +129,7 @@ def test_record_changes_on_built_runs(spark, tmp_path):
     assert _rows(got) == _rows(expected) == _rows(
         [
             ("https://x/a", 20, 10, "Title", "A0", "A2"),
+            ("https://x/a", 40, 30, "Pay", None, None),  # the key is gone, though its value was null
             ("https://x/a", 20, 10, "Pay", None, "1"),
             ("https://x/a", 10, 40, "Pay", "1", None),
             ("https://x/a", 40, 30, "City", None, "B"),
