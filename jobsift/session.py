@@ -44,6 +44,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Delete the shuffle files of finished steps now.
+
+    Spark deletes them once the driver's JVM finds their steps unreferenced, which
+    it may not look for while its own memory lasts; the executors' disks are fuller.
+    """
+    spark._jvm.System.gc()
+
+
 def filesystem(uri: str):
     """(pyarrow FileSystem, path) for a folder URI; plain paths are local."""
     from pyarrow import fs as pafs
