@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.blocks import LOWER, Block, blocks, mix, span_hashes, whole_groups, window_hashes, word_spans
 from jobsift.operators.components import connected_components
-from jobsift.session import stored
+from jobsift.session import release_shuffles, stored
 
 #: An n-gram is common if it stands in so many documents of a batch, on average.
 COMMON_IN_BATCH = 12
@@ -301,8 +301,10 @@ def near_duplicates(
     t = Fraction(threshold).limit_denominator(10_000)
     texts = _texts(docs, id_col, text_col)
     met = stored(meetings(texts, size, t), "meetings")
+    release_shuffles(docs.sparkSession)
     candidates = met.select("doc_id").distinct()
     sets = stored(_sets_of(texts.join(candidates, "doc_id", "left_semi"), size, True), "candidate-sets")
+    release_shuffles(docs.sparkSession)
     keys = sets.select("doc_id", "set_key").distinct()
     nodes = sets.groupBy("set_key").agg(F.first("n").alias("n"), F.first("grams").alias("grams"), F.first("sketch").alias("sketch"))
     rows = stored(met.join(keys, "doc_id").select("key", F.col("set_key").alias("node")).distinct(), "meeting-sets")

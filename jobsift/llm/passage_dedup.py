@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.blocks import Block, blocks, mix, span_hashes, whole_groups
 from jobsift.llm.suffix_array import common_prefixes, suffix_array
-from jobsift.session import stored
+from jobsift.session import release_shuffles, stored
 
 ANCHOR = 16
 #: Anchors with more different segments than this are resolved by grouping.
@@ -209,8 +209,10 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
         ),
         "repeated-segments",
     )
+    release_shuffles(texts.sparkSession)
     open_ = kept.where("not _later").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "crowded")).alias("open"))
     cut = stored(_cut_segments(texts.join(open_, "doc_id"), length), "open-segments")
+    release_shuffles(texts.sparkSession)
     strings = cut.where("bytes is null").select("anchor", F.struct("doc_id", "place").alias("at"))
     firsts = strings.groupBy("anchor").agg(F.min("at").alias("first"))
     crowded = strings.join(firsts, "anchor").where("at <> first").select("at.doc_id", "at.place")
