@@ -1,7 +1,8 @@
 """Crawl jobs over a folder of stored tables: each takes (spark, data_dir).
 
 These are the entry points a scheduler runs. Each reads the tables it needs
-with explicit schemas and returns a lazy DataFrame; nothing is collected.
+with explicit schemas and returns a DataFrame; building one may run Spark jobs
+for ranks and written tables, but no rows are collected.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsift.operators import crawl as crawl_ops
 from jobsift.operators import links as link_ops
 from jobsift.operators import pages as page_ops
+from jobsift.session import work_dir
 from jobsift.sources import captures
 from jobsift.sources.tables import Tables
 
@@ -142,8 +144,11 @@ def crawl_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link occurrences that yield no record, with the first failure reason."""
-    return crawl_ops.rejects(crawl_outcomes(spark, data_dir))
+    """The crawl's rejects table: links that yield no record, with the first failure reason."""
+    rejects = crawl_ops.rejects(crawl_outcomes(spark, data_dir))
+    folder = f"{work_dir(spark, 'crawl-rejects')}/rejects"
+    rejects.write.parquet(folder)
+    return spark.read.schema(rejects.schema).parquet(folder)
 
 
 def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

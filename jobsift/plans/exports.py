@@ -88,14 +88,18 @@ def trial_job_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("run_id", "url", F.lit(TRIAL_FILENAME).alias("filename"), "record")
 
 
-def append_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs store after appending one crawl's records (duplicates kept)."""
-    t = Tables(spark, data_dir)
-    store = f"{work_dir(spark, 'jobs-store')}/stored_jobs"
-    t.stored_jobs.write.parquet(store)
-    new = crawl_ops.job_records(crawl_outcomes(spark, data_dir)).withColumn("stored_at", F.current_timestamp())
-    new.select("run_id", "shard", "ordinal", "url", "record", "stored_at").write.mode("append").parquet(store)
-    return spark.read.parquet(store).select("run_id", "shard", "ordinal", "url", "record")
+def append_job_records(spark: SparkSession, data_dir: str, additions: str | None = None) -> DataFrame:
+    """The jobs store after appending one crawl's records (duplicates kept).
+
+    Rows already stored are neither copied nor rewritten: new ones go to new files in
+    the folder ``additions`` (default: a fresh one), which grows with each call that names it.
+    """
+    columns = ["run_id", "shard", "ordinal", "url", "record"]
+    additions = additions or f"{work_dir(spark, 'jobs-store')}/additions"
+    new = crawl_ops.job_records(crawl_outcomes(spark, data_dir)).select(*columns, F.current_timestamp().alias("stored_at"))
+    new.write.mode("append").parquet(additions)
+    added = spark.read.schema(new.schema).parquet(additions)
+    return Tables(spark, data_dir).stored_jobs.select(*columns).unionByName(added.select(*columns))
 
 
 def upsert_latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +129,8 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected deliveries with their reason."""
-    return message_ops.rejected(decode_envelopes(spark, data_dir))
+    """The consumer's rejects table: deliveries set aside with their reason while the others went on."""
+    return queue.consumer_rejects(spark, _consume_queue(spark, data_dir))
 
 
 def latest_per_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,22 +157,26 @@ def restore_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("path").alias("filename"), "n_bytes", "content")
 
 
-def _consume_queue(spark: SparkSession, data_dir: str, max_per_batch: int | None = None) -> DataFrame:
+def _consume_queue(spark: SparkSession, data_dir: str, max_per_batch: int | None = None) -> queue.ConsumerPaths:
     paths = queue.ConsumerPaths.under(work_dir(spark, "consumer"))
     received = _messages(Tables(spark, data_dir)).repartitionByRange("received_at", "delivery_id")
     queue.append_messages(received, paths.transport, max_per_file=max_per_batch)
     queue.consume(spark, paths, max_per_batch=1 if max_per_batch else None)
+    return paths
+
+
+def _files_of(spark: SparkSession, paths: queue.ConsumerPaths) -> DataFrame:
     return queue.consumed_files(spark, paths).select("filename", "run", "seq", "content")
 
 
 def consume_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the received queue as a stream into an output folder."""
-    return _consume_queue(spark, data_dir)
+    return _files_of(spark, _consume_queue(spark, data_dir))
 
 
 def limit_intake(spark: SparkSession, data_dir: str, max_deliveries: int = 1) -> DataFrame:
     """Consume with at most ``max_deliveries`` deliveries per micro-batch."""
-    return _consume_queue(spark, data_dir, max_per_batch=max_deliveries)
+    return _files_of(spark, _consume_queue(spark, data_dir, max_per_batch=max_deliveries))
 
 
 def publish_files(spark: SparkSession, data_dir: str, transport: str | None = None) -> DataFrame:

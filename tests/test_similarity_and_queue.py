@@ -7,6 +7,8 @@ import os
 import random
 import tempfile
 
+import pytest
+
 from jobsift.operators.similarity import duplicate_clusters, near_duplicate_pairs
 from jobsift.streaming import queue
 
@@ -106,6 +108,26 @@ def test_consumer_keeps_newest_and_rejects_bad(spark):
     assert rejects == [(4, "bad_json"), (5, "unsafe_name")]
 
 
+def test_consumer_sets_aside_files_that_cannot_be_written(spark):
+    # Made-up messages: a name with a NUL and one that is too long, then a good one.
+    names = ["a\0b.json", "n" * 252 + ".json", "n" * 250 + ".json"]
+    rows = [_message(i, 1, i, json.dumps({"filename": n, "content": "[]"}).encode(), i) for i, n in enumerate(names)]
+    paths = queue.ConsumerPaths.under(tempfile.mkdtemp(prefix="consumer-test-"))
+    queue.append_messages(spark.createDataFrame(rows, queue.MESSAGE), paths.transport)
+    queue.consume(spark, paths)
+    assert [r["filename"] for r in queue.consumed_files(spark, paths).collect()] == names[2:]
+    rejects = {(r["delivery_id"], r["reason"]) for r in queue.consumer_rejects(spark, paths).collect()}
+    assert rejects == {(0, "unwritable_name"), (1, "unwritable_name")}
+
+
+def test_missing_file_is_not_skipped(spark):
+    from jobsift.sources.named_files import read_named_files
+
+    wanted = spark.createDataFrame([("gone.json",)], "relpath string")
+    with pytest.raises(Exception, match="gone.json"):
+        read_named_files(wanted, tempfile.mkdtemp(prefix="missing-test-")).collect()
+
+
 def test_connected_labels_on_a_long_chain(spark):
     from jobsift.operators.similarity import connected_labels
 

@@ -88,3 +88,12 @@ def test_salary_and_experience_forms(spark):
     df = spark.createDataFrame([(i, e) for i, e in enumerate(exps)], "i int, t string")
     got = [tuple(r["e"]) for r in with_experience(df, "t").orderBy("i").collect()]
     assert got == [(0, 0), (0, 1), (2, 2), (5, None), (None, None), (None, None)]
+
+
+def test_job_file_keeps_numbers_as_written_and_records_beside_broken_characters():
+    # Made-up file text: odd numbers, and half of a character written as an escape.
+    parsed = parse_job_file(r'[{"a": 1e5, "b": [1.10, {"c d": -0, "e": []}], "c": 1e400}, {"a": "x\ud800y"}, {"a": true}]')
+    assert parsed["problem"] is None
+    assert [r["record"] for r in parsed["records"]] == [
+        {"a": "1e5", "b": '[1.10,{"c d":-0,"e":[]}]', "c": "1e400"}, {"a": "x�y"}, {"a": "true"},
+    ]
