@@ -33,12 +33,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm.blocks import LOWER, Block, blocks, mix, span_hashes, whole_groups, window_hashes, word_spans
 from jobsift.operators.components import connected_components
-from jobsift.session import release_shuffles, stored
+from jobsift.session import discard, release_shuffles, stored
 
 #: An n-gram is common if it stands in so many documents of a batch, on average.
 COMMON_IN_BATCH = 12
@@ -210,36 +211,74 @@ def meetings(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     return met.where("doc_id <> low or next <> low").select("key", "doc_id")
 
 
-def _sets_of(texts: DataFrame, size: int, with_grams: bool) -> DataFrame:
-    """(doc_id, set_key, n) of each row, and on request its n-grams by hash range."""
+def _sets_of(texts: DataFrame, size: int) -> DataFrame:
+    """(doc_id, set_key, n, sketch) of each row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 doc, grams, sizes = ngram_sets(block, size)
-                columns = [
-                    batch.column("doc_id").slice(block.first, len(block)),
-                    pa.array(set_keys(doc, grams, sizes).astype(np.int64)),
-                    pa.array(sizes.astype(np.int64)),
-                ]
-                if with_grams:
-                    part = (grams >> np.uint64(53 - RANGES.bit_length() + 1)).astype(np.int64)
-                    ends = np.searchsorted(doc * RANGES + part, np.arange(len(block) * RANGES + 1))
-                    inner = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.astype(np.int64)))
-                    outer = np.arange(0, len(block) * RANGES + 1, RANGES)
-                    columns.append(pa.ListArray.from_arrays(pa.array(outer, pa.int32()), inner))
-                    bit = doc * SKETCH_BITS + (mix(grams) % np.uint64(SKETCH_BITS)).astype(np.int64)
-                    odd = (np.bincount(bit, minlength=len(block) * SKETCH_BITS) & 1).astype(bool)
-                    columns.append(pa.array([row.tobytes() for row in np.packbits(odd.reshape(len(block), -1), axis=1)]))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "n", "grams", "sketch"][: len(columns)])
-
-    schema = "doc_id long, set_key long, n long" + ", grams array<array<long>>, sketch binary" * with_grams
-    return texts.mapInArrow(measure, schema)
-
-
-def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose sets are similar enough, by blocked overlap counts."""
+                bit = doc * SKETCH_BITS + (mix(grams) % np.uint64(SKETCH_BITS)).astype(np.int64)
+                odd = np.bincount(bit, minlength=len(block) * SKETCH_BITS) & 1
+                words = pa.array(np.packbits(odd.astype(bool)).view(np.int64))
+                ends = np.arange(0, len(words) + 1, SKETCH_BITS // 64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(block.first, len(block)),
+                        pa.array(set_keys(doc, grams, sizes).astype(np.int64)),
+                        pa.array(sizes.astype(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words),
+                    ],
+                    names=["doc_id", "set_key", "n", "sketch"],
+                )
+
+    return texts.mapInArrow(measure, "doc_id long, set_key long, n long, sketch array<long>")
+
+
+def _grams_of(texts: DataFrame, size: int) -> DataFrame:
+    """(set_key, n, grams) of each different set, its n-grams by hash range."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                doc, grams, sizes = ngram_sets(block, size)
+                part = (grams >> np.uint64(53 - RANGES.bit_length() + 1)).astype(np.int64)
+                ends = np.searchsorted(doc * RANGES + part, np.arange(len(block) * RANGES + 1))
+                inner = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.astype(np.int64)))
+                outer = pa.array(np.arange(0, len(block) * RANGES + 1, RANGES), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(set_keys(doc, grams, sizes).astype(np.int64)),
+                        pa.array(sizes.astype(np.int64)),
+                        pa.ListArray.from_arrays(outer, inner),
+                    ],
+                    names=["set_key", "n", "grams"],
+                )
+
+    found = texts.select("text").mapInArrow(measure, "set_key long, n long, grams array<array<long>>")
+    return found.groupBy("set_key").agg(F.first("n").alias("n"), F.first("grams").alias("grams"))
+
+
+def _similar_sketches(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows of ``pairs(a, b)`` that sizes and bitmaps do not rule out."""
     num, den = threshold.numerator, threshold.denominator
+    left = nodes.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("s_a"))
+    right = nodes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("s_b"))
+    fits = (F.col("n_a") * den >= F.col("n_b") * num) & (F.col("n_b") * den >= F.col("n_a") * num)
+    differ = [F.bit_count(F.col("s_a")[k].bitwiseXOR(F.col("s_b")[k])) for k in range(SKETCH_BITS // 64)]
+    near = reduce(lambda x, y: x + y, differ) * (den + num) <= (F.col("n_a") + F.col("n_b")) * (den - num)
+    return pairs.join(left, "a").join(right, "b").where(fits & near).select("a", "b")
+
+
+def linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """The rows of ``pairs(a, b)`` whose sets are similar enough, by blocked overlap counts.
+
+    Only the sets in ``pairs`` are formed again, each from the text of one document.
+    """
+    num, den = threshold.numerator, threshold.denominator
+    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    speakers = nodes.join(used, "node", "left_semi").select(F.col("low").alias("doc_id")).distinct()
+    sets = _grams_of(texts.join(speakers, "doc_id", "left_semi"), size)
     left = sets.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("g_a"))
     right = sets.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("g_b"))
     fits = (F.col("n_a") * den >= F.col("n_b") * num) & (F.col("n_b") * den >= F.col("n_a") * num)
@@ -270,7 +309,7 @@ def _close_pairs(apart: DataFrame, threshold: Fraction) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", 2 * CELL):
             cell, node, part, n = (table[c].to_numpy() for c in ("cell", "node", "part", "n"))
-            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+            bits = pc.list_flatten(table["sketch"]).to_numpy().view(np.uint64).reshape(len(node), -1)
             at, step, pairs = np.arange(len(node)), 0, []
             while len(at):
                 step += 1
@@ -302,40 +341,44 @@ def near_duplicates(
     texts = _texts(docs, id_col, text_col)
     met = stored(meetings(texts, size, t), "meetings")
     release_shuffles(docs.sparkSession)
-    candidates = met.select("doc_id").distinct()
-    sets = stored(_sets_of(texts.join(candidates, "doc_id", "left_semi"), size, True), "candidate-sets")
-    release_shuffles(docs.sparkSession)
-    keys = sets.select("doc_id", "set_key").distinct()
-    nodes = sets.groupBy("set_key").agg(F.first("n").alias("n"), F.first("grams").alias("grams"), F.first("sketch").alias("sketch"))
+    every = stored(_sets_of(texts, size), "sets")
+    keys = every.select("doc_id", "set_key").distinct()
     rows = stored(met.join(keys, "doc_id").select("key", F.col("set_key").alias("node")).distinct(), "meeting-sets")
+    discard(met)
+    release_shuffles(docs.sparkSession)
+    nodes = every.where("n > 0").groupBy(F.col("set_key").alias("node")).agg(
+        F.min("doc_id").alias("low"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+    )
+    nodes = stored(nodes, "different-sets")
 
     # Most of a large group is linked through its centre, the text that the others are
     # copies of: for its size, it meets the most others. Only what this leaves in
     # different components has to be compared pair by pair.
     meets = rows.join(rows.groupBy("key").agg(F.count("*").alias("together")), "key").groupBy("node").agg(F.sum("together").alias("meets"))
-    sizes = nodes.select(F.col("set_key").alias("node"), "n")
-    central = meets.join(sizes, "node").select("node", (F.col("meets") / F.col("n")).alias("central"))
+    central = meets.join(nodes, "node").select("node", (F.col("meets") / F.col("n")).alias("central"))
     hubs = rows.join(central, "node").groupBy("key").agg(F.max(F.struct("central", "node")).alias("top")).select("key", F.col("top.node").alias("hub"))
     first = rows.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    edges = stored(linked_pairs(first, nodes, t), "hub-links")
-    found = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    first = stored(_similar_sketches(first, nodes, t), "hub-pairs")
+    release_shuffles(docs.sparkSession)
+    by_hub = stored(linked_pairs(first, nodes, texts, size, t), "hub-links")
+    release_shuffles(docs.sparkSession)
+    found = connected_components(by_hub.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     named = rows.join(found.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
     spread = named.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("together"))
     apart = named.join(spread.where("x <> y").select("key", "together"), "key")
-    apart = apart.join(nodes.select(F.col("set_key").alias("node"), "n", "sketch"), "node")
-    rest = stored(_close_pairs(apart, t), "close-sets")
-    edges = edges.unionByName(linked_pairs(rest, nodes, t))
+    rest = stored(_close_pairs(apart.join(nodes.drop("low"), "node"), t), "close-sets")
+    discard(rows)
+    release_shuffles(docs.sparkSession)
+    edges = by_hub.unionByName(linked_pairs(rest, nodes, texts, size, t))
     parts = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
-    every = _sets_of(texts, size, False)
-    lowest = every.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("low"))
-    named = lowest.join(parts.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
+    named = nodes.join(parts, "node", "left").select("node", "low", F.coalesce("component", "node").alias("component"))
     named = stored(named, "set-components")
+    discard(nodes, first, by_hub, rest)
+    release_shuffles(docs.sparkSession)
     of_part = named.groupBy("component").agg(F.min("low").alias("component_id"))
-    of_set = named.join(of_part, "component").select("set_key", "component_id")
-    return every.join(of_set, "set_key", "left").select(
+    of_set = named.join(of_part, "component").select(F.col("node").alias("set_key"), "component_id")
+    return every.drop("sketch").join(of_set, "set_key", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
