@@ -271,14 +271,15 @@ def _similar_sketches(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -
 
 
 def linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose sets are similar enough, by blocked overlap counts.
+    """The rows of ``pairs(a, b)`` whose sets are similar enough, by blocked overlap counts; stored.
 
     Only the sets in ``pairs`` are formed again, each from the text of one document.
     """
     num, den = threshold.numerator, threshold.denominator
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     speakers = nodes.join(used, "node", "left_semi").select(F.col("low").alias("doc_id")).distinct()
-    sets = _grams_of(texts.join(speakers, "doc_id", "left_semi"), size)
+    sets = stored(_grams_of(texts.join(speakers, "doc_id", "left_semi"), size), "compared-ngrams")
+    release_shuffles(texts.sparkSession)
     left = sets.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("g_a"))
     right = sets.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("g_b"))
     fits = (F.col("n_a") * den >= F.col("n_b") * num) & (F.col("n_b") * den >= F.col("n_a") * num)
@@ -289,7 +290,10 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int
         reduce(lambda x, y: x + y, shared[:k] + at_most[k:]) * (den + num) >= (F.col("n_a") + F.col("n_b")) * num
         for k in range(RANGES + 1)
     ]
-    return both.where(reduce(lambda x, y: x & y, enough)).select("a", "b")
+    links = stored(both.where(reduce(lambda x, y: x & y, enough)).select("a", "b"), "similar-sets")
+    discard(sets)
+    release_shuffles(texts.sparkSession)
+    return links
 
 
 def _close_pairs(apart: DataFrame, threshold: Fraction) -> DataFrame:
@@ -360,8 +364,7 @@ def near_duplicates(
     first = rows.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     first = stored(_similar_sketches(first, nodes, t), "hub-pairs")
     release_shuffles(docs.sparkSession)
-    by_hub = stored(linked_pairs(first, nodes, texts, size, t), "hub-links")
-    release_shuffles(docs.sparkSession)
+    by_hub = linked_pairs(first, nodes, texts, size, t)
     found = connected_components(by_hub.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     named = rows.join(found.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
     spread = named.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("together"))
@@ -369,12 +372,13 @@ def near_duplicates(
     rest = stored(_close_pairs(apart.join(nodes.drop("low"), "node"), t), "close-sets")
     discard(rows)
     release_shuffles(docs.sparkSession)
-    edges = by_hub.unionByName(linked_pairs(rest, nodes, texts, size, t))
+    late = linked_pairs(rest, nodes, texts, size, t)
+    edges = by_hub.unionByName(late)
     parts = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     named = nodes.join(parts, "node", "left").select("node", "low", F.coalesce("component", "node").alias("component"))
     named = stored(named, "set-components")
-    discard(nodes, first, by_hub, rest)
+    discard(nodes, first, by_hub, rest, late)
     release_shuffles(docs.sparkSession)
     of_part = named.groupBy("component").agg(F.min("low").alias("component_id"))
     of_set = named.join(of_part, "component").select(F.col("node").alias("set_key"), "component_id")

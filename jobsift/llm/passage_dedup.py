@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.blocks import Block, blocks, mix, span_hashes, whole_groups
 from jobsift.llm.suffix_array import common_prefixes, suffix_array
-from jobsift.session import release_shuffles, stored
+from jobsift.session import discard, release_shuffles, stored
 
 ANCHOR = 16
 #: Anchors with more different segments than this are resolved by grouping.
@@ -216,12 +216,16 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
     strings = cut.where("bytes is null").select("anchor", F.struct("doc_id", "place").alias("at"))
     firsts = strings.groupBy("anchor").agg(F.min("at").alias("first"))
     crowded = strings.join(firsts, "anchor").where("at <> first").select("at.doc_id", "at.place")
-    return (
+    places = stored(
         kept.where("_later")
         .select("doc_id", "place")
         .unionByName(_sorted_repeats(cut.where("bytes is not null"), length))
-        .unionByName(crowded)
+        .unionByName(crowded),
+        "repeated-places",
     )
+    discard(kept, cut)
+    release_shuffles(texts.sparkSession)
+    return places
 
 
 def _copies(texts: DataFrame, length: int) -> DataFrame:
