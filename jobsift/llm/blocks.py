@@ -9,8 +9,9 @@ follows the block size or the longest single text, whichever is greater.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,17 @@ def _release_memory() -> None:
         trim(0)
 
 
+def tidy(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A step over a task's batches that leaves no freed memory with its worker when it ends."""
+
+    @wraps(step)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        _release_memory()  # the step's own variables are gone by now
+
+    return run
+
+
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[Block]:
     """Split a text column into blocks of whole texts; a null text is empty."""
     if texts.null_count:

@@ -37,7 +37,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.blocks import LOWER, Block, blocks, mix, span_hashes, whole_groups, window_hashes, word_spans
+from jobsift.llm.blocks import LOWER, Block, blocks, mix, span_hashes, tidy, whole_groups, window_hashes, word_spans
 from jobsift.operators.components import connected_components
 from jobsift.session import discard, release_shuffles, stored
 
@@ -161,6 +161,7 @@ def common_ngrams(texts: DataFrame, size: int) -> np.ndarray:
     that number, whatever the table's size.
     """
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_sets(b, size)[1] for b in blocks(batch.column("text"))]
@@ -186,6 +187,7 @@ def meetings(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """(key, doc_id) of the column blocks in which more than one document agrees."""
     levels, common = Levels(threshold), common_ngrams(texts, size)
 
+    @tidy
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, seen = batch.column("doc_id"), np.zeros(0, np.uint64)
@@ -214,6 +216,7 @@ def meetings(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
 def _sets_of(texts: DataFrame, size: int) -> DataFrame:
     """(doc_id, set_key, n, sketch) of each row."""
 
+    @tidy
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
@@ -238,6 +241,7 @@ def _sets_of(texts: DataFrame, size: int) -> DataFrame:
 def _grams_of(texts: DataFrame, size: int) -> DataFrame:
     """(set_key, n, grams) of each different set, its n-grams by hash range."""
 
+    @tidy
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
@@ -310,6 +314,7 @@ def _close_pairs(apart: DataFrame, threshold: Fraction) -> DataFrame:
     cell = F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other"))
     cells = sliced.select(cell.alias("cell"), "node", "part", "n", "sketch")
 
+    @tidy
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", 2 * CELL):
             cell, node, part, n = (table[c].to_numpy() for c in ("cell", "node", "part", "n"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.blocks import Block, blocks
+from jobsift.llm.blocks import Block, blocks, tidy
 from jobsift.llm.samples import texts_of
 
 UNKNOWN = "und"
@@ -120,6 +120,7 @@ class LanguageModel:
 
 
 def _document_frequencies(texts: DataFrame) -> np.ndarray:
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
@@ -167,6 +168,7 @@ def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
 def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) of every row of ``texts(doc_id, text)``."""
 
+    @tidy
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text"), max_rows=BLOCK_ROWS):
@@ -180,6 +182,7 @@ def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
 def with_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns, whose text is in a known language with score ``least`` or more."""
 
+    @tidy
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.predict(block) for block in blocks(batch.column("text"), max_rows=BLOCK_ROWS)]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.blocks import blocks
+from jobsift.llm.blocks import blocks, tidy
 from jobsift.llm.tokenize import word_tokenizer
 from jobsift.session import stored
 
@@ -80,6 +80,7 @@ def fill(sizes: np.ndarray, length: int = LENGTH) -> np.ndarray:
 def pieces(docs: DataFrame, tokenizer: str, length: int, id_col: str, text_col: str) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens, ids) of every piece of every document."""
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer)
         for batch in batches:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.blocks import Block, blocks, mix, span_hashes, whole_groups
+from jobsift.llm.blocks import Block, blocks, mix, span_hashes, tidy, whole_groups
 from jobsift.llm.suffix_array import common_prefixes, suffix_array
 from jobsift.session import discard, release_shuffles, stored
 
@@ -82,6 +82,7 @@ def segments(block: Block, length: int) -> tuple[np.ndarray, ...]:
 def _placed_segments(texts: DataFrame, length: int) -> DataFrame:
     """(anchor, content, doc_id, place) of every segment; copies within a batch speak once."""
 
+    @tidy
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
@@ -108,6 +109,7 @@ def _placed_segments(texts: DataFrame, length: int) -> DataFrame:
 def _cut_segments(held: DataFrame, length: int) -> DataFrame:
     """The bytes of each document's open segments; of crowded anchors the strings' hashes."""
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("open").to_pylist()
@@ -181,6 +183,7 @@ def repeated_strings(ids: np.ndarray, places: np.ndarray, parts: list[bytes], le
 def _sorted_repeats(cut: DataFrame, length: int) -> DataFrame:
     """(doc_id, place) of repeated strings; segments arrive ordered by anchor."""
 
+    @tidy
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor", SORT_ROWS):
             anchors, ids, places = (table[c].to_numpy() for c in ("anchor", "doc_id", "place"))
@@ -251,6 +254,7 @@ def remove_repeats(
     marks = repeated_places(texts, length).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     copies = _copies(texts, length).groupBy("doc_id").agg(F.collect_set("text_key").alias("copied"))
 
+    @tidy
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, places, copied = (batch.column(c) for c in ("doc_id", "places", "copied"))

@@ -17,8 +17,8 @@ import numpy as np
 
 from jobsift.llm.blocks import LOWER, Block, span_hashes, word_spans
 
-#: Words remembered by a worker, about 40 bytes each, before it starts afresh.
-REMEMBERED = 3 << 19
+#: Words remembered by a worker, about 22 bytes each, before it starts afresh.
+REMEMBERED = 1 << 20
 
 _DIGIT = re.compile("[0-9]")
 _LETTERS = np.zeros(256, bool)
@@ -54,13 +54,14 @@ class WordTokenizer:
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
         (self.digit,) = self.tokenizer.encode("0", add_special_tokens=False).ids
+        self.largest = max(self.tokenizer.get_vocab().values())
         self._forget()
 
     def _forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.starts = np.zeros(0, np.uint32)
+        self.counts = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.uint16 if self.largest < 1 << 16 else np.uint32)
 
     def _learn(self, words: list[str], keys: np.ndarray) -> None:
         # Thousands of words are encoded as one text, with a digit after each to tell them
@@ -81,7 +82,7 @@ class WordTokenizer:
             found[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32)
         counts = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(counts) - counts
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate([self.ids, *found], dtype=self.ids.dtype, casting="same_kind")
         at = np.searchsorted(self.keys, keys)  # both are in order
         self.keys = np.insert(self.keys, at, keys)
         self.starts = np.insert(self.starts, at, starts)
@@ -100,7 +101,7 @@ class WordTokenizer:
             raw = block.data.tobytes()
             self._learn([raw[starts[i] : ends[i]].decode() for i in first[new]], keys[new])
         at = np.searchsorted(self.keys, keys)[back]
-        counts = self.counts[at]
+        counts = self.counts[at].astype(np.int64)
         offsets = np.cumsum(counts) - counts
         total = int(counts.sum())
         ids = self.ids[np.repeat(self.starts[at] - offsets, counts) + np.arange(total)]
