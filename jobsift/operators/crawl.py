@@ -169,6 +169,30 @@ def crawl_outcomes(
     return outcomes_from(links, detail, pages, shard_size)
 
 
+def first_link_outcomes(links: DataFrame, detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """The outcome of each run's first link, as in ``crawl_outcomes``.
+
+    Only the pages of those links are parsed. A run's first link is also the first
+    occurrence of its href, so it is served by the same visit as in the whole crawl.
+    """
+    first = links.where(F.col("ordinal") == 0)
+    used = follow_links(first, resolve_retry(detail)).where(F.col("capture_id").isNotNull()).select("capture_id")
+    # One capture id for each run at most, so the page bodies stay where they are.
+    needed = detail.join(F.broadcast(used), "capture_id", "left_semi")
+    return outcomes_from(first, detail, page_outcomes(parsed_job_pages(needed, layout), layout))
+
+
+def rejects_by_page(pages: DataFrame, links: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per listing page: its links, how many yielded no record, and how many for each reason."""
+    placed = links.select("run_id", "page", "ordinal").join(outcomes.select("run_id", "ordinal", "reason"), ["run_id", "ordinal"])
+    counts = placed.groupBy("run_id", "page").agg(
+        F.count("reason").alias("n_rejected"), *[F.count(F.when(F.col("reason") == r, 1)).alias(f"n_{r}") for r in REASONS]
+    )
+    found = pages.select("run_id", "page", F.col("n_links").cast("long").alias("n_links")).join(counts, ["run_id", "page"], "left")
+    names = ["n_rejected", *[f"n_{r}" for r in REASONS]]
+    return found.select("run_id", "page", "n_links", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in names])
+
+
 def job_records(outcomes: DataFrame) -> DataFrame:
     """Link occurrences that yielded a record: run_id, ordinal, url, shard, record."""
     return outcomes.where(F.col("reason").isNull()).select("run_id", "ordinal", "url", "shard", "record")

@@ -151,6 +151,14 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(rejects.schema).parquet(folder)
 
 
+def crawl_rejects_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each listing page that yielded no record, by reason, to find pages that fail together."""
+    t = Tables(spark, data_dir)
+    pages = _pages(t)
+    links = link_ops.links_from_pages(pages)
+    return crawl_ops.rejects_by_page(pages, links, crawl_ops.crawl_outcomes(links, t.detail_fetches))
+
+
 def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: pages, links, records and rejects by reason."""
     t = Tables(spark, data_dir)

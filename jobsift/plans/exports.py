@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import crawl as crawl_ops
 from jobsift.operators import exports as export_ops
+from jobsift.operators import links as link_ops
 from jobsift.operators import messages as message_ops
 from jobsift.operators import store as store_ops
 from jobsift.operators.links import TRIAL_FILENAME
@@ -82,7 +83,9 @@ def crawl_to_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_job_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's trial record, also written alone as run-<id>/jobs.json."""
     root = work_dir(spark, "trial")
-    records = crawl_ops.job_records(crawl_outcomes(spark, data_dir)).where(F.col("ordinal") == 0)
+    t = Tables(spark, data_dir)
+    links = link_ops.crawl_listing_links(t.crawl_runs, t.listing_fetches)
+    records = crawl_ops.job_records(crawl_ops.first_link_outcomes(links, t.detail_fetches))
     table = _materialise(records, f"{root}/table")
     export_ops.write_shard_files(export_ops.shard_files(table), f"{root}/files")
     return table.select("run_id", "url", F.lit(TRIAL_FILENAME).alias("filename"), "record")
