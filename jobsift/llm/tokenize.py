@@ -4,6 +4,9 @@ For tokenizers that ignore case and white space, and that always split between a
 letter and a digit or mark, a text's ids are those of its words and marks, one after
 another. Each distinct piece is therefore encoded once for a task, and a text's ids
 are looked up. Apostrophes stay with their neighbours, as in "don't".
+
+The tokenizer finds its added tokens, such as an end-of-text mark, in the text as it
+was written, before any other rule. A text that contains one is encoded whole.
 """
 
 from __future__ import annotations
@@ -55,6 +58,7 @@ class WordTokenizer:
         )
         (self.digit,) = self.tokenizer.encode("0", add_special_tokens=False).ids
         self.largest = max(self.tokenizer.get_vocab().values())
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -88,8 +92,36 @@ class WordTokenizer:
         self.starts = np.insert(self.starts, at, starts)
         self.counts = np.insert(self.counts, at, counts)
 
+    def _with_added(self, block: Block) -> list[int]:
+        """Numbers of the texts that contain an added token."""
+        raw, found = block.data.tobytes(), set()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                i = int(np.searchsorted(block.bounds, at, "right")) - 1
+                if at + len(token) <= block.bounds[i + 1]:
+                    found.add(i)
+                    at = raw.find(token, int(block.bounds[i + 1]))
+                else:
+                    at = raw.find(token, at + 1)
+        return sorted(found)
+
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, number of ids of each text)."""
+        ids, counts = self._encode_words(block)
+        whole = self._with_added(block)
+        if not whole:
+            return ids, counts
+        ends, parts, done = np.cumsum(counts), [], 0
+        for i in whole:
+            text = block.data[block.bounds[i] : block.bounds[i + 1]].tobytes().decode()
+            own = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ids.dtype)
+            parts += [ids[done : ends[i] - counts[i]], own]
+            done, counts[i] = ends[i], len(own)
+        return np.concatenate([*parts, ids[done:]]), counts
+
+    def _encode_words(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """What ``encode`` gives for texts without added tokens."""
         block = Block(block.first, LOWER[block.data], block.bounds)
         starts, ends, doc = pieces(block)
         keys, first, back = np.unique(span_hashes(block.data, starts, ends), return_index=True, return_inverse=True)
