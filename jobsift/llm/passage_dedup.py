@@ -181,20 +181,26 @@ def repeated_strings(ids: np.ndarray, places: np.ndarray, parts: list[bytes], le
 
 
 def _sorted_repeats(cut: DataFrame, length: int) -> DataFrame:
-    """(doc_id, place) of repeated strings; segments arrive ordered by anchor."""
+    """(doc_id, place) of repeated strings.
+
+    A repeated row has its segments cut once for each copy; one of them is compared.
+    """
 
     @tidy
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor", SORT_ROWS):
             anchors, ids, places = (table[c].to_numpy() for c in ("anchor", "doc_id", "place"))
-            parts = table["bytes"].to_pylist()
+            new = np.ones(len(places), bool)
+            new[1:] = (anchors[1:] != anchors[:-1]) | (ids[1:] != ids[:-1]) | (places[1:] != places[:-1])
+            anchors, ids, places = anchors[new], ids[new], places[new]
+            parts = table["bytes"].filter(pa.array(new)).to_pylist()
             sizes = np.fromiter(map(len, parts), np.int64, len(parts))
             text = np.frombuffer(b"".join(parts), np.uint8)
             near = np.flatnonzero(_may_repeat(anchors, places, text, np.cumsum(sizes) - sizes, sizes, length))
             found = repeated_strings(ids[near], places[near], [parts[i] for i in near], length)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["doc_id", "place"])
 
-    return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, "doc_id long, place long")
+    return cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place").mapInArrow(scan, "doc_id long, place long")
 
 
 def repeated_places(texts: DataFrame, length: int) -> DataFrame:
