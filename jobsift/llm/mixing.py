@@ -3,8 +3,9 @@
 Each source has a target: its weight's share of the words wanted, at most ``repeats``
 times what it holds; what a full source leaves is shared among the others by weight.
 
-The documents are dealt at random into shards of bounded size. A shard's blocks of
-equal word counts go to the sources by Sainte-Lague's rule: the next block goes to
+The documents are dealt at random into shards of bounded size, those of a small source
+into so few that it wants many blocks in each; otherwise rounding would leave it out of
+every shard. A shard's blocks of equal word counts go to the sources by Sainte-Lague's rule: the next block goes to
 the source with the highest quotient of its target in the shard and 1, 3, 5, ... for
 the blocks it has. With its quota, a source takes blocks from its documents in the
 shard, in an order drawn from a seed, from the start again once all are taken.
@@ -28,6 +29,8 @@ SHARE = 1.5
 REPEATS = 2
 BLOCK_WORDS = 64
 SHARD_WORDS = 400_000
+#: Words that a source wants at least in each of its shards, if it has several.
+SHARE_WORDS = 64 * BLOCK_WORDS
 SEED = 17
 
 
@@ -73,6 +76,15 @@ def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
+def _shard(shards: int) -> Column:
+    """The shard of a row with its source's ``target``: one of those next to the source's first."""
+    spread = F.greatest(F.lit(1), F.least(F.lit(shards), F.floor(F.col("target") / SHARE_WORDS)))
+    # Nothing is taken from rows without words, so they can go anywhere.
+    spread = F.when(F.col("size") > 0, spread).otherwise(shards).cast("long")
+    first = F.pmod(F.xxhash64("source"), F.lit(shards))
+    return F.pmod(first + F.pmod(F.xxhash64("draw"), spread), F.lit(shards))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
@@ -100,12 +112,11 @@ def mix_sources(
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats), "source-targets")
     words = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     shards = max(1, -(-words // SHARD_WORDS))
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
+    dealt = rows.join(targets.withColumnRenamed("source", "of"), _same(F.col("source"), F.col("of"))).drop("of")
+    dealt = dealt.withColumn("shard", _shard(shards))
 
-    held = dealt.groupBy("shard", "source").agg(F.sum("size").alias("held")).where("held > 0")
-    wanted = held.join(targets.withColumnRenamed("source", "of"), _same(F.col("source"), F.col("of"))).select(
-        "shard", "source", "held", (F.col("held") * F.col("target") / F.col("source_size")).alias("wanted")
-    )
+    held = dealt.groupBy("shard", "source", "source_size", "target").agg(F.sum("size").alias("held")).where("held > 0")
+    wanted = held.select("shard", "source", "held", (F.col("held") * F.col("target") / F.col("source_size")).alias("wanted"))
     seats = wanted.groupBy("shard").agg(F.round(F.sum(F.col("wanted").cast("decimal(24,6)")) / BLOCK_WORDS).alias("seats"))
     most = F.ceil(F.col("held") * repeats / BLOCK_WORDS)
     quotients = wanted.withColumn("block", F.explode(F.sequence(F.lit(1).cast("long"), most))).withColumn(
@@ -128,8 +139,4 @@ def mix_sources(
     rounds = F.when(F.col("held") > 0, F.floor(F.col("words") / F.col("held"))).otherwise(0)
     rest = F.col("words") - rounds * F.coalesce("held", F.lit(0))
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before")))
-    return (
-        chosen.withColumn("taken", taken.cast("long"))
-        .join(targets.withColumnRenamed("source", "of"), _same(F.col("source"), F.col("of")))
-        .select("doc_id", "size", "source_size", "target", "taken", "draw")
-    )
+    return chosen.withColumn("taken", taken.cast("long")).select("doc_id", "size", "source_size", "target", "taken", "draw")

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobsift.llm.mixing import mix_sources
 from jobsift.llm.sharding import minimax_cuts, shard
@@ -77,3 +78,13 @@ def test_mix(spark):
     key = ["doc_id", "size", "taken"]
     assert found[key].sort_values(key).fillna(-1).to_numpy().tolist() == again[key].sort_values(key).fillna(-1).to_numpy().tolist()
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_small_sources_in_a_large_corpus(spark):
+    large = spark.range(2500).selectExpr("id AS doc_id", "repeat('a ', 4000) AS text", "concat('large ', id % 3) AS source")
+    small = spark.range(5000, 5400).selectExpr("id AS doc_id", "repeat('b ', 10) AS text", "concat('small ', id % 4) AS source")
+    found = mix_sources(large.unionByName(small)).where("size = 10").groupBy((F.col("doc_id") % 4).alias("source"))
+    found = found.agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(found) == 4
+    for row in found:
+        assert row.target == 2000 and abs(row.taken - row.target) <= 64
