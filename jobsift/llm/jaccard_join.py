@@ -19,7 +19,11 @@ The result is exact; no pair is lost to hashing into blocks. N-grams that stand
 a fixed share of all documents (common lines) get blocks of their own, which are
 used only for documents made of little else. Equal sets are one row of the matrix.
 
-Odd input: a null text is an empty one; an empty text has no n-grams, size 0 and no
+Every link lies within a group, so once the groups are known, each pair of a group is
+compared to count the links. A large group is compared in slices, and a task reports
+numbers of links, never the pairs.
+
+Odd input: a row without an id is in no link; a null text is an empty one; an empty text has no n-grams, size 0 and no
 links; a text with fewer words than an n-gram counts as one n-gram; rows with a
 repeated id are compared like any others; columns besides the id and the text are
 ignored; an empty table gives an empty one.
@@ -48,6 +52,9 @@ RANGES = 4
 #: Bits of a set's sketch, and the most sets of one block that are compared in one group.
 SKETCH_BITS = 512
 CELL = 4096
+#: Sets in a slice of a group whose links are counted, and the n-grams multiplied at a time.
+SLICE = 500
+COLUMNS = 4096
 _ROW_BITS = np.uint64(11)
 
 
@@ -337,14 +344,76 @@ def _close_pairs(apart: DataFrame, threshold: Fraction) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
+def shared_ngrams(owner: np.ndarray, grams: np.ndarray, sets: int) -> np.ndarray:
+    """How many n-grams each two of the sets have in common."""
+    _, column, held = np.unique(grams, return_inverse=True, return_counts=True)
+    often = held[column] > 1
+    column, owner = (np.cumsum(held > 1) - 1)[column[often]], owner[often]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    out = np.zeros((sets, sets), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [first, first + COLUMNS])
+        part = np.zeros((sets, int(column[high - 1]) + 1 - first), np.float32)
+        part[owner[low:high], column[low:high] - first] = 1
+        out += part @ part.T
+    return out
+
+
+def _links_in_groups(members: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """(node, links): how many documents with other sets each set links to.
+
+    ``members(component, together, node, low, copies)``: the sets of groups, the number of
+    sets in the group, and the smallest id and the number of the documents with the set.
+    """
+    num, den = threshold.numerator, threshold.denominator
+    slices = F.ceil(F.col("together") / SLICE)
+    sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
+    )
+    cell = F.xxhash64("component", F.least("slice", "other"), F.greatest("slice", "other"))
+    side = F.signum(F.col("slice") - F.col("other")).cast("int")
+    speakers = members.select(F.col("low").alias("doc_id")).distinct()
+    sets = _grams_of(texts.join(speakers, "doc_id", "left_semi"), size)
+    sets = sets.select(F.col("set_key").alias("node"), F.flatten("grams").alias("grams"))
+    cells = sliced.select(cell.alias("cell"), side.alias("side"), "node", "copies").join(sets, "node")
+
+    @tidy
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell", 2 * SLICE):
+            cell, side, node, copies = (table[c].to_numpy() for c in ("cell", "side", "node", "copies"))
+            sizes = pc.list_value_length(table["grams"]).to_numpy().astype(np.int64)
+            grams, ends = pc.list_flatten(table["grams"]).to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+            links = np.zeros(len(node), np.int64)
+            cuts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+            for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+                n, of = sizes[first:last], side[first:last]
+                shared = shared_ngrams(np.repeat(np.arange(len(n)), n), grams[ends[first] : ends[last]], len(n))
+                linked = shared.astype(np.int64) * (den + num) >= (n[:, None] + n) * num
+                # Two slices are compared with each other; a slice with itself has side 0 only.
+                linked &= of[:, None] == -of
+                np.fill_diagonal(linked, False)
+                links[first:last] = linked @ copies[first:last]
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(links)], names=["node", "links"])
+
+    ordered = cells.repartition("cell").sortWithinPartitions("cell")
+    return ordered.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def near_duplicates(
-    docs: DataFrame, size: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    size: int = 5,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs``.
+    """(doc_id, n_shingles, component_id, n_links) of every row of ``docs``.
 
     ``n_shingles`` is the number of distinct n-grams of ``size`` words;
     ``component_id`` the smallest id that can be reached over pairs with similarity
-    ``threshold`` or more, the row's own id included.
+    ``threshold`` or more, the row's own id included; ``n_links`` the number of other rows
+    with such a similarity to this one. Without ``count_links`` it is left out.
     """
     t = Fraction(threshold).limit_denominator(10_000)
     texts = _texts(docs, id_col, text_col)
@@ -356,7 +425,7 @@ def near_duplicates(
     discard(met)
     release_shuffles(docs.sparkSession)
     nodes = every.where("n > 0").groupBy(F.col("set_key").alias("node")).agg(
-        F.min("doc_id").alias("low"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("low"), F.count("doc_id").alias("copies"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
     )
     nodes = stored(nodes, "different-sets")
 
@@ -374,21 +443,30 @@ def near_duplicates(
     named = rows.join(found.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
     spread = named.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("together"))
     apart = named.join(spread.where("x <> y").select("key", "together"), "key")
-    rest = stored(_close_pairs(apart.join(nodes.drop("low"), "node"), t), "close-sets")
+    rest = stored(_close_pairs(apart.join(nodes.drop("low", "copies"), "node"), t), "close-sets")
     discard(rows)
     release_shuffles(docs.sparkSession)
     late = linked_pairs(rest, nodes, texts, size, t)
     edges = by_hub.unionByName(late)
     parts = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
-    named = nodes.join(parts, "node", "left").select("node", "low", F.coalesce("component", "node").alias("component"))
+    named = nodes.join(parts, "node", "left").select("node", "low", "copies", F.coalesce("component", "node").alias("component"))
     named = stored(named, "set-components")
     discard(nodes, first, by_hub, rest, late)
     release_shuffles(docs.sparkSession)
-    of_part = named.groupBy("component").agg(F.min("low").alias("component_id"))
-    of_set = named.join(of_part, "component").select(F.col("node").alias("set_key"), "component_id")
-    return every.drop("sketch").join(of_set, "set_key", "left").select(
-        "doc_id",
-        F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    of_part = named.groupBy("component").agg(
+        F.min("low").alias("component_id"), F.count("*").alias("together"), F.sum("copies").alias("documents")
     )
+    of_set = named.join(of_part, "component")
+    found = ["doc_id", F.col("n").alias("n_shingles")]
+    found.append(F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    if count_links:
+        # One or two different sets are all linked; only larger groups have to be compared.
+        links = stored(_links_in_groups(of_set.where("together > 2"), texts, size, t), "set-links")
+        release_shuffles(docs.sparkSession)
+        others = F.coalesce(F.col("links") + F.col("copies"), F.col("documents")) - 1
+        of_set = of_set.join(links, "node", "left").withColumn("others", others)
+        linked = F.when(F.col("doc_id").isNotNull(), F.col("others"))
+        found.append(F.coalesce(linked, F.lit(0)).cast("long").alias("n_links"))
+    of_set = of_set.withColumnRenamed("node", "set_key").drop("component", "low", "copies", "together", "documents", "links")
+    return every.drop("sketch").join(of_set, "set_key", "left").select(*found)

@@ -94,5 +94,5 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share nine in ten of their three-word shingles."""
+    """Groups of documents that share nine in ten of their three-word shingles, and each one's links."""
     return jaccard_join.near_duplicates(_documents(spark, data_dir), size=3, threshold=0.9)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from jobsift.llm import jaccard_join
 from jobsift.llm.jaccard_join import near_duplicates
 
 
@@ -19,7 +20,7 @@ def sets_of(rows, size):
 
 def components(rows, size, percent):
     sets = sets_of(rows, size)
-    low = list(range(len(sets)))
+    low, links = list(range(len(sets))), [0] * len(sets)
 
     def root(i):
         while low[i] != i:
@@ -31,10 +32,12 @@ def components(rows, size, percent):
             b = sets[j][1]
             if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low[root(i)] = root(j)
+                links[i] += 1
+                links[j] += 1
     least = {}
     for i, (doc_id, _) in enumerate(sets):
         least[root(i)] = min(least.get(root(i), doc_id), doc_id)
-    return sorted((doc_id, len(s), least[root(i)]) for i, (doc_id, s) in enumerate(sets))
+    return sorted((doc_id, len(s), least[root(i)], links[i]) for i, (doc_id, s) in enumerate(sets))
 
 
 def corpus(seed):
@@ -61,8 +64,19 @@ def test_equals_all_pairs(spark, size, percent):
     assert sorted(map(tuple, found)) == components(rows, size, percent)
 
 
+def test_large_groups_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE", 3)
+    monkeypatch.setattr(jaccard_join, "COLUMNS", 7)
+    rows = corpus(4)
+    rows += [(1000 + i, text) for i, (_, text) in enumerate(rows[::5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted(map(tuple, near_duplicates(docs, 3, 0.8).collect()))
+    assert found == components(rows, 3, 80)
+    assert [x[:3] for x in found] == sorted(map(tuple, near_duplicates(docs, 3, 0.8, count_links=False).collect()))
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, key long, n string, set_key int, component string")
     assert near_duplicates(docs).count() == 0
     docs = spark.createDataFrame([(5, "a b c d e f", 1, "x", None), (5, "a b c d e f", 2, None, 3)], "doc_id long, text string, key long, n string, set_key int")
-    assert [tuple(r) for r in near_duplicates(docs).collect()] == [(5, 2, 5), (5, 2, 5)]
+    assert [tuple(r) for r in near_duplicates(docs).collect()] == [(5, 2, 5, 1), (5, 2, 5, 1)]
