@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from jobsift.llm import (
     embedding_dedup,
+    exact_search,
+    hard_negatives,
     jaccard_join,
     language_id,
     mixing,
@@ -16,6 +18,7 @@ from jobsift.llm import (
     passage_dedup,
     quality_crf,
     quality_rules,
+    ranked_search,
     sharding,
     toxicity,
 )
@@ -96,3 +99,21 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine in ten of their three-word shingles, and each one's links."""
     return jaccard_join.near_duplicates(_documents(spark, data_dir), size=3, threshold=0.9)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that best match each benchmark item, to find leaked test items."""
+    return ranked_search.search(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=50)
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; a seventh of the labels is moved on, as label noise."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0, positives=5, k=10)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors most like every twentieth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return exact_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20)
