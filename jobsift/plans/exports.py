@@ -19,9 +19,9 @@ from jobsift.operators import store as store_ops
 from jobsift.operators.links import TRIAL_FILENAME
 from jobsift.operators.ranking import position_within
 from jobsift.plans.crawl import crawl_outcomes
-from jobsift.session import work_dir
+from jobsift.session import stored, work_dir
 from jobsift.sources import exports as file_ops
-from jobsift.sources.named_files import write_named_files, read_named_files
+from jobsift.sources.named_files import list_folders, read_named_files, writable_name, write_named_files
 from jobsift.sources.tables import Tables
 from jobsift.streaming import queue
 
@@ -70,9 +70,8 @@ def write_job_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def crawl_to_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl every run and export its records as shard files; rejects kept."""
-    root = work_dir(spark, "crawl-shards")
+def _crawl_to_folder(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Crawl every run into the folders ``root/files/run-<run_id>/``; returns the files as a table."""
     outcomes = _materialise(crawl_outcomes(spark, data_dir), f"{root}/outcomes")
     crawl_ops.rejects(outcomes).write.mode("overwrite").parquet(f"{root}/rejects")
     table = _materialise(export_ops.shard_files(crawl_ops.job_records(outcomes)), f"{root}/table")
@@ -80,6 +79,11 @@ def crawl_to_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def crawl_to_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl every run and export its records as shard files; rejects kept."""
+    return _crawl_to_folder(spark, data_dir, work_dir(spark, "crawl-shards"))
+
+
 def trial_job_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's trial record, also written alone as run-<id>/jobs.json."""
     root = work_dir(spark, "trial")
@@ -116,6 +120,11 @@ def upsert_latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _materialise(store_ops.merge_latest_postings(merged, crawled, t.crawl_runs), f"{table}/v2")
 
 
+def salvage_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole records of exported files that broke off while being written."""
+    return file_ops.salvage_job_records(Tables(spark, data_dir).export_files)
+
+
 def dedupe_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs store rewritten without rerun duplicates."""
     path = f"{work_dir(spark, 'jobs-dedup')}/stored_jobs"
@@ -133,7 +142,8 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's rejects table: deliveries set aside with their reason while the others went on."""
-    return queue.consumer_rejects(spark, _consume_queue(spark, data_dir))
+    rejects = queue.consumer_rejects(spark, _consume_queue(spark, data_dir))
+    return rejects.where(F.col("reason") != queue.UNWRITABLE)  # a valid message, though no file can have its name
 
 
 def latest_per_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,10 +163,19 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each name's newest content as a file and list the folder."""
-    out = f"{work_dir(spark, 'restore')}/files"
-    latest = _materialise(latest_per_filename(spark, data_dir), f"{out}-table")
-    write_named_files(latest.withColumn("relpath", F.col("filename")), out)
-    found = read_named_files(latest.withColumn("relpath", F.col("filename")), out)
+    return restored_files(latest_per_filename(spark, data_dir), work_dir(spark, "restore"))
+
+
+def restored_files(latest: DataFrame, root: str) -> DataFrame:
+    """Write ``latest(filename, content)`` to files in ``root/files``; returns what stands there.
+
+    A name that no file system takes is set aside in the table ``root/unwritable``.
+    """
+    latest = _materialise(latest.withColumn("relpath", F.col("filename")), f"{root}/table")
+    fits = writable_name(F.col("filename"))
+    latest.where(~fits).drop("relpath").write.parquet(f"{root}/unwritable")
+    write_named_files(latest.where(fits), f"{root}/files")
+    found = read_named_files(latest.where(fits), f"{root}/files")
     return found.select(F.col("path").alias("filename"), "n_bytes", "content")
 
 
@@ -182,27 +201,58 @@ def limit_intake(spark: SparkSession, data_dir: str, max_deliveries: int = 1) ->
     return _files_of(spark, _consume_queue(spark, data_dir, max_per_batch=max_deliveries))
 
 
-def publish_files(spark: SparkSession, data_dir: str, transport: str | None = None) -> DataFrame:
-    """Publish every export folder's shard files to the durable transport.
+def _publish(scanned: DataFrame, transport: str) -> tuple[DataFrame, DataFrame]:
+    """Append every file of ``scanned(folder, filename, content)`` to the transport as a message.
 
-    Each folder is one publisher run; run numbers continue after the last run
-    already in the transport, so a rerun appends every message again.
+    Each folder is one publisher run; run numbers continue after the last run already in
+    the transport. Returns the messages and (run, folder).
     """
-    t = Tables(spark, data_dir)
-    rows = file_ops.publish_rows(file_ops.scan_whole_files(t.export_files))
-    transport = transport or f"{work_dir(spark, 'publish')}/transport"
+    spark = scanned.sparkSession
+    rows = file_ops.publish_rows(scanned)
     first_run = queue.last_run(spark, transport) + 1
     folders = position_within(rows.select("folder").distinct(), [], ["folder"], "_run")
-    messages = rows.join(folders, "folder").select(
+    runs = folders.select((F.col("_run") + first_run).alias("run"), "folder")
+    messages = rows.join(runs, "folder").select(
         F.lit(None).cast("bigint").alias("delivery_id"),
-        (F.col("_run") + first_run).alias("run"),
+        "run",
         "seq",
         F.current_timestamp().alias("published_at"),
         F.lit(None).cast("timestamp").alias("received_at"),
         F.encode("value", "UTF-8").alias("body"),
     )
     queue.append_messages(messages, transport)
-    return rows
+    return rows, runs
+
+
+def publish_files(spark: SparkSession, data_dir: str, transport: str | None = None) -> DataFrame:
+    """Publish every export folder's shard files to the durable transport; a rerun sends all again."""
+    scanned = file_ops.scan_whole_files(Tables(spark, data_dir).export_files)
+    return _publish(scanned, transport or f"{work_dir(spark, 'publish')}/transport")[0]
+
+
+def publish_folders(spark: SparkSession, root: str, folders: DataFrame, transport: str) -> DataFrame:
+    """Publish the shard files that lie in each ``folder`` under ``root``, whoever wrote them: (run, folder).
+
+    Files directly in a folder named ``job_data_*.json`` are sent in name order, empty
+    ones included; line ends are normalised as in text files. The folder "" is ``root``.
+    """
+    listed = list_folders(root, folders).where(F.col("filename").rlike(file_ops.SHARD_FILE_PATTERN))
+    # One folder may hold most files, so they are dealt out by name before they are read.
+    files = stored(listed.repartition("folder", "filename").withColumn("relpath", F.concat_ws("/", "folder", "filename")), "listed-files")
+    found = read_named_files(files, root).withColumnRenamed("path", "relpath").join(files.select("relpath", "folder", "filename"), "relpath")
+    scanned = stored(found.select("folder", "filename", file_ops.text_lines(F.col("content")).alias("content")), "read-files")
+    return _publish(scanned, transport)[1]
+
+
+def publish_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl every run to files on disk and publish them from there: the messages in the transport."""
+    root = work_dir(spark, "publish-folder")
+    exported = _crawl_to_folder(spark, data_dir, root)
+    folders = exported.select(F.format_string("run-%d", "run_id").alias("folder")).distinct()
+    runs = publish_folders(spark, f"{root}/files", folders, f"{root}/transport")
+    sent = message_ops.decode_envelopes(spark.read.schema(queue.MESSAGE).parquet(f"{root}/transport")).join(runs, "run")
+    run_id = F.regexp_extract("folder", r"run-(\d+)$", 1).cast("long")
+    return sent.select(run_id.alias("run_id"), "seq", "filename", "content")
 
 
 def end_to_end_restore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import postings as posting_ops
+from jobsift.operators import related
 from jobsift.operators import similarity
 from jobsift.operators import store as store_ops
 from jobsift.plans.crawl import _links
@@ -117,3 +118,8 @@ def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_posting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of near-duplicate current postings."""
     return similarity.duplicate_clusters(_current(Tables(spark, data_dir)))
+
+
+def related_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other postings whose descriptions are most like each current posting's."""
+    return related.related_postings(_current(Tables(spark, data_dir)))

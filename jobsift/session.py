@@ -34,15 +34,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is something at ``folder``, wherever Spark finds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written once to the shared folder and read back from there.
 
     Cuts the lineage, so later steps neither repeat the work nor lose it with an
-    executor. The folder is deleted when the application ends.
+    executor. The folder is deleted when the application ends. With ``by``, a filter on
+    that column reads only the files that hold its value.
     """
     spark = df.sparkSession
     folder = work_dir(spark, name)
-    df.write.parquet(folder)
+    (df.write.partitionBy(by) if by else df.write).parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     table = spark.read.schema(df.schema).parquet(folder)
@@ -67,6 +74,12 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder's full address: a plain path lies where Spark's default file system is."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def filesystem(uri: str):
     """(pyarrow FileSystem, path) for a folder URI; plain paths are local."""
     from pyarrow import fs as pafs

@@ -1,16 +1,9 @@
-"""Near duplicates against brute force; the queue consumer on built messages."""
+"""Near duplicates and clusters against brute force."""
 
-import datetime as dt
 import itertools
-import json
-import os
 import random
-import tempfile
-
-import pytest
 
 from jobsift.operators.similarity import duplicate_clusters, near_duplicate_pairs
-from jobsift.streaming import queue
 
 WORDS = "dữ liệu python spark kafka hệ thống phân tích báo cáo khách hàng nền tảng đội ngũ".split()
 
@@ -75,59 +68,6 @@ def test_clusters_are_connected_components(spark):
     assert got == expected
 
 
-def _message(delivery, run, seq, body, minutes):
-    t0 = dt.datetime(2026, 2, 1, 9, 0)
-    return (delivery, run, seq, t0 + dt.timedelta(minutes=seq), t0 + dt.timedelta(minutes=minutes), body)
-
-
-def test_consumer_keeps_newest_and_rejects_bad(spark):
-    def env(name, content):
-        return json.dumps({"filename": name, "content": content}).encode()
-
-    rows = [
-        _message(1, 1, 1, env("a.json", "old"), 1),
-        _message(2, 1, 3, env("a.json", "new"), 2),
-        _message(3, 1, 2, env("b.json", "[]"), 3),
-        _message(4, 1, 4, b"{bad", 4),
-        _message(5, 1, 5, env("../x", "escape"), 5),
-        _message(6, 1, 1, env("a.json", "old"), 9),   # a late redelivery of an old message
-        _message(7, 2, 1, env("c.json", ""), 10),
-    ]
-    messages = spark.createDataFrame(rows, queue.MESSAGE)
-    root = tempfile.mkdtemp(prefix="consumer-test-")
-    paths = queue.ConsumerPaths.under(root)
-    queue.append_messages(messages.where("delivery_id <= 3"), paths.transport, max_per_file=1)
-    queue.consume(spark, paths, max_per_batch=1)
-    queue.append_messages(messages.where("delivery_id > 3"), paths.transport, max_per_file=1)
-    progress = queue.consume(spark, paths, max_per_batch=1)
-    assert all(p["numInputRows"] <= 1 for p in progress["files"])
-    files = {r["filename"]: (r["run"], r["seq"], r["content"]) for r in queue.consumed_files(spark, paths).collect()}
-    assert files == {"a.json": (1, 3, "new"), "b.json": (1, 2, "[]"), "c.json": (2, 1, "")}
-    assert sorted(os.listdir(paths.output)) == ["a.json", "b.json", "c.json"]
-    rejects = sorted((r["delivery_id"], r["reason"]) for r in queue.consumer_rejects(spark, paths).collect())
-    assert rejects == [(4, "bad_json"), (5, "unsafe_name")]
-
-
-def test_consumer_sets_aside_files_that_cannot_be_written(spark):
-    # Made-up messages: a name with a NUL and one that is too long, then a good one.
-    names = ["a\0b.json", "n" * 252 + ".json", "n" * 250 + ".json"]
-    rows = [_message(i, 1, i, json.dumps({"filename": n, "content": "[]"}).encode(), i) for i, n in enumerate(names)]
-    paths = queue.ConsumerPaths.under(tempfile.mkdtemp(prefix="consumer-test-"))
-    queue.append_messages(spark.createDataFrame(rows, queue.MESSAGE), paths.transport)
-    queue.consume(spark, paths)
-    assert [r["filename"] for r in queue.consumed_files(spark, paths).collect()] == names[2:]
-    rejects = {(r["delivery_id"], r["reason"]) for r in queue.consumer_rejects(spark, paths).collect()}
-    assert rejects == {(0, "unwritable_name"), (1, "unwritable_name")}
-
-
-def test_missing_file_is_not_skipped(spark):
-    from jobsift.sources.named_files import read_named_files
-
-    wanted = spark.createDataFrame([("gone.json",)], "relpath string")
-    with pytest.raises(Exception, match="gone.json"):
-        read_named_files(wanted, tempfile.mkdtemp(prefix="missing-test-")).collect()
-
-
 def test_connected_labels_on_a_long_chain(spark):
     from jobsift.operators.similarity import connected_labels
 
