@@ -292,6 +292,7 @@ LISTING_PAGE = T.StructType(
 JOB_PAGE = T.StructType(
     [
         T.StructField("title", T.StringType()),
+        T.StructField("failure", T.StringType()),
         T.StructField("container_class", T.StringType()),
         T.StructField("container_text", T.StringType()),
         T.StructField("company", T.StringType()),
@@ -317,27 +318,36 @@ def parse_listing_page(markup: str | None, layout: PageLayout = JOB_BOARD) -> di
     return {"title": first_title(root), "hrefs": listing_links(root, layout)}
 
 
-def parse_job_page(markup: str | None, layout: PageLayout = JOB_BOARD) -> dict:
+def page_failure(container: Node | None, layout: PageLayout = JOB_BOARD) -> str | None:
+    """Why a page yields no record: no description container, or an item without heading or content."""
+    if container is None:
+        return "no_description"
+    for item in find_all(container, "div", layout.item_class):
+        if find(item, layout.item_heading_tag) is None or find(item, "div", layout.item_content_class) is None:
+            return "bad_item"
+    return None
+
+
+def content_texts(container: Node, layout: PageLayout = JOB_BOARD) -> list[dict]:
+    contents = find_all(container, "div", layout.item_content_class)
+    return [{"text_lines": element_text(div, "\n"), "text_flat": element_text(div, "")} for div in contents]
+
+
+def parse_job_page(markup: str | None, layout: PageLayout = JOB_BOARD, fields: tuple[str, ...] = tuple(JOB_PAGE.names)) -> dict:
+    """The wanted ``fields`` of a job page; texts that nobody asked for are not put together."""
     root = parse_document(markup)
     container = description_container(root, layout)
-    page = {
-        "title": first_title(root),
-        "container_class": None,
-        "container_text": None,
-        "company": company_name(root, layout),
-        "info": info_fields(root, layout),
-        "items": [],
-        "contents": [],
+    found = {
+        "title": lambda: first_title(root),
+        "failure": lambda: page_failure(container, layout),
+        "company": lambda: company_name(root, layout),
+        "info": lambda: info_fields(root, layout),
+        "container_class": lambda: None if container is None else container.attrs.get("class", ""),
+        "container_text": lambda: None if container is None else element_text(container, "\n"),
+        "items": lambda: [] if container is None else description_items(container, layout),
+        "contents": lambda: [] if container is None else content_texts(container, layout),
     }
-    if container is not None:
-        page["container_class"] = container.attrs.get("class", "")
-        page["container_text"] = element_text(container, "\n")
-        page["items"] = description_items(container, layout)
-        page["contents"] = [
-            {"text_lines": element_text(div, "\n"), "text_flat": element_text(div, "")}
-            for div in find_all(container, "div", layout.item_content_class)
-        ]
-    return page
+    return {name: found[name]() for name in fields}
 
 
 def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
@@ -355,11 +365,12 @@ def listing_page_udf(layout: PageLayout = JOB_BOARD):
     return parse.asNondeterministic()
 
 
-def job_page_udf(layout: PageLayout = JOB_BOARD):
-    """Column function: decoded job-page HTML -> the JOB_PAGE struct."""
+def job_page_udf(layout: PageLayout = JOB_BOARD, fields: tuple[str, ...] = tuple(JOB_PAGE.names)):
+    """Column function: decoded job-page HTML -> a struct of these ``JOB_PAGE`` fields."""
+    schema = T.StructType([JOB_PAGE[name] for name in fields])
 
-    @F.pandas_udf(JOB_PAGE)
+    @F.pandas_udf(schema)
     def parse(markup: pd.Series) -> pd.DataFrame:
-        return _frame([parse_job_page(m, layout) for m in markup], JOB_PAGE)
+        return _frame([parse_job_page(m, layout, fields) for m in markup], schema)
 
     return parse.asNondeterministic()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.html import JOB_BOARD, PageLayout
 from jobsift.operators.links import SHARD_SIZE, shard_of
-from jobsift.operators.pages import page_outcomes, parsed_job_pages
+from jobsift.operators.pages import RECORD_FIELDS, page_failures, page_outcomes, parsed_job_pages
 from jobsift.operators.ranking import position_within
 
 # Rejection reasons, in the order they are checked.
@@ -133,16 +133,17 @@ def outcomes_from(links: DataFrame, captures: DataFrame, pages: DataFrame, shard
     """Outcomes from link occurrences, capture metadata and page results.
 
     ``captures`` needs visit_id, run_id, url, attempt, capture_id, fetched_at
-    and status; ``pages`` has one row per capture_id with failure and record.
-    Columns: run_id, ordinal, url, shard, status, reason, record.
+    and status; ``pages`` has one row per capture_id with failure and, if wanted, record.
+    Columns: run_id, ordinal, url, shard, status, reason and, if ``pages`` has it, record.
     """
+    record = [c for c in pages.columns if c == "record"]
     followed = follow_links(links, resolve_retry(captures))
-    joined = followed.join(pages.select("capture_id", "failure", "record"), "capture_id", "left")
+    joined = followed.join(pages.select("capture_id", "failure", F.lit(True).alias("parsed"), *record), "capture_id", "left")
     reason = (
         F.when(F.col("visit_id").isNull(), F.lit("not_captured"))
         .when(F.col("status").isNull(), F.lit("fetch_error"))
         .when(F.col("status") != 200, F.lit("http_status"))
-        .otherwise(F.coalesce(F.col("failure"), F.when(F.col("record").isNull(), F.lit("no_description"))))
+        .otherwise(F.coalesce(F.col("failure"), F.when(F.col("parsed").isNull(), F.lit("no_description"))))
     )
     return joined.select(
         "run_id",
@@ -151,7 +152,7 @@ def outcomes_from(links: DataFrame, captures: DataFrame, pages: DataFrame, shard
         shard_of(F.col("ordinal"), shard_size).alias("shard"),
         "status",
         reason.alias("reason"),
-        "record",
+        *record,
     )
 
 
@@ -165,10 +166,15 @@ def crawl_outcomes(
 
     Columns: run_id, ordinal, url, shard, status, reason, record.
     """
-    pages = page_outcomes(parsed_job_pages(detail, layout), layout)
+    pages = page_outcomes(parsed_job_pages(detail, *RECORD_FIELDS, layout=layout), layout)
     return outcomes_from(links, detail, pages, shard_size)
 
 
+def crawl_results(links: DataFrame, detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """``crawl_outcomes`` without the records, which are not built either."""
+    return outcomes_from(links, detail, page_failures(detail, layout))
+
+
 def first_link_outcomes(links: DataFrame, detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
     """The outcome of each run's first link, as in ``crawl_outcomes``.
 
@@ -179,7 +185,7 @@ def first_link_outcomes(links: DataFrame, detail: DataFrame, layout: PageLayout
     used = follow_links(first, resolve_retry(detail)).where(F.col("capture_id").isNotNull()).select("capture_id")
     # One capture id for each run at most, so the page bodies stay where they are.
     needed = detail.join(F.broadcast(used), "capture_id", "left_semi")
-    return outcomes_from(first, detail, page_outcomes(parsed_job_pages(needed, layout), layout))
+    return outcomes_from(first, detail, page_outcomes(parsed_job_pages(needed, *RECORD_FIELDS, layout=layout), layout))
 
 
 def rejects_by_page(pages: DataFrame, links: DataFrame, outcomes: DataFrame) -> DataFrame:

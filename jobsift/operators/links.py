@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.html import JOB_BOARD, PageLayout, listing_page_udf
 from jobsift.functions.text import decode_body
 from jobsift.operators.ranking import running_offset
-from jobsift.sources.captures import spread
+from jobsift.sources.captures import one_of_each, spread
 
 # Export layout of the crawl: 100 links per job_data_N.json file; the trial
 # link (ordinal 0) is stored alone in jobs.json.
@@ -73,10 +73,9 @@ def parsed_listing_pages(listing: DataFrame, layout: PageLayout = JOB_BOARD) ->
     """(capture_id, title, hrefs) for every distinct status-200 listing capture."""
     parse = listing_page_udf(layout)
     return (
-        spread(listing.where(F.col("status") == 200).select("capture_id", "headers", "body"))
+        spread(one_of_each(listing).where(F.col("status") == 200).select("capture_id", "headers", "body"))
         .select("capture_id", parse(decode_body(F.col("body"), F.col("headers"))).alias("p"))
         .select("capture_id", F.col("p.title").alias("title"), F.col("p.hrefs").alias("hrefs"))
-        .dropDuplicates(["capture_id"])
     )
 
 

@@ -1,9 +1,9 @@
 """Job pages: parse each captured page once, then extract the crawl's fields.
 
-A page is parsed by one Arrow-batched call into a compact struct (title,
-description container, company, info sections, description items). All
-later steps are built-in expressions on that struct, and copies of a capture
-are collapsed on ``capture_id`` only after parsing, when rows are small.
+A page is parsed by one Arrow-batched call, which returns a struct of just the
+fields that a job asks for (title, description container, company, info
+sections, description items). All later steps are built-in expressions on that
+struct, in the stage that reads the page: nothing of it is shuffled.
 
 A page fails with ``no_description`` when it has no description container
 (the first ``div`` whose class contains ``job-description``), and with
@@ -19,26 +19,23 @@ from pyspark.sql import types as T
 from jobsift.functions.html import JOB_BOARD, PAIR, PageLayout, job_page_udf, listing_page_udf
 from jobsift.functions.sections import parse_sections, render_sections, section_keys, sections_to_map
 from jobsift.functions.text import decode_body
-from jobsift.sources.captures import spread
+from jobsift.sources.captures import one_of_each, spread
 
 
-def parsed_job_pages(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
-    """(capture_id, url, page) for every status-200 job-page capture row.
+#: The fields of a page that its record is made from.
+RECORD_FIELDS = ("failure", "company", "info", "items")
 
-    Copies of a capture are still present; callers collapse them on
-    ``capture_id`` after selecting the fields they need.
-    """
-    parse = job_page_udf(layout)
+
+def parse_pages(detail: DataFrame, fields: tuple[str, ...], layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """(capture_id, url, page) for every status-200 row of ``detail``; ``page`` holds the wanted fields."""
+    parse = job_page_udf(layout, fields)
     good = spread(detail.where(F.col("status") == 200).select("capture_id", "url", "headers", "body"))
     return good.select("capture_id", "url", parse(decode_body(F.col("body"), F.col("headers"))).alias("page"))
 
 
-def has_description(page: Column) -> Column:
-    return page["container_class"].isNotNull()
-
-
-def has_bad_item(page: Column) -> Column:
-    return F.exists(page["items"], lambda i: i["key"].isNull() | i["value"].isNull())
+def parsed_job_pages(detail: DataFrame, *fields: str, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """(capture_id, url, page) for every distinct status-200 capture; ``page`` holds these fields."""
+    return parse_pages(one_of_each(detail), fields, layout)
 
 
 def page_pairs(page: Column, layout: PageLayout = JOB_BOARD) -> Column:
@@ -50,11 +47,6 @@ def page_pairs(page: Column, layout: PageLayout = JOB_BOARD) -> Column:
     return F.concat(company, page["info"], page["items"])
 
 
-def page_failure(page: Column) -> Column:
-    """'no_description', 'bad_item', or NULL for a page that yields a record."""
-    return F.when(~has_description(page), F.lit("no_description")).when(has_bad_item(page), F.lit("bad_item"))
-
-
 def with_record(df: DataFrame, layout: PageLayout = JOB_BOARD, page: str = "page", out: str = "record") -> DataFrame:
     """Add the stored record: the page's pairs through the sectioned-text round trip.
 
@@ -66,55 +58,39 @@ def with_record(df: DataFrame, layout: PageLayout = JOB_BOARD, page: str = "page
 
 
 def page_outcomes(parsed: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
-    """(capture_id, url, failure, record) per distinct capture; record NULL on failure."""
-    failed = parsed.select("capture_id", "url", "page", page_failure(F.col("page")).alias("failure"))
-    with_pairs = failed.withColumn(
-        "_pairs",
-        F.when(F.col("failure").isNull(), parse_sections(render_sections(page_pairs(F.col("page"), layout)))),
-    )
+    """(capture_id, url, failure, record) per page; record NULL on failure."""
+    good = F.col("page.failure").isNull()
+    with_pairs = parsed.withColumn("_pairs", F.when(good, parse_sections(render_sections(page_pairs(F.col("page"), layout)))))
     return with_pairs.select(
-        "capture_id", "url", "failure", F.when(F.col("failure").isNull(), sections_to_map(F.col("_pairs"))).alias("record")
-    ).dropDuplicates(["capture_id"])
+        "capture_id", "url", F.col("page.failure").alias("failure"), F.when(good, sections_to_map(F.col("_pairs"))).alias("record")
+    )
 
 
-def _good(parsed: DataFrame) -> DataFrame:
-    page = F.col("page")
-    return parsed.where(has_description(page) & ~has_bad_item(page))
+def page_failures(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """(capture_id, failure) per distinct page, without building any record."""
+    return parsed_job_pages(detail, "failure", layout=layout).select("capture_id", "page.failure")
 
 
-def require_description(parsed: DataFrame) -> DataFrame:
-    return (
-        parsed.where(has_description(F.col("page")))
-        .select("capture_id", "url", F.col("page.container_class").alias("container_class"))
-        .dropDuplicates(["capture_id"])
-    )
+def require_description(detail: DataFrame) -> DataFrame:
+    parsed = parsed_job_pages(detail, "container_class")
+    return parsed.where("page.container_class is not null").select("capture_id", "url", "page.container_class")
 
 
-def extract_description_text(parsed: DataFrame) -> DataFrame:
-    return (
-        parsed.where(has_description(F.col("page")))
-        .select("capture_id", F.col("page.container_text").alias("text"))
-        .dropDuplicates(["capture_id"])
-    )
+def extract_description_text(detail: DataFrame) -> DataFrame:
+    parsed = parsed_job_pages(detail, "container_text")
+    return parsed.where("page.container_text is not null").select("capture_id", F.col("page.container_text").alias("text"))
 
 
-def element_text(parsed: DataFrame) -> DataFrame:
+def element_text(detail: DataFrame) -> DataFrame:
     """Text of every description-content div inside the container, both joins."""
-    contents = (
-        parsed.where(has_description(F.col("page")))
-        .select("capture_id", F.col("page.contents").alias("contents"))
-        .dropDuplicates(["capture_id"])
-    )
-    return contents.select("capture_id", F.posexplode("contents").alias("pos", "c")).select(
-        "capture_id", F.col("pos").cast("int").alias("pos"), "c.text_lines", "c.text_flat"
-    )
+    contents = parsed_job_pages(detail, "contents").select("capture_id", F.posexplode("page.contents").alias("pos", "c"))
+    return contents.select("capture_id", F.col("pos").cast("int").alias("pos"), "c.text_lines", "c.text_flat")
 
 
-def extract_company(parsed: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
-    return (
-        parsed.where(F.col("page.company").isNotNull())
-        .select("capture_id", F.lit(layout.company_key).alias("key"), F.col("page.company").alias("value"))
-        .dropDuplicates(["capture_id"])
+def extract_company(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    parsed = parsed_job_pages(detail, "company", layout=layout)
+    return parsed.where("page.company is not null").select(
+        "capture_id", F.lit(layout.company_key).alias("key"), F.col("page.company").alias("value")
     )
 
 
@@ -124,23 +100,24 @@ def _explode_pairs(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def extract_info_fields(parsed: DataFrame) -> DataFrame:
-    info = parsed.select("capture_id", F.col("page.info").alias("info")).dropDuplicates(["capture_id"])
-    return _explode_pairs(info, "info")
+def extract_info_fields(detail: DataFrame) -> DataFrame:
+    return _explode_pairs(parsed_job_pages(detail, "info"), "page.info")
+
+
+def extract_description_items(detail: DataFrame) -> DataFrame:
+    return _explode_pairs(parsed_job_pages(detail, "failure", "items").where("page.failure is null"), "page.items")
 
 
-def extract_description_items(parsed: DataFrame) -> DataFrame:
-    items = _good(parsed).select("capture_id", F.col("page.items").alias("items")).dropDuplicates(["capture_id"])
-    return _explode_pairs(items, "items")
+def record_pages(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """Distinct pages that yield a record, with the fields it is made from."""
+    return parsed_job_pages(detail, *RECORD_FIELDS, layout=layout).where("page.failure is null")
 
 
-def rendered_sections(parsed: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+def rendered_sections(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
     """(capture_id, n_pairs, text) for every page that yields a record."""
     pairs = page_pairs(F.col("page"), layout)
-    return (
-        _good(parsed)
-        .select("capture_id", F.size(pairs).cast("int").alias("n_pairs"), render_sections(pairs).alias("text"))
-        .dropDuplicates(["capture_id"])
+    return record_pages(detail, layout).select(
+        "capture_id", F.size(pairs).cast("int").alias("n_pairs"), render_sections(pairs).alias("text")
     )
 
 
@@ -155,8 +132,8 @@ def section_maps(rendered: DataFrame) -> DataFrame:
     )
 
 
-def extract_job_records(parsed: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
-    return with_record(_good(parsed), layout).select("capture_id", "url", "record").dropDuplicates(["capture_id"])
+def extract_job_records(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    return with_record(record_pages(detail, layout), layout).select("capture_id", "url", "record")
 
 
 def extract_titles(listing: DataFrame, detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
@@ -164,10 +141,9 @@ def extract_titles(listing: DataFrame, detail: DataFrame, layout: PageLayout = J
 
     def titles(df: DataFrame, source: str, parse) -> DataFrame:
         return (
-            spread(df.where(F.col("status") == 200).select("capture_id", "headers", "body"))
+            spread(one_of_each(df).where(F.col("status") == 200).select("capture_id", "headers", "body"))
             .select("capture_id", parse(decode_body(F.col("body"), F.col("headers")))["title"].alias("title"))
             .where(F.col("title").isNotNull())
-            .dropDuplicates(["capture_id"])
             .select(F.lit(source).alias("source"), "capture_id", "title")
         )
 

@@ -145,7 +145,8 @@ def crawl_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's rejects table: links that yield no record, with the first failure reason."""
-    rejects = crawl_ops.rejects(crawl_outcomes(spark, data_dir))
+    t = Tables(spark, data_dir)
+    rejects = crawl_ops.rejects(crawl_ops.crawl_results(_links(t), t.detail_fetches))
     folder = f"{work_dir(spark, 'crawl-rejects')}/rejects"
     rejects.write.parquet(folder)
     return spark.read.schema(rejects.schema).parquet(folder)
@@ -156,7 +157,7 @@ def crawl_rejects_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pages = _pages(t)
     links = link_ops.links_from_pages(pages)
-    return crawl_ops.rejects_by_page(pages, links, crawl_ops.crawl_outcomes(links, t.detail_fetches))
+    return crawl_ops.rejects_by_page(pages, links, crawl_ops.crawl_results(links, t.detail_fetches))
 
 
 def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,17 +166,17 @@ def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(t)
     links = link_ops.links_from_pages(pages)
     used = link_ops.used_listing_captures(t.crawl_runs, t.listing_fetches)
-    outcomes = crawl_ops.crawl_outcomes(links, t.detail_fetches)
+    outcomes = crawl_ops.crawl_results(links, t.detail_fetches)
     return crawl_ops.crawl_run_summary(t.crawl_runs, used, pages, links, outcomes)
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_ops.parsed_job_pages(Tables(spark, data_dir).detail_fetches)
+def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).detail_fetches
 
 
 def element_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened text of each description-content block."""
-    return page_ops.element_text(_parsed(spark, data_dir))
+    return page_ops.element_text(_detail(spark, data_dir))
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,44 +187,44 @@ def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job pages that have a description container."""
-    return page_ops.require_description(_parsed(spark, data_dir))
+    return page_ops.require_description(_detail(spark, data_dir))
 
 
 def extract_description_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description container flattened to lines."""
-    return page_ops.extract_description_text(_parsed(spark, data_dir))
+    return page_ops.extract_description_text(_detail(spark, data_dir))
 
 
 def extract_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-name pair of each job page."""
-    return page_ops.extract_company(_parsed(spark, data_dir))
+    return page_ops.extract_company(_detail(spark, data_dir))
 
 
 def extract_info_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heading-value pair of each info section."""
-    return page_ops.extract_info_fields(_parsed(spark, data_dir))
+    return page_ops.extract_info_fields(_detail(spark, data_dir))
 
 
 def extract_description_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heading-content pair of each description item."""
-    return page_ops.extract_description_items(_parsed(spark, data_dir))
+    return page_ops.extract_description_items(_detail(spark, data_dir))
 
 
 def render_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's pairs as sectioned text."""
-    return page_ops.rendered_sections(_parsed(spark, data_dir))
+    return page_ops.rendered_sections(_detail(spark, data_dir))
 
 
 def parse_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectioned text split back into stripped pairs."""
-    return page_ops.parsed_sections(page_ops.rendered_sections(_parsed(spark, data_dir)))
+    return page_ops.parsed_sections(page_ops.rendered_sections(_detail(spark, data_dir)))
 
 
 def sections_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed pairs folded into records."""
-    return page_ops.section_maps(page_ops.rendered_sections(_parsed(spark, data_dir)))
+    return page_ops.section_maps(page_ops.rendered_sections(_detail(spark, data_dir)))
 
 
 def extract_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record of every good job page."""
-    return page_ops.extract_job_records(_parsed(spark, data_dir))
+    return page_ops.extract_job_records(_detail(spark, data_dir))

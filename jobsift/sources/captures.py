@@ -1,17 +1,21 @@
 """The capture store: HTTP responses of listing and job pages as captured.
 
 Both capture tables may hold a capture twice (identical rows, same
-``capture_id``). Copies are collapsed on ``capture_id`` only after the
-bodies have been reduced to what a job needs, so large bodies are never
-shuffled to find duplicates.
+``capture_id``). Copies are found on the ids alone and dropped where they are
+read, so page bodies and texts are never shuffled for it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import decode_body
+from jobsift.session import stored
+
+#: Captures stored more than once that are sent to every task; 16 bytes each.
+MOST_REPEATED = 4_000_000
 
 _META = ["capture_id", "run_id", "url", "attempt", "fetched_at", "status", "error"]
 
@@ -36,6 +40,26 @@ FROM detail_fetches
 """
 
 
+def one_of_each(captures: DataFrame) -> DataFrame:
+    """The rows of a capture table without copies, bodies left where they are.
+
+    The few captures stored more than once are listed with the place of one of their
+    rows; all tasks get that list and keep only this row. A list too long for that is
+    joined as Spark sees fit. Rows that don't come from files have no place, so there
+    copies are dropped by comparing ids.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        placed = captures.withColumn("_place", place)
+    except AnalysisException:
+        return captures.dropDuplicates(["capture_id"])
+    repeated = placed.groupBy("capture_id").agg(F.min("_place").alias("_kept"), F.count("*").alias("_rows")).where("_rows > 1")
+    repeated = stored(repeated.select("capture_id", "_kept"), "repeated-captures")
+    if repeated.count() <= MOST_REPEATED:
+        repeated = F.broadcast(repeated)
+    return placed.join(repeated, "capture_id", "left").where("_kept is null or _kept = _place").select(captures.columns)
+
+
 def _tagged(listing: DataFrame, detail: DataFrame, columns: list) -> DataFrame:
     return listing.select(F.lit("listing").alias("source"), *columns).unionByName(
         detail.select(F.lit("detail").alias("source"), *columns)
@@ -51,8 +75,8 @@ def scan_captures(listing: DataFrame, detail: DataFrame) -> DataFrame:
 def decoded_bodies(listing: DataFrame, detail: DataFrame) -> DataFrame:
     """(source, capture_id, text) for every distinct capture that has a body."""
     columns = [F.col("capture_id"), decode_body(F.col("body"), F.col("headers")).alias("text")]
-    both = _tagged(listing.where(F.col("body").isNotNull()), detail.where(F.col("body").isNotNull()), columns)
-    return both.dropDuplicates(["source", "capture_id"])
+    filled = F.col("body").isNotNull()
+    return _tagged(one_of_each(listing).where(filled), one_of_each(detail).where(filled), columns)
 
 
 def ok_captures(listing: DataFrame, detail: DataFrame) -> DataFrame:
@@ -62,11 +86,6 @@ def ok_captures(listing: DataFrame, detail: DataFrame) -> DataFrame:
     return both.dropDuplicates(["source", "capture_id"])
 
 
-def decoded(df: DataFrame) -> DataFrame:
-    """Add ``html``: the body decoded with its declared charset."""
-    return df.withColumn("html", decode_body(F.col("body"), F.col("headers")))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give page parsing at least one task per core.
 

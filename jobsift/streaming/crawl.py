@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.crawl import job_records, outcomes_from, rejects
-from jobsift.operators.pages import page_outcomes, parsed_job_pages
+from jobsift.operators.pages import RECORD_FIELDS, page_outcomes, parse_pages
 from jobsift.sources.tables import DETAIL_FETCHES
 
 LOG_COLUMNS = ["capture_id", "run_id", "visit_id", "url", "attempt", "fetched_at", "status", "failure", "record"]
@@ -64,7 +64,8 @@ def _write_outcomes(outcomes: DataFrame, path: str) -> None:
 
 
 def _compact(captures: DataFrame) -> DataFrame:
-    pages = page_outcomes(parsed_job_pages(captures)).select("capture_id", "failure", "record")
+    # A batch is no table of files, so copies are dropped once pages have become records.
+    pages = page_outcomes(parse_pages(captures, RECORD_FIELDS)).select("capture_id", "failure", "record").dropDuplicates(["capture_id"])
     meta = captures.select("capture_id", "run_id", "visit_id", "url", "attempt", "fetched_at", "status").dropDuplicates(
         ["capture_id"]
     )
