@@ -1,92 +1,72 @@
-"""A crawl that can stop part way and resume without losing or repeating records.
+"""A crawl that can stop at any point and resume without losing or repeating records.
 
-The unit of work is one (run, shard). An invocation computes the outcomes of
-every unit not committed yet and writes them, partitioned by unit, under a
-fresh attempt folder. It then commits units one at a time by creating a small
-marker file ``commits/run_id=R/shard=S/marker.txt`` that names the attempt
-(written to a temporary name and renamed, so it appears whole or not at all).
-A unit with a marker is never written again; readers take each unit from the
-attempt its marker names, so an attempt cut short leaves nothing visible and
-a restart simply finishes the remaining units.
+A run is crawled in a few parts, each the links whose URL falls into one of ``PARTS``
+hash ranges. A part is one Spark job that writes to a folder of its own, which Spark
+marks as complete (``_SUCCESS``) when all of it is there. That mark is the only record
+of progress: a restart takes complete parts as they are and picks the captures of the
+others before any page is parsed, and what a stopped job left behind is never read.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators.crawl import job_records, rejects
-from jobsift.plans.crawl import crawl_outcomes
-from jobsift.session import filesystem, work_dir
+from jobsift.operators import crawl as crawl_ops
+from jobsift.operators.links import crawl_listing_links
+from jobsift.session import stored, work_dir
 from jobsift.sources.tables import Tables
 
+#: Parts of a run. More of them lose less work in a stop, but each reads the run's captures.
+PARTS = 2
+OUTCOMES = "run_id bigint, ordinal bigint, url string, shard bigint, status int, reason string, record map<string,string>"
 
-def _committed(spark: SparkSession, root: str) -> DataFrame:
-    fs, base = filesystem(root)
-    if fs.get_file_info(f"{base}/commits").type == pafs.FileType.NotFound:
-        return spark.createDataFrame([], "run_id bigint, shard bigint, attempt string")
-    markers = spark.read.option("basePath", f"{root}/commits").text(f"{root}/commits/*/*/marker.txt")
-    return markers.select(
-        F.col("run_id").cast("long").alias("run_id"),
-        F.col("shard").cast("long").alias("shard"),
-        F.trim("value").alias("attempt"),
-    )
 
+def finished_parts(spark: SparkSession, root: str) -> dict[tuple[int, int], str]:
+    """The folder of each complete (run, part)."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/run=*/part=*/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = sorted(mark.getPath().getParent().toString() for mark in found)
+    return {tuple(int(name.split("=")[1]) for name in folder.split("/")[-3:-1]): folder for folder in folders}
 
-def _units(fs, attempt_dir: str):
-    for run in fs.get_file_info(pafs.FileSelector(attempt_dir)):
-        if run.type != pafs.FileType.Directory or not run.base_name.startswith("run_id="):
-            continue
-        for shard in fs.get_file_info(pafs.FileSelector(run.path)):
-            if shard.type == pafs.FileType.Directory and shard.base_name.startswith("shard="):
-                yield run.base_name, shard.base_name
-
-
-def crawl_step(spark: SparkSession, data_dir: str, root: str, unit_budget: int | None = None) -> bool:
-    """Run one invocation; commit at most ``unit_budget`` units. True when all are committed."""
-    attempt = "a" + uuid.uuid4().hex
-    pending = crawl_outcomes(spark, data_dir).join(_committed(spark, root), ["run_id", "shard"], "left_anti")
-    attempt_dir = f"{root}/attempts/attempt={attempt}"
-    pending.write.partitionBy("run_id", "shard").parquet(attempt_dir)
 
-    fs, base = filesystem(root)
-    units = list(_units(fs, f"{base}/attempts/attempt={attempt}"))
-    for done, (run, shard) in enumerate(units):
-        if unit_budget is not None and done >= unit_budget:
-            return False
-        folder = f"{base}/commits/{run}/{shard}"
-        if fs.get_file_info(f"{folder}/marker.txt").type != pafs.FileType.NotFound:
+def crawl_parts(spark: SparkSession, data_dir: str, root: str, at_most: int | None = None) -> int:
+    """Crawl up to ``at_most`` of the parts that are not complete yet; returns how many it did."""
+    t = Tables(spark, data_dir)
+    finished, done = finished_parts(spark, root), 0
+    # A row per run: as few as crawl_runs.
+    for run_id in sorted(r["run_id"] for r in t.crawl_runs.select("run_id").collect()):
+        open_parts = [part for part in range(PARTS) if (run_id, part) not in finished]
+        if not open_parts or done == at_most:
             continue
-        fs.create_dir(folder, recursive=True)
-        temporary = f"{folder}/.marker-{attempt}.tmp"
-        with fs.open_output_stream(temporary) as out:
-            out.write(attempt.encode("ascii"))
-        fs.move(temporary, f"{folder}/marker.txt")
-    return True
+        of_run = F.col("run_id") == run_id
+        links = stored(crawl_listing_links(t.crawl_runs.where(of_run), t.listing_fetches.where(of_run)), "links-to-crawl")
+        for part in open_parts[: None if at_most is None else at_most - done]:
+            in_part = lambda url: F.pmod(F.xxhash64(url), F.lit(PARTS)) == part
+            outcomes = crawl_ops.crawl_outcomes(links.where(in_part("href")), t.detail_fetches.where(of_run & in_part("url")))
+            outcomes.write.parquet(f"{root}/run={run_id}/part={part}/{uuid.uuid4().hex}")
+            done += 1
+    return done
 
 
-def committed_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Outcomes of committed units, each from the attempt its marker names."""
-    attempts = spark.read.parquet(f"{root}/attempts").withColumn("run_id", F.col("run_id").cast("long")).withColumn(
-        "shard", F.col("shard").cast("long")
-    )
-    return attempts.join(_committed(spark, root), ["run_id", "shard", "attempt"], "left_semi")
+def crawled_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The outcomes in all complete parts."""
+    folders = list(finished_parts(spark, root).values())
+    return spark.read.schema(OUTCOMES).parquet(*folders) if folders else spark.createDataFrame([], OUTCOMES)
 
 
 def resume_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl, stop after part of the units, restart, and return the final jobs store.
+    """Crawl, stop after the first part, restart, and return the final jobs store.
 
     The store is every stored_jobs row once plus every new record once; the
     rejects of the finished crawl are written beside it.
     """
     root = work_dir(spark, "resumable-crawl")
-    finished = crawl_step(spark, data_dir, root, unit_budget=1)
-    while not finished:
-        finished = crawl_step(spark, data_dir, root)
-    outcomes = committed_outcomes(spark, root)
-    rejects(outcomes).write.parquet(f"{root}/rejects")
-    new = job_records(outcomes).select("run_id", "shard", "ordinal", "url", "record")
+    crawl_parts(spark, data_dir, f"{root}/outcomes", at_most=1)
+    crawl_parts(spark, data_dir, f"{root}/outcomes")
+    outcomes = crawled_outcomes(spark, f"{root}/outcomes")
+    crawl_ops.rejects(outcomes).write.parquet(f"{root}/rejects")
+    new = crawl_ops.job_records(outcomes).select("run_id", "shard", "ordinal", "url", "record")
     return Tables(spark, data_dir).stored_jobs.select("run_id", "shard", "ordinal", "url", "record").unionByName(new)

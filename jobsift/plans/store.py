@@ -10,7 +10,7 @@ from jobsift.operators import related
 from jobsift.operators import similarity
 from jobsift.operators import store as store_ops
 from jobsift.plans.crawl import _links
-from jobsift.session import work_dir
+from jobsift.session import discard, exists, stored, work_dir
 from jobsift.sources.tables import Tables
 
 
@@ -56,28 +56,49 @@ def record_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame
     return store_ops.record_changes_between_runs(t.stored_jobs, t.crawl_runs)
 
 
+#: Parts of the posting history by hash of the URL: what a merge rewrites at least.
+HISTORY_BUCKETS = 32
+
+
+def merge_into_history(table: str, run_rows: DataFrame, crawl_runs: DataFrame, buckets: int = HISTORY_BUCKETS) -> None:
+    """Apply one run's stored rows to the history table in the folder ``table``.
+
+    Only the buckets that hold one of the run's postings are read and rewritten; the
+    files of all others stay as they are. The merged buckets are written in full before
+    they replace the old ones. Runs are applied in start order.
+    """
+    spark = run_rows.sparkSession
+    bucket = F.pmod(F.xxhash64("posting_url"), F.lit(buckets)).cast("int")
+    touched = [r["bucket"] for r in store_ops.sightings(run_rows).select(bucket.alias("bucket")).distinct().collect()]
+    history = spark.createDataFrame([], store_ops.HISTORY)
+    if exists(spark, table):
+        history = spark.read.schema(f"{store_ops.HISTORY}, bucket int").parquet(table).where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = stored(store_ops.merge_run_into_history(history, run_rows, crawl_runs).withColumn("bucket", bucket), "merged-history")
+    writer = merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(table)
+    discard(merged)
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(f"{store_ops.HISTORY}, bucket int").parquet(table).drop("bucket")
+
+
 def posting_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record versions of every posting, built by merging the runs in start order.
 
-    Each merge closes the versions a run changed and opens new ones; every
-    version of the table is written under the shared root before the next
-    run is applied, so each merge starts from a short, durable lineage.
+    Each merge closes the versions a run changed and opens new ones.
     """
     t = Tables(spark, data_dir)
-    stored = t.stored_jobs
     # One row per run: the list of runs to apply is as small as crawl_runs.
     runs = (
-        stored.select("run_id").distinct().join(t.crawl_runs.select("run_id", "started_at"), "run_id", "left")
+        t.stored_jobs.select("run_id").distinct().join(t.crawl_runs.select("run_id", "started_at"), "run_id", "left")
         .orderBy(F.col("started_at").asc_nulls_first(), "run_id")
         .collect()
     )
-    root = work_dir(spark, "posting-history")
-    history = spark.createDataFrame([], store_ops.HISTORY)
-    for step, run in enumerate(runs):
-        merged = store_ops.merge_run_into_history(history, stored.where(F.col("run_id") == run["run_id"]), t.crawl_runs)
-        merged.write.parquet(f"{root}/v{step}")
-        history = spark.read.parquet(f"{root}/v{step}")
-    return history
+    table = f"{work_dir(spark, 'posting-history')}/history"
+    for run in runs:
+        merge_into_history(table, t.stored_jobs.where(F.col("run_id") == run["run_id"]), t.crawl_runs)
+    return read_history(spark, table) if runs else spark.createDataFrame([], store_ops.HISTORY)
 
 
 def salary_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
