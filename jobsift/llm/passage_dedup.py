@@ -79,8 +79,22 @@ def segments(block: Block, length: int) -> tuple[np.ndarray, ...]:
     return doc[first], starts[first], np.diff(np.append(first, len(doc))), anchor[first], anchors[anchor[first]]
 
 
+def _later_copies(anchor: np.ndarray, content: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which segments have an equal one before them among these."""
+    key = anchor ^ mix(content)
+    order = np.lexsort((place, ids, key))
+    later = np.zeros(len(key), bool)
+    later[order[1:]] = key[order][1:] == key[order][:-1]
+    return later
+
+
 def _placed_segments(texts: DataFrame, length: int) -> DataFrame:
-    """(anchor, content, doc_id, place) of every segment; copies within a batch speak once."""
+    """(anchor, content, doc_id, place, later) of every segment.
+
+    Copies of a whole text within a batch speak once. Segments known to be ``later`` than
+    an equal one need no comparison; they get an anchor of their own, so that a passage
+    in very many documents does not gather in one task.
+    """
 
     @tidy
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,12 +112,13 @@ def _placed_segments(texts: DataFrame, length: int) -> DataFrame:
                 doc, start, count, at, anchor = (x[kept] for x in found)
                 content = span_hashes(block.data, start, start + count + length - 1)
                 place = _pack(start - block.bounds[doc], at - start, count, _tags(block)[doc])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.astype(np.int64)), pa.array(content.astype(np.int64)), pa.array(ids[block.first + doc]), pa.array(place)],
-                    names=["anchor", "content", "doc_id", "place"],
-                )
+                doc_id = ids[block.first + doc]
+                later = _later_copies(anchor, content, doc_id, place)
+                anchor = np.where(later, mix(doc_id.astype(np.uint64) ^ mix(place.astype(np.uint64))), anchor)
+                columns = [anchor.astype(np.int64), content.astype(np.int64), doc_id, place, later]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "content", "doc_id", "place", "later"])
 
-    return texts.mapInArrow(emit, "anchor long, content long, doc_id long, place long")
+    return texts.mapInArrow(emit, "anchor long, content long, doc_id long, place long, later boolean")
 
 
 def _cut_segments(held: DataFrame, length: int) -> DataFrame:
@@ -205,11 +220,11 @@ def _sorted_repeats(cut: DataFrame, length: int) -> DataFrame:
 
 def repeated_places(texts: DataFrame, length: int) -> DataFrame:
     """(doc_id, place): every string that occurred before, neighbours in one place."""
-    placed = _placed_segments(texts, length)
+    placed = _placed_segments(texts, length).repartition("anchor")  # both windows below work on this one shuffle
     by_anchor = Window.partitionBy("anchor")
     by_content = Window.partitionBy("anchor", "content").orderBy("doc_id", "place")
     ranked = placed.withColumn("_first", F.first(F.struct("doc_id", "place")).over(by_content))
-    ranked = ranked.withColumn("_later", F.struct("doc_id", "place") != F.col("_first"))
+    ranked = ranked.withColumn("_later", F.col("later") | (F.struct("doc_id", "place") != F.col("_first")))
     ranked = ranked.withColumn("_row", F.row_number().over(by_content))
     ranked = ranked.withColumn("_kinds", F.sum((F.col("_row") == 1).cast("long")).over(by_anchor))
     kept = stored(
@@ -246,12 +261,18 @@ def _copies(texts: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()
+    docs: DataFrame,
+    length: int = 100,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carry: tuple[str, ...] = (),
+    whole_characters: bool = False,
 ) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, rest, others) of every row.
 
-    ``rest`` holds the bytes that stay, which may begin or end within a character;
-    ``others`` the columns named in ``carry``.
+    ``rest`` holds the bytes that stay, which may begin or end within a character, unless
+    ``whole_characters`` makes characters go whole. ``others`` holds the columns named in
+    ``carry``.
     """
     doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id")
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
@@ -279,6 +300,9 @@ def remove_repeats(
                         np.add.at(edge, start[own], 1)
                         np.add.at(edge, start[own] + count[own] + length - 1, -1)
                         gone = np.cumsum(edge)[:-1] > 0
+                        if whole_characters and gone.any():
+                            character = np.cumsum((text & 0xC0) != 0x80) - 1
+                            gone = (np.bincount(character, gone) > 0)[character]
                     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
                     out.append((None if doc_id == NO_ID else doc_id, len(text), int(gone.sum()), spans, text[~gone].tobytes()))
                 kinds = [pa.int64()] * 4 + [pa.binary()]
