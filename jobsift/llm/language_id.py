@@ -73,17 +73,44 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+@dataclass
+class SparseRows:
+    """Rows of which only the filled places are kept; ``dense`` gives a few at a time."""
+
+    ends: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterator[np.ndarray]) -> SparseRows:
+        """From matrices that follow each other."""
+        sizes, places, values = [np.zeros(1, np.int64)], [np.zeros(0, np.uint16)], [np.zeros(0, np.float16)]
+        for x in parts:
+            row, place = np.nonzero(x)
+            sizes.append(np.bincount(row, minlength=len(x)))
+            places.append(place.astype(np.uint16))
+            values.append(x[row, place].astype(np.float16))
+        return cls(np.cumsum(np.concatenate(sizes)), np.concatenate(places), np.concatenate(values))
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(rows), BUCKETS), np.float32)
+        for to, row in zip(out, rows, strict=True):
+            at = slice(self.ends[row], self.ends[row + 1])
+            to[self.places[at]] = self.values[at]
+        return out
+
+
 def follow_the_leader(
-    x: np.ndarray, y: np.ndarray, learned: np.ndarray, labels: int, l1: float = 0.02, l2: float = 0.05, rate: float = 1.0, rounds: int = 6, seed: int = 3
+    x: SparseRows, y: np.ndarray, learned: np.ndarray, labels: int, l1: float = 0.02, l2: float = 0.05, rate: float = 1.0, rounds: int = 6, seed: int = 3
 ) -> np.ndarray:
     """Weights of a multinomial logistic regression on the ``learned`` rows, most of them zero."""
-    z = np.zeros((x.shape[1], labels), np.float32)
+    z = np.zeros((BUCKETS, labels), np.float32)
     n = np.zeros_like(z)
     w = np.zeros_like(z)
     r = np.random.default_rng(seed)
     for _ in range(rounds):
         for rows in np.array_split(r.permutation(learned), max(1, len(learned) // 32)):
-            part = x[rows].astype(np.float32)
+            part = x.dense(rows)
             p = softmax(part @ w)
             p[np.arange(len(rows)), y[rows]] -= 1
             g = part.T @ p
@@ -152,16 +179,15 @@ def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     if not languages:
         return LanguageModel([], idf, np.zeros((BUCKETS, 0), np.float32))
     r = np.random.default_rng(1)
-    texts = [piece for text in sample["text"] for piece in _snippets(text, r)]
-    x = np.zeros((len(texts), BUCKETS), np.float16)  # half precision: the driver holds the sample
-    for b in blocks(pa.array(texts), max_rows=BLOCK_ROWS):
-        x[b.first : b.first + len(b)] = tf_idf(ngram_counts(*characters(b), len(b)), idf)
+    texts = pa.array([piece for text in sample["text"] for piece in _snippets(text, r)], pa.string())
+    x = SparseRows.of(tf_idf(ngram_counts(*characters(b), len(b)), idf) for b in blocks(texts, max_rows=BLOCK_ROWS))
     y = np.repeat(np.searchsorted(languages, sample["label"].to_numpy(str)), 2)
     check = np.repeat(r.random(len(sample)) < 0.15, 2)
     check[:2] = False
     weights = follow_the_leader(x, y, np.flatnonzero(~check), len(languages))
     if check.any():
-        weights = weights * np.float32(temperature(x[check].astype(np.float32) @ weights, y[check]))
+        parts = np.array_split(np.flatnonzero(check), max(1, check.sum() // BLOCK_ROWS))
+        weights = weights * np.float32(temperature(np.concatenate([x.dense(rows) @ weights for rows in parts]), y[check]))
     return LanguageModel(languages, idf, weights)
 
 
