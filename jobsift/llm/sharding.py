@@ -3,7 +3,9 @@
 Texts are ordered by hash and grouped into a fixed number of atoms, so the atoms'
 sizes fit the driver whatever the table's size. The smallest capacity at which the
 atoms, taken in order, still fit the wanted number of shards is found by binary
-search; each trial fills one shard after the other. The shards are cut there.
+search; each trial fills one shard after the other. Where a large group of equal texts
+forces that capacity up, filling every shard so far would leave others empty. So the
+shards are cut within the capacity such that the smallest is as large as possible.
 
 Odd input: a null text has no bytes and forms an atom with the empty ones; repeated
 rows go to one shard and get a slot each; rows without an id come first; an empty
@@ -31,8 +33,26 @@ def cuts(sizes: np.ndarray, capacity: int, shards: int) -> list[int] | None:
     return ends if at == len(sizes) else None
 
 
+def even_cuts(sizes: np.ndarray, least: int, capacity: int, shards: int) -> list[int] | None:
+    """Ends of ``shards`` runs that each hold ``least`` to ``capacity``, None if there are none."""
+    sums = np.concatenate([[0], np.cumsum(sizes)])
+    first, last = np.searchsorted(sums, sums - capacity), np.searchsorted(sums, sums - least, "right")
+    # within[j][i]: the first i sizes can be cut into j such runs.
+    within = [np.arange(len(sums)) == 0]
+    for _ in range(shards):
+        before = np.concatenate([[0], np.cumsum(within[-1])])
+        within.append(before[last] > before[first])
+    if not within[-1][-1]:
+        return None
+    ends = [len(sizes)]
+    for reached in within[-2:0:-1]:
+        begin = np.flatnonzero(reached[first[ends[0]] : last[ends[0]]])
+        ends.insert(0, int(first[ends[0]] + begin[-1]))
+    return ends
+
+
 def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
-    """Ends of ``shards`` runs of ``sizes`` whose largest sum is as small as possible."""
+    """Ends of ``shards`` runs of ``sizes``: the largest sum as small as possible, then the smallest as large."""
     low, high = int(sizes.max(initial=0)), int(sizes.sum())
     while low < high:
         middle = (low + high) // 2
@@ -40,7 +60,14 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
             high = middle
         else:
             low = middle + 1
-    return cuts(sizes, low, shards)
+    least, most = 0, int(sizes.sum()) // shards
+    while least < most:
+        middle = (least + most + 1) // 2
+        if even_cuts(sizes, middle, low, shards):
+            least = middle
+        else:
+            most = middle - 1
+    return even_cuts(sizes, least, low, shards)
 
 
 def shard(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
