@@ -3,11 +3,12 @@
 Each source has a target: its weight's share of the words wanted, at most ``repeats``
 times what it holds; what a full source leaves is shared among the others by weight.
 
-The documents are dealt at random into shards of bounded size, those of a small source
-into so few that it wants many blocks in each; otherwise rounding would leave it out of
-every shard. A shard's blocks of equal word counts go to the sources by Sainte-Lague's rule: the next block goes to
-the source with the highest quotient of its target in the shard and 1, 3, 5, ... for
-the blocks it has. With its quota, a source takes blocks from its documents in the
+The documents are dealt at random into shards of bounded size, those of a source with a
+small target into so few that it wants many blocks in each; otherwise rounding would
+leave it out of every shard. Sources that want less than one such share of the whole
+corpus have shards of their own, with smaller blocks. A shard's blocks of equal word
+counts go to the sources by Sainte-Lague's rule: the next block goes to the source with
+the highest quotient of its target in the shard and 1, 3, 5, ... for the blocks it has. With its quota, a source takes blocks from its documents in the
 shard, in an order drawn from a seed, from the start again once all are taken.
 
 Odd input: a null text has no words, an empty text neither, and nothing is taken from
@@ -28,6 +29,8 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 REPEATS = 2
 BLOCK_WORDS = 64
+#: Words in a block of the shards for small sources, which have numbers below 0.
+SMALL_BLOCK_WORDS = 4
 SHARD_WORDS = 400_000
 #: Words that a source wants at least in each of its shards, if it has several.
 SHARE_WORDS = 64 * BLOCK_WORDS
@@ -66,10 +69,10 @@ def draw_of(seed: int = SEED, id_col: str = "doc_id", text_col: str = "text") ->
 
 def take_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the words taken from it round to."""
-    shares = mixed.groupBy("draw").agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size")).where("_taken > 0")
-    found = docs.withColumn("_draw", draw_of()).join(shares.withColumnRenamed("draw", "_draw"), "_draw")
-    times = F.round(F.col("_taken") / F.col("_size")).cast("int")
-    return found.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), times)).alias("_copy")).drop("_copy")
+    shares = mixed.groupBy("draw").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).where("taken > 0")
+    found = docs.select(F.struct(*docs.columns).alias("row"), draw_of().alias("draw")).join(shares, "draw")
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    return found.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def _same(a: Column, b: Column) -> Column:
@@ -82,7 +85,12 @@ def _shard(shards: int) -> Column:
     # Nothing is taken from rows without words, so they can go anywhere.
     spread = F.when(F.col("size") > 0, spread).otherwise(shards).cast("long")
     first = F.pmod(F.xxhash64("source"), F.lit(shards))
-    return F.pmod(first + F.pmod(F.xxhash64("draw"), spread), F.lit(shards))
+    small = (F.col("target") < SHARE_WORDS) & (F.col("size") > 0)
+    return F.when(small, -1 - first).otherwise(F.pmod(first + F.pmod(F.xxhash64("draw"), spread), F.lit(shards)))
+
+
+def _block_words() -> Column:
+    return F.when(F.col("shard") < 0, F.lit(SMALL_BLOCK_WORDS)).otherwise(F.lit(BLOCK_WORDS))
 
 
 def mix_sources(
@@ -117,8 +125,9 @@ def mix_sources(
 
     held = dealt.groupBy("shard", "source", "source_size", "target").agg(F.sum("size").alias("held")).where("held > 0")
     wanted = held.select("shard", "source", "held", (F.col("held") * F.col("target") / F.col("source_size")).alias("wanted"))
-    seats = wanted.groupBy("shard").agg(F.round(F.sum(F.col("wanted").cast("decimal(24,6)")) / BLOCK_WORDS).alias("seats"))
-    most = F.ceil(F.col("held") * repeats / BLOCK_WORDS)
+    seats = wanted.groupBy("shard").agg(F.sum(F.col("wanted").cast("decimal(24,6)")).alias("words"))
+    seats = seats.select("shard", F.round(F.col("words") / _block_words()).alias("seats"))
+    most = F.ceil(F.col("held") * repeats / _block_words())
     quotients = wanted.withColumn("block", F.explode(F.sequence(F.lit(1).cast("long"), most))).withColumn(
         "quotient", F.col("wanted") / (2 * F.col("block") - 1)
     )
@@ -131,7 +140,7 @@ def mix_sources(
         .agg(F.count("*").alias("quota"), F.first("held").alias("held"))
         .select(F.col("shard").alias("in_shard"), F.col("source").alias("of"), "held", "quota")
     )
-    taken_words = F.least(F.coalesce(F.col("quota") * BLOCK_WORDS, F.lit(0)), F.col("held") * repeats)
+    taken_words = F.least(F.coalesce(F.col("quota") * _block_words(), F.lit(0)), F.col("held") * repeats)
     drawn = Window.partitionBy("shard", "source").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     before = dealt.withColumn("before", F.coalesce(F.sum("size").over(drawn), F.lit(0)))
     chosen = before.join(quotas, (F.col("shard") == F.col("in_shard")) & _same(F.col("source"), F.col("of")), "left").drop("of")
