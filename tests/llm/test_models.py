@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from jobsift.llm import language_id, quality_crf, quality_rules, toxicity
+from jobsift.llm import language_id, quality_crf, quality_rules, samples, toxicity
 from jobsift.llm.blocks import blocks
 import pyarrow as pa
 
@@ -87,6 +87,55 @@ def test_language(spark):
     assert {x["lang_pred"] for x in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_ngram_counts_and_sparse_rows():
+    texts = ["abca", "", "ÀB a", "aaaa", "ñ"]
+    (block,) = blocks(pa.array(texts))
+    counts = language_id.ngram_counts(*language_id.characters(block), len(block))
+    parts = lambda t, sizes=(1, 2, 3): [t[i : i + n] for n in sizes for i in range(len(t) - n + 1)]
+
+    def alone(gram):
+        """Counts with 1 in the bucket of this n-gram: what it has beyond its shorter ones."""
+        (one,) = blocks(pa.array([gram]))
+        counts = language_id.ngram_counts(*language_id.characters(one), 1)[0]
+        return counts - sum(alone(part) for part in parts(gram, range(1, len(gram))))
+
+    for text, row in zip(texts, counts, strict=True):
+        assert np.array_equal(row, sum((alone(g) for g in parts(text.lower())), np.zeros(language_id.BUCKETS, int)))
+    x = language_id.tf_idf(counts, np.ones(language_id.BUCKETS, np.float32))
+    sparse = language_id.SparseRows.of(iter([x[:2], x[2:]]))
+    assert np.allclose(sparse.dense(np.array([4, 0, 0, 1, 2])), x[[4, 0, 0, 1, 2]], atol=1e-3)
+
+
+def test_toxicity_slopes_equal_small_steps():
+    (block,) = blocks(pa.array(["some words in a row", "other words, longer here: " * 8]))
+    net, v = toxicity.Network(3), toxicity.Vocabulary(block)
+    net.p = {k: x.astype(float) for k, x in net.p.items()}
+    windows, text = v.windows(len(block))
+    y = (text == 1).astype(float)
+
+    def loss():
+        odds = net.forward(net.vectors(v), windows).astype(float)
+        return float(np.mean(np.log1p(np.exp(odds)) - y * odds))
+
+    slopes, r = net.slopes(v, windows, y), np.random.default_rng(1)
+    for name, g in slopes.items():
+        flat = net.p[name].reshape(-1)
+        for i in [int(np.abs(g).argmax()), int(r.integers(flat.size))]:
+            kept, step = flat[i], 1e-2
+            flat[i] = kept + step
+            above = loss()
+            flat[i] = kept - step
+            below = loss()
+            flat[i] = kept
+            assert (above - below) / (2 * step) == pytest.approx(np.asarray(g).reshape(-1)[i], rel=0.02, abs=2e-4), name
+
+
+def test_very_long_texts_are_not_learned_from(spark):
+    rows = [(i, "é" * (samples.TEXT_BYTES // 2 + i - 5)) for i in range(10)]
+    found = samples.texts_of(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, label int"), 100)
+    assert found["doc_id"].tolist() == list(range(6))
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]

@@ -21,6 +21,9 @@ def test_cuts_are_minimax():
         best = min(largest(c) for c in itertools.combinations_with_replacement(range(len(sizes) + 1), k - 1))
         ends = minimax_cuts(np.array(sizes, np.int64), k)
         assert ends[-1] == len(sizes) and largest(ends[:-1]) == best
+        smallest = lambda ends: min(sum(sizes[a:b]) for a, b in zip([0, *ends], [*ends, len(sizes)]))
+        fair = [smallest(c) for c in itertools.combinations_with_replacement(range(len(sizes) + 1), k - 1) if largest(c) == best]
+        assert smallest(ends[:-1]) == max(fair)
 
 
 def test_shards(spark):
@@ -40,6 +43,13 @@ def test_shards(spark):
     assert shard(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_a_large_group_of_equal_texts_leaves_no_shard_empty(spark):
+    rows = [(i, "same " * 30) for i in range(1000)] + [(i, f"text {i} " + "x" * 90) for i in range(1000, 4000)]
+    sums = shard(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("shard").agg(F.sum("size").alias("size")).toPandas()["size"]
+    assert len(sums) == 8 and sums.max() < 200_000
+    assert sums.nsmallest(7).min() > 0.5 * sums.nsmallest(7).max()
+
+
 def plain_targets(sizes):
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
     weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}
@@ -88,3 +98,11 @@ def test_small_sources_in_a_large_corpus(spark):
     assert len(found) == 4
     for row in found:
         assert row.target == 2000 and abs(row.taken - row.target) <= 64
+
+
+def test_tiny_sources_in_a_large_corpus(spark):
+    large = spark.range(300).selectExpr("id AS doc_id", "repeat('a ', 4000) AS text", "concat('large ', id % 3) AS source")
+    tiny = spark.range(5000, 5004).selectExpr("id AS doc_id", "repeat('b ', 10) AS text", "concat('tiny ', id) AS source")
+    found = mix_sources(large.unionByName(tiny)).where("size = 10").collect()
+    assert [row.target for row in found] == [20] * 4
+    assert all(abs(row.taken - row.target) <= 2 for row in found)
