@@ -1,8 +1,7 @@
 """Learn a posting's VND salary midpoint from the rest of its record.
 
 Features come from everything in a record except the salary itself: the
-experience requirement (as text and as parsed years), the city, the number
-of headings, and the skills the description and requirements ask for. A
+experience requirement in years, the city, the number of headings, and the skills the description and requirements ask for. A
 random forest (Spark ML; each tree level is one distributed pass over the
 data) is trained on labeled postings outside the hold-out set; a posting is held out when the CRC-32 of its URL is
 divisible by 5, so the split is stable across runs and machines.
@@ -11,7 +10,7 @@ divisible by 5, so the split is stable across runs and machines.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from jobsift.operators.postings import (
 )
 
 HOLDOUT_MODULUS = 5
+CITY_FEATURES = 64
 
 
 def salary_features(postings: DataFrame) -> DataFrame:
@@ -48,7 +48,6 @@ def salary_features(postings: DataFrame) -> DataFrame:
     base = with_experience(raw, "raw_exp").select(
         "posting_url",
         "city",
-        F.coalesce(F.lower("raw_exp"), F.lit("none")).alias("exp_text"),
         F.coalesce(exp["min_years"].cast("double"), F.lit(-1.0)).alias("exp_min"),
         F.coalesce(exp["max_years"].cast("double"), F.lit(-1.0)).alias("exp_max"),
         "n_fields",
@@ -62,12 +61,9 @@ def salary_features(postings: DataFrame) -> DataFrame:
 def salary_pipeline(seed: int = 7) -> Pipeline:
     skill_columns = [f"skill_{i}" for i in range(len(SKILLS))]
     stages = [
-        StringIndexer(inputCols=["city", "exp_text"], outputCols=["city_ix", "exp_ix"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["city_ix", "exp_ix"], outputCols=["city_vec", "exp_vec"], handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=["city_vec", "exp_vec", "exp_min", "exp_max", "n_fields", *skill_columns],
-            outputCol="features",
-        ),
+        # Hashed, so that no list of all cities is gathered anywhere.
+        FeatureHasher(inputCols=["city"], outputCol="city_vec", numFeatures=CITY_FEATURES),
+        VectorAssembler(inputCols=["city_vec", "exp_min", "exp_max", "n_fields", *skill_columns], outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, seed=seed),
     ]
     return Pipeline(stages=stages)
