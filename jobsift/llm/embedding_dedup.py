@@ -2,9 +2,11 @@
 
 Several hash tables file each vector by the sides of random hyperplanes it lies on. The
 number of planes grows with the logarithm of the vectors, so that a bucket stays small,
-and the number of tables follows from the recall wanted at the threshold. Vectors of a
-bucket are compared by their cosine in double precision; a bucket with very many is
-compared in slices. A pair that meets in several tables counts in the first.
+and the number of tables follows from the recall wanted at the threshold. Only the ids
+and the sides of further planes, 256 bits a vector, travel to every table. Vectors so
+near in these bits to another one of their bucket that the pair may reach the threshold
+follow, and are compared by their cosine in double precision. A bucket with very many
+vectors is compared in slices. A pair that meets in several tables counts in the first.
 
 A task reports for each vector how many others it links to and one vector it is
 connected with, never the pairs, so a large group gives as many rows as it has vectors.
@@ -33,6 +35,8 @@ BUCKET = 500
 RECALL = 0.995
 SLICE = 1000
 SEED = 11
+#: Sides of planes that vectors are compared by first, in 64-bit words.
+SKETCH_WORDS = 4
 
 
 def plan(vectors: int, threshold: float, recall: float = RECALL) -> tuple[int, int]:
@@ -49,18 +53,41 @@ def codes(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
     return sides @ (1 << np.arange(planes, dtype=np.int64))
 
 
+def sketches(vectors: np.ndarray) -> np.ndarray:
+    """Bits that two vectors share the more of, the smaller their angle is."""
+    normals = np.random.default_rng(SEED + 1).standard_normal((vectors.shape[1], 64 * SKETCH_WORDS))
+    return np.packbits(vectors @ normals > 0, axis=1).view(np.int64)
+
+
+def most_apart(threshold: float) -> int:
+    """Differing bits that a pair at the threshold exceeds in about one of 300,000 cases."""
+    bits, odds = 64 * SKETCH_WORDS, math.acos(threshold) / math.pi
+    return math.ceil(bits * odds + 4.5 * math.sqrt(bits * odds * (1 - odds)))
+
+
+def near_another(sketch: np.ndarray, most: int) -> np.ndarray:
+    """Which sketches differ from some other one in ``most`` bits at most."""
+    apart = np.zeros((len(sketch), len(sketch)), np.uint8)
+    for word in np.ascontiguousarray(sketch).view(np.uint64).T:  # bits are counted in unsigned numbers only
+        apart += np.bitwise_count(word[:, None] ^ word)
+    np.fill_diagonal(apart, 255)
+    return apart.min(1, initial=255) <= most
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    v = F.col(vector_col).cast("array<double>")
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"  # half the size on disk
+    v = F.col(vector_col).cast("array<float>" if single else "array<double>")
     odd = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fine = (F.size(v) > 0) & ~odd & F.exists(v, lambda x: x != 0)
     # Adding zero turns a negative zero into a positive one, so that equal vectors have equal hashes.
-    plain = F.transform(v, lambda x: x + F.lit(0.0))
+    plain = F.transform(v, lambda x: x + F.lit(0.0).cast("float" if single else "double"))
     return vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.when(F.coalesce(fine, F.lit(False)), plain).alias("vector"))
 
 
 def _matrix(column) -> np.ndarray:
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
+    flat_values = flat.flatten().to_numpy(zero_copy_only=False)
+    return flat_values.astype(float if flat_values.dtype.kind == "f" else np.int64).reshape(len(flat), -1)
 
 
 def _links_within(node: np.ndarray, copies: np.ndarray, x: np.ndarray, code: np.ndarray, table: int, threshold: float):
@@ -86,26 +113,26 @@ def _links_within(node: np.ndarray, copies: np.ndarray, x: np.ndarray, code: np.
 def similar_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row."""
     rows = _usable(vectors, id_col, vector_col).withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
-    rows = stored(rows, "vectors")
     distinct = rows.where("node is not null").groupBy("node").agg(
         F.min("vec_id").alias("low"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
     distinct = stored(distinct, "distinct-vectors")
+    rows = stored(rows.select("vec_id", "node"), "vectors")
     planes, tables = plan(distinct.count(), threshold)
+    most = most_apart(threshold)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.diff(batch.column("vector").offsets.to_numpy())
             for length in np.unique(lengths):
-                at = np.flatnonzero(lengths == length)
-                part = batch.take(pa.array(at))
-                code = codes(_matrix(part.column("vector")), planes, tables)
-                flat = pa.array(code.ravel())
-                found = pa.ListArray.from_arrays(pa.array(np.arange(0, code.size + 1, tables), pa.int32()), flat)
-                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*batch.schema.names, "codes"])
-
-    coded = distinct.select("node", "copies", "vector").mapInArrow(place, "node long, copies long, vector array<double>, codes array<long>")
-    placed = stored(coded, "vector-codes").select("*", F.posexplode("codes").alias("table", "code"), F.size("vector").alias("length"))
+                part = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                x = _matrix(part.column("vector"))
+                found = [pa.FixedSizeListArray.from_arrays(pa.array(c.ravel()), c.shape[1]).cast(pa.list_(pa.int64())) for c in (codes(x, planes, tables), sketches(x))]
+                size = pa.array(np.full(len(part), length, np.int32))
+                yield pa.RecordBatch.from_arrays([part.column("node"), size, *found], names=["node", "length", "codes", "sketch"])
+
+    coded = stored(distinct.select("node", "vector").mapInArrow(place, "node long, length int, codes array<long>, sketch array<long>"), "vector-codes")
+    placed = coded.select("node", "length", "sketch", F.posexplode("codes").alias("table", "code"))
     key = ["table", "code", "length"]
     full = placed.groupBy(*key).agg(F.count("*").alias("together")).where("together > 1")
     slices = F.ceil(F.col("together") / SLICE)
@@ -113,7 +140,17 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
         "other", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
     )
     low, high = F.least("slice", "other"), F.greatest("slice", "other")
-    cells = sliced.select(F.xxhash64(*key, low, high).alias("cell"), (low != high).alias("two"), "slice", "table", "node", "copies", "vector", "codes")
+    met = sliced.select(F.xxhash64(*key, low, high).alias("cell"), (low != high).alias("two"), "slice", "table", "node", "sketch")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell", 2 * SLICE):
+            cell, sketch = table["cell"].to_numpy(), _matrix(table["sketch"])
+            cuts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+            kept = np.concatenate([near_another(sketch[a:b], most) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+            yield from table.drop_columns("sketch").filter(pa.array(kept)).to_batches()
+
+    close = met.repartition("cell").sortWithinPartitions("cell").mapInArrow(near, "cell long, two boolean, slice long, table int, node long")
+    cells = stored(close, "near-vectors").join(distinct.select("node", "copies", "vector"), "node").join(coded.select("node", "codes"), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", 2 * SLICE):

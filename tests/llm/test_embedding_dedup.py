@@ -45,3 +45,16 @@ def test_equals_all_cosines(spark, monkeypatch):
         assert 0.98 * every <= met <= every
         assert np.mean([a == b for a, b in zip(found, wanted)]) > 0.9
     assert similar_vectors(docs.limit(0)).count() == 0
+
+
+def test_sketches_keep_pairs_at_the_threshold():
+    r = np.random.default_rng(8)
+    a, b = r.normal(size=(2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    pairs = np.stack([embedding_dedup.sketches(a), embedding_dedup.sketches(0.9 * a + np.sqrt(1 - 0.81) * b)], axis=1)
+    most = embedding_dedup.most_apart(0.9)
+    assert np.mean([embedding_dedup.near_another(pair, most).all() for pair in pairs]) > 0.999
+    assert embedding_dedup.near_another(embedding_dedup.sketches(a[:500]), most).mean() < 0.05
+    assert not embedding_dedup.near_another(pairs[0, :1], most).any()
