@@ -293,6 +293,7 @@ JOB_PAGE = T.StructType(
     [
         T.StructField("title", T.StringType()),
         T.StructField("failure", T.StringType()),
+        T.StructField("div_classes", T.StringType()),
         T.StructField("container_class", T.StringType()),
         T.StructField("container_text", T.StringType()),
         T.StructField("company", T.StringType()),
@@ -328,6 +329,11 @@ def page_failure(container: Node | None, layout: PageLayout = JOB_BOARD) -> str
     return None
 
 
+def div_classes(root: Node) -> str:
+    """The distinct class tokens of all ``div`` elements in code-point order, joined by one space."""
+    return " ".join(sorted({token for div in find_all(root, "div") for token in div.classes()}))
+
+
 def content_texts(container: Node, layout: PageLayout = JOB_BOARD) -> list[dict]:
     contents = find_all(container, "div", layout.item_content_class)
     return [{"text_lines": element_text(div, "\n"), "text_flat": element_text(div, "")} for div in contents]
@@ -340,6 +346,7 @@ def parse_job_page(markup: str | None, layout: PageLayout = JOB_BOARD, fields: t
     found = {
         "title": lambda: first_title(root),
         "failure": lambda: page_failure(container, layout),
+        "div_classes": lambda: div_classes(root),
         "company": lambda: company_name(root, layout),
         "info": lambda: info_fields(root, layout),
         "container_class": lambda: None if container is None else container.attrs.get("class", ""),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.html import JOB_BOARD, PageLayout
 from jobsift.operators.links import SHARD_SIZE, shard_of
-from jobsift.operators.pages import RECORD_FIELDS, page_failures, page_outcomes, parsed_job_pages
+from jobsift.operators.pages import RECORD_FIELDS, page_failures, page_outcomes, parsed_job_pages, uncut_records
 from jobsift.operators.ranking import position_within
 
 # Rejection reasons, in the order they are checked.
@@ -133,10 +133,10 @@ def outcomes_from(links: DataFrame, captures: DataFrame, pages: DataFrame, shard
     """Outcomes from link occurrences, capture metadata and page results.
 
     ``captures`` needs visit_id, run_id, url, attempt, capture_id, fetched_at
-    and status; ``pages`` has one row per capture_id with failure and, if wanted, record.
-    Columns: run_id, ordinal, url, shard, status, reason and, if ``pages`` has it, record.
+    and status; ``pages`` has one row per capture_id with failure and, if wanted, record and old_record.
+    Columns: run_id, ordinal, url, shard, status, reason and those of the two that ``pages`` has.
     """
-    record = [c for c in pages.columns if c == "record"]
+    record = [c for c in pages.columns if c in ("record", "old_record")]
     followed = follow_links(links, resolve_retry(captures))
     joined = followed.join(pages.select("capture_id", "failure", F.lit(True).alias("parsed"), *record), "capture_id", "left")
     reason = (
@@ -204,6 +204,15 @@ def job_records(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("reason").isNull()).select("run_id", "ordinal", "url", "shard", "record")
 
 
+def whole_records(links: DataFrame, detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """``job_records`` with nothing cut from any record: run_id, ordinal, url, shard, record, old_record.
+
+    ``old_record`` is what the crawl stored where it lost or misread text, else null.
+    """
+    outcomes = outcomes_from(links, detail, uncut_records(detail, layout))
+    return outcomes.where(F.col("reason").isNull()).select("run_id", "ordinal", "url", "shard", "record", "old_record")
+
+
 def rejects(outcomes: DataFrame) -> DataFrame:
     """Link occurrences that yielded no record: run_id, ordinal, url, status, reason."""
     return outcomes.where(F.col("reason").isNotNull()).select("run_id", "ordinal", "url", "status", "reason")

@@ -26,11 +26,13 @@ from jobsift.sources.captures import one_of_each, spread
 RECORD_FIELDS = ("failure", "company", "info", "items")
 
 
-def parse_pages(detail: DataFrame, fields: tuple[str, ...], layout: PageLayout = JOB_BOARD) -> DataFrame:
-    """(capture_id, url, page) for every status-200 row of ``detail``; ``page`` holds the wanted fields."""
+def parse_pages(
+    detail: DataFrame, fields: tuple[str, ...], layout: PageLayout = JOB_BOARD, keep: tuple[str, ...] = ("capture_id", "url")
+) -> DataFrame:
+    """The columns ``keep`` and ``page``, which holds the wanted fields, for every status-200 row of ``detail``."""
     parse = job_page_udf(layout, fields)
-    good = spread(detail.where(F.col("status") == 200).select("capture_id", "url", "headers", "body"))
-    return good.select("capture_id", "url", parse(decode_body(F.col("body"), F.col("headers"))).alias("page"))
+    good = spread(detail.where(F.col("status") == 200).select(*keep, "headers", "body"))
+    return good.select(*keep, parse(decode_body(F.col("body"), F.col("headers"))).alias("page"))
 
 
 def parsed_job_pages(detail: DataFrame, *fields: str, layout: PageLayout = JOB_BOARD) -> DataFrame:
@@ -136,6 +138,50 @@ def extract_job_records(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> Da
     return with_record(record_pages(detail, layout), layout).select("capture_id", "url", "record")
 
 
+def page_layouts(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """Pages grouped by the class names of their ``div`` elements, with how many of them give a record.
+
+    A layout whose pages all fail tells which selector no longer fits the site.
+    ``example_capture_id`` is a page to look at.
+    """
+    filled = one_of_each(detail).where(F.col("body").isNotNull())
+    parsed = parse_pages(filled, ("failure", "div_classes"), layout, keep=("capture_id", "fetched_at"))
+    failure = F.col("page.failure")
+    return parsed.groupBy(F.col("page.div_classes").alias("layout")).agg(
+        F.count("*").alias("n_pages"),
+        F.count_if(failure.isNull()).alias("n_records"),
+        F.count_if(failure == "no_description").alias("n_no_description"),
+        F.count_if(failure == "bad_item").alias("n_bad_item"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.min("capture_id").alias("example_capture_id"),
+    )
+
+
+def _entries(record: Column) -> Column:
+    return F.array_sort(F.map_entries(record))
+
+
+def uncut_records(detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
+    """(capture_id, failure, record, old_record) per distinct page.
+
+    ``record`` holds the page's pairs as they are. ``old_record`` is the stored record where
+    the round trip through sectioned text changed a key or value, else null.
+    """
+    good = F.col("page.failure").isNull()
+    pairs = F.when(good, page_pairs(F.col("page"), layout))
+    parsed = parsed_job_pages(detail, *RECORD_FIELDS, layout=layout).withColumn("_pairs", pairs)
+    split = parsed.withColumn("_split", parse_sections(render_sections(F.col("_pairs"))))
+    both = split.select(
+        "capture_id",
+        F.col("page.failure").alias("failure"),
+        sections_to_map(F.col("_pairs")).alias("record"),
+        sections_to_map(F.col("_split")).alias("old_record"),
+    )
+    changed = _entries(F.col("record")) != _entries(F.col("old_record"))
+    return both.withColumn("old_record", F.when(changed, F.col("old_record")))
+
+
 def extract_titles(listing: DataFrame, detail: DataFrame, layout: PageLayout = JOB_BOARD) -> DataFrame:
     """Unstripped text of the first title element of every status-200 capture."""
 

@@ -8,6 +8,7 @@ for ranks and written tables, but no rows are collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsift.operators import crawl as crawl_ops
 from jobsift.operators import links as link_ops
@@ -152,6 +153,20 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(rejects.schema).parquet(folder)
 
 
+def restore_cut_text(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Crawled records that lost text on their way into the store, as stored and as they stand on their page.
+
+    All crawled records are written to ``folder`` (default: a fresh one) with the damaged
+    ones replaced, ready to take the place of the crawl's own.
+    """
+    t = Tables(spark, data_dir)
+    whole = crawl_ops.whole_records(_links(t), t.detail_fetches)
+    folder = folder or f"{work_dir(spark, 'whole-records')}/records"
+    whole.write.parquet(folder)
+    written = spark.read.schema(whole.schema).parquet(folder)
+    return written.where(F.col("old_record").isNotNull()).select("run_id", "ordinal", "url", "old_record", "record")
+
+
 def crawl_rejects_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of each listing page that yielded no record, by reason, to find pages that fail together."""
     t = Tables(spark, data_dir)
@@ -228,3 +243,8 @@ def sections_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record of every good job page."""
     return page_ops.extract_job_records(_detail(spark, data_dir))
+
+
+def page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job pages grouped by layout, to find layouts whose pages yield no records."""
+    return page_ops.page_layouts(_detail(spark, data_dir))

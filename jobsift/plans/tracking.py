@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.operators import tracking
+from jobsift.operators import search, skill_pay as pay, tracking
 from jobsift.operators.crawl import crawl_results
 from jobsift.plans.crawl import _links, crawl_job_records
 from jobsift.plans.exports import upsert_latest_postings
@@ -36,3 +38,19 @@ def postings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{work_dir(spark, 'postings-table')}/postings"
     flat.write.parquet(folder)
     return spark.read.schema(flat.schema).parquet(folder)
+
+
+#: Searches that readers of the board make often, accents typed or not.
+COMMON_SEARCHES = ("Kỹ sư dữ liệu", "ky su du lieu", "python aws đà nẵng", "Senior Data Engineer")
+
+
+def search_postings(spark: SparkSession, data_dir: str, queries: Sequence[str] = COMMON_SEARCHES) -> DataFrame:
+    """Index the current postings and answer each query with its ten best."""
+    folder = f"{work_dir(spark, 'search-index')}/index"
+    search.write_index(upsert_latest_postings(spark, data_dir), folder)
+    return search.search(spark, folder, queries)
+
+
+def skill_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What current postings pay more or less for each technical skill."""
+    return pay.skill_pay(tracking.postings_table(upsert_latest_postings(spark, data_dir)))
