@@ -3,28 +3,34 @@
 Job-page captures arrive in the capture store over time, late ones and
 retries included. The stream parses each capture once, when it arrives, and
 appends a compact row (visit, attempt, status, page failure, record) to a
-capture log partition named by the micro-batch id, so a replayed batch
-rewrites the same partition. Pairing only ever looks at one (run, URL) group,
-so links, log and outcomes are bucketed by a hash of the URL: a batch
-recomputes just the (run, bucket) groups its captures touched, from the
-compact log (never from page bodies), and replaces only those partitions of
-the outcomes table. A late attempt 2 or a late
-visit therefore replaces an earlier outcome, an identical repeated capture
-changes nothing, and the records and rejects views stay current.
+capture log. Pairing only ever looks at one (run, URL) group, so log and
+outcomes are kept in folders by run and by a hash of the URL: a batch reads
+and replaces just the folders its captures belong to, and never reads a page
+body again. A late attempt 2 or a late visit therefore replaces an earlier
+outcome, an identical repeated capture changes nothing, and the records and
+rejects views stay current.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.crawl import job_records, outcomes_from, rejects
 from jobsift.operators.pages import RECORD_FIELDS, page_outcomes, parse_pages
+from jobsift.session import discard, exists, stored
 from jobsift.sources.tables import DETAIL_FETCHES
 
-LOG_COLUMNS = ["capture_id", "run_id", "visit_id", "url", "attempt", "fetched_at", "status", "failure", "record"]
+LOG = (
+    "capture_id bigint, visit_id bigint, url string, attempt int, fetched_at timestamp, "
+    "status int, failure string, record map<string,string>, run_id bigint, bucket int"
+)
+OUTCOME = (
+    "ordinal bigint, url string, shard bigint, status int, reason string, record map<string,string>, "
+    "run_id bigint, bucket int"
+)
 
 # Hash buckets of URLs per run: the unit a micro-batch recomputes and rewrites.
 URL_BUCKETS = 64
@@ -69,7 +75,30 @@ def _compact(captures: DataFrame) -> DataFrame:
     meta = captures.select("capture_id", "run_id", "visit_id", "url", "attempt", "fetched_at", "status").dropDuplicates(
         ["capture_id"]
     )
-    return meta.join(pages, "capture_id", "left").select(*LOG_COLUMNS).withColumn("bucket", url_bucket(F.col("url")))
+    return meta.join(pages, "capture_id", "left").withColumn("bucket", url_bucket(F.col("url")))
+
+
+def _of_groups(table: DataFrame, groups: list[Row]) -> DataFrame:
+    """The table's rows of these (run, bucket) groups; files of other runs and buckets are not read."""
+    near = F.col("run_id").isin(sorted({g["run_id"] for g in groups})) & F.col("bucket").isin(sorted({g["bucket"] for g in groups}))
+    wanted = table.sparkSession.createDataFrame(groups, "run_id bigint, bucket int")
+    return table.where(near).join(F.broadcast(wanted), ["run_id", "bucket"], "left_semi").drop("bucket")
+
+
+def _refresh(links: DataFrame, paths: CrawlStreamPaths, touched: DataFrame) -> None:
+    """Work out the outcomes of the ``touched`` (run_id, bucket) groups anew from the capture log."""
+    # At most URL_BUCKETS rows for each run.
+    groups = touched.distinct().collect()
+    if groups or not exists(links.sparkSession, paths.outcomes):
+        log = _of_groups(_logged(links.sparkSession, paths.log), groups).dropDuplicates(["capture_id"])
+        _write_outcomes(outcomes_from(_of_groups(links, groups), log, log.where(F.col("status") == 200)), paths.outcomes)
+
+
+def _changed_groups(links: DataFrame, before: DataFrame) -> DataFrame:
+    """The groups whose links are not the same as before."""
+    state = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("ordinal", "href")).alias("content")]
+    now, then = (table.groupBy("run_id", "bucket").agg(*state) for table in (links, before))
+    return now.join(then, ["run_id", "bucket", "n", "content"], "left_anti").select("run_id", "bucket")
 
 
 def run_crawl_stream(
@@ -80,27 +109,19 @@ def run_crawl_stream(
 ) -> None:
     """Process every capture file in the store that is not processed yet, then stop.
 
-    ``links`` are the runs' link occurrences (crawl_listing_links), read whole.
+    ``links`` are the runs' link occurrences (crawl_listing_links), read whole. A restart
+    works out anew only the groups whose links changed.
     """
-    links.withColumn("bucket", url_bucket(F.col("href"))).write.mode("overwrite").parquet(paths.links)
-    stored_links = spark.read.parquet(paths.links)
-    # A restart begins from the captures logged so far: the links may be new, and the
-    # stream itself brings only what arrived since.
-    log = _logged(spark, paths.log)
-    _write_outcomes(outcomes_from(stored_links.drop("bucket"), log, log.where(F.col("status") == 200)), paths.outcomes)
+    links = stored(links.select("run_id", "ordinal", "href", url_bucket(F.col("href")).alias("bucket")), "stream-links")
+    before = spark.read.schema(links.schema).parquet(paths.links) if exists(spark, paths.links) else links.limit(0)
+    _refresh(links, paths, _changed_groups(links, before))
+    # Written last: a start that breaks off before this finds the same changes again.
+    links.write.mode("overwrite").parquet(paths.links)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _compact(df).write.mode("overwrite").parquet(f"{paths.log}/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{paths.log}/batch_id={batch_id}").select("run_id", "bucket").distinct()
-        log = (
-            spark.read.parquet(paths.log)
-            .drop("batch_id")
-            .join(touched, ["run_id", "bucket"], "left_semi")
-            .dropDuplicates(["capture_id"])
-            .drop("bucket")
-        )
-        group_links = stored_links.join(touched, ["run_id", "bucket"], "left_semi").drop("bucket")
-        _write_outcomes(outcomes_from(group_links, log, log.where(F.col("status") == 200)), paths.outcomes)
+        # A replayed batch logs its captures again; readers of the log take each once.
+        _compact(df).write.mode("append").partitionBy("run_id", "bucket").parquet(paths.log)
+        _refresh(links, paths, df.select("run_id", url_bucket(F.col("url")).alias("bucket")))
 
     reader = spark.readStream.schema(DETAIL_FETCHES)
     if max_files_per_batch:
@@ -113,25 +134,16 @@ def run_crawl_stream(
         .start()
     )
     query.awaitTermination()
+    discard(links)
 
 
 def _logged(spark: SparkSession, path: str) -> DataFrame:
-    """The capture log, empty before the first start."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return spark.createDataFrame([], _log_schema(spark))
-    return spark.read.parquet(path).drop("batch_id", "bucket").dropDuplicates(["capture_id"])
-
-
-def _log_schema(spark: SparkSession) -> str:
-    return (
-        "capture_id bigint, run_id bigint, visit_id bigint, url string, attempt int, fetched_at timestamp, "
-        "status int, failure string, record map<string,string>"
-    )
+    """The capture log, empty before the first capture."""
+    return spark.read.schema(LOG).parquet(path) if exists(spark, path) else spark.createDataFrame([], LOG)
 
 
 def stream_outcomes(spark: SparkSession, paths: CrawlStreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.outcomes).drop("bucket").withColumn("run_id", F.col("run_id").cast("long"))
+    return spark.read.schema(OUTCOME).parquet(paths.outcomes).drop("bucket")
 
 
 def stream_records(spark: SparkSession, paths: CrawlStreamPaths) -> DataFrame:
