@@ -33,7 +33,7 @@ OUTCOME = (
 )
 
 # Hash buckets of URLs per run: the unit a micro-batch recomputes and rewrites.
-URL_BUCKETS = 64
+URL_BUCKETS = 16
 
 
 def url_bucket(url, buckets: int = URL_BUCKETS):
@@ -59,9 +59,14 @@ class CrawlStreamPaths:
         )
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Rows of one folder in one task, so that it gets one file; Spark splits only very large folders."""
+    return rows.hint("rebalance", "run_id", "bucket")
+
+
 def _write_outcomes(outcomes: DataFrame, path: str) -> None:
     (
-        outcomes.withColumn("bucket", url_bucket(F.col("url")))
+        _dealt(outcomes.withColumn("bucket", url_bucket(F.col("url"))))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", "bucket")
@@ -120,7 +125,7 @@ def run_crawl_stream(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         # A replayed batch logs its captures again; readers of the log take each once.
-        _compact(df).write.mode("append").partitionBy("run_id", "bucket").parquet(paths.log)
+        _dealt(_compact(df)).write.mode("append").partitionBy("run_id", "bucket").parquet(paths.log)
         _refresh(links, paths, df.select("run_id", url_bucket(F.col("url")).alias("bucket")))
 
     reader = spark.readStream.schema(DETAIL_FETCHES)
