@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from jobsift.llm.blocks import SPACE, Block, blocks, lines_of, span_hashes, window_hashes, word_spans
 
 WINDOW = 8
-#: Texts that the rules' costs and selectivities are estimated on.
+#: About so many texts, drawn by hash, are what the rules' costs and selectivities are estimated on.
 SAMPLE = 400
 _ROW_BITS = np.uint64(11)
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -129,15 +129,23 @@ def _part(block: Block, rows: np.ndarray) -> Block:
     return Block(0, np.concatenate(pieces) if pieces else block.data[:0], bounds)
 
 
-def order_rules(texts: list[str], rules: tuple[Rule, ...] = RULES) -> list[Rule]:
-    """The rules by texts rejected for each second, as measured on ``texts``."""
-    worth = []
-    for rule in rules:
-        began, rejected = time.perf_counter(), 0
-        for block in blocks(pa.array(texts, pa.string())):
-            rejected += int(rule(block).sum())
-        worth.append((rejected + 0.5) / (time.perf_counter() - began + 1e-9))
-    return [rules[i] for i in np.argsort(worth)[::-1]]
+def order_rules(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
+    """The rules by texts rejected for each second, as measured on ``texts(text)`` where they are."""
+
+    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rejected, seconds = np.zeros(len(rules), np.int64), np.zeros(len(rules))
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                for i, rule in enumerate(rules):
+                    began = time.perf_counter()
+                    rejected[i] += int(rule(block).sum())
+                    seconds[i] += time.perf_counter() - began
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(rejected), pa.array(seconds)], names=["rule", "rejected", "seconds"])
+
+    tried = texts.select("text").mapInArrow(trial, "rule int, rejected long, seconds double")
+    worth = (F.sum("rejected") + 0.5) / (F.sum("seconds") + 1e-9)
+    found = {r["rule"]: r["worth"] for r in tried.groupBy("rule").agg(worth.alias("worth")).collect()}
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -found.get(i, 0.0))]
 
 
 def passes(block: Block, open_: np.ndarray, rules: list[Rule]) -> np.ndarray:
@@ -156,8 +164,8 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_i
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept)."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     every = max(1, docs.count() // SAMPLE)
-    sample = texts.where("text is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).limit(2 * SAMPLE)
-    ordered = order_rules([r["text"] for r in sample.select("text").collect()], rules)
+    sample = texts.where("text is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    ordered = order_rules(sample, rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

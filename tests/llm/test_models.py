@@ -1,6 +1,7 @@
 """Classifiers on made-up texts that they did not learn from, and the rule counts by plain Python."""
 
 import random
+import time
 import re
 
 import numpy as np
@@ -163,10 +164,15 @@ def test_rules(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
-def test_cascade_order_never_changes_a_verdict():
+def test_cascade_order_never_changes_a_verdict(spark):
     r = random.Random(6)
     texts = [prose(r), prose(r).upper(), "| a " * 30, "no! no? " * 30, "same same " * 30, "line\n" * 40]
     (block,) = blocks(pa.array(texts))
     verdicts = {tuple(quality_rules.passes(block, np.ones(6, bool), r.sample(quality_rules.RULES, 5)).tolist()) for _ in range(10)}
     assert verdicts == {(True, False, False, False, False, False)}
-    assert set(quality_rules.order_rules(texts)) == set(quality_rules.RULES)
+    table = spark.createDataFrame([(t,) for t in texts * 20], "text string").repartition(3)
+    # The first rule rejects nothing and takes its time, so it goes last.
+    slow = lambda block: (time.sleep(0.01), np.zeros(len(block), bool))[1]
+    ordered = quality_rules.order_rules(table, (slow, *quality_rules.RULES))
+    assert ordered[-1] is slow and set(ordered[:-1]) == set(quality_rules.RULES)
+    assert quality_rules.order_rules(table.limit(0)) == list(quality_rules.RULES)
