@@ -23,8 +23,8 @@ Every link lies within a group, so once the groups are known, each pair of a gro
 compared to count the links. A large group is compared in slices, and a task reports
 numbers of links, never the pairs.
 
-Odd input: a row without an id is in no link; a null text is an empty one; an empty text has no n-grams, size 0 and no
-links; a text with fewer words than an n-gram counts as one n-gram; rows with a
+Odd input: a row without an id is in no link and no group; a null text is an empty one;
+an empty text has no n-grams, size 0 and no links; a text with fewer words than an n-gram counts as one n-gram; rows with a
 repeated id are compared like any others; columns besides the id and the text are
 ignored; an empty table gives an empty one.
 """
@@ -459,7 +459,7 @@ def near_duplicates(
     )
     of_set = named.join(of_part, "component")
     found = ["doc_id", F.col("n").alias("n_shingles")]
-    found.append(F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    found.append(F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
     if count_links:
         # One or two different sets are all linked; only larger groups have to be compared.
         links = stored(_links_in_groups(of_set.where("together > 2"), texts, size, t), "set-links")

@@ -80,3 +80,10 @@ def test_empty_table_and_clashing_columns(spark):
     assert near_duplicates(docs).count() == 0
     docs = spark.createDataFrame([(5, "a b c d e f", 1, "x", None), (5, "a b c d e f", 2, None, 3)], "doc_id long, text string, key long, n string, set_key int")
     assert [tuple(r) for r in near_duplicates(docs).collect()] == [(5, 2, 5, 1), (5, 2, 5, 1)]
+
+
+def test_rows_without_an_id_are_in_no_group(spark):
+    text = "a b c d e f g"
+    docs = spark.createDataFrame([(None, text), (None, text), (4, text), (9, text)], "doc_id long, text string")
+    found = [tuple(r) for r in near_duplicates(docs, 3, 0.9).collect()]
+    assert sorted(found, key=str) == [(4, 5, 4, 1), (9, 5, 4, 1), (None, 5, None, 0), (None, 5, None, 0)]
