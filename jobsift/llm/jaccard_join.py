@@ -20,8 +20,9 @@ a fixed share of all documents (common lines) get blocks of their own, which are
 used only for documents made of little else. Equal sets are one row of the matrix.
 
 Every link lies within a group, so once the groups are known, each pair of a group is
-compared to count the links. A large group is compared in slices, and a task reports
-numbers of links, never the pairs.
+compared to count the links. Large groups, and crowds of texts that are almost similar
+enough, are compared in slices, and a task reports numbers of links or what belongs
+together, never the pairs.
 
 Odd input: a row without an id is in no link and no group; a null text is an empty one;
 an empty text has no n-grams, size 0 and no links; a text with fewer words than an n-gram counts as one n-gram; rows with a
@@ -52,6 +53,8 @@ RANGES = 4
 #: Bits of a set's sketch, and the most sets of one block that are compared in one group.
 SKETCH_BITS = 512
 CELL = 4096
+#: The most sets of a cluster that are compared pair by pair; larger ones are compared as a whole.
+PAIRED = 8
 #: Sets in a slice of a group whose links are counted, and the n-grams multiplied at a time.
 SLICE = 500
 COLUMNS = 4096
@@ -307,11 +310,25 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int
     return links
 
 
-def _close_pairs(apart: DataFrame, threshold: Fraction) -> DataFrame:
-    """(a, b) of the sets that share a block, lie in different components and may be similar.
+def _merged(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``low``, the first row of each row's cluster, once the rows ``a`` and ``b`` are in one cluster."""
+    while True:
+        x, y = low[a], low[b]
+        if np.array_equal(x, y):
+            return low
+        low = low.copy()
+        np.minimum.at(low, np.maximum(x, y), np.minimum(x, y))
+        while not np.array_equal(low, low[low]):
+            low = low[low]
+
+
+def _close_sets(apart: DataFrame, threshold: Fraction) -> DataFrame:
+    """(a, b, crowded) of sets that share a block, lie in different components and may be similar.
 
     ``apart(key, together, node, part, n, sketch)``: a block with very many sets is
-    compared in several groups, each of two slices of it.
+    compared in several groups, each of two slices of it. In a cluster of up to PAIRED
+    sets every pair that may be similar is a row. A larger cluster is crowded: each of its
+    sets has one row, with the cluster's first set, so rows grow with sets, not with pairs.
     """
     num, den = threshold.numerator, threshold.denominator
     slices = F.ceil(F.col("together") / CELL)
@@ -326,7 +343,8 @@ def _close_pairs(apart: DataFrame, threshold: Fraction) -> DataFrame:
         for table in whole_groups(batches, "cell", 2 * CELL):
             cell, node, part, n = (table[c].to_numpy() for c in ("cell", "node", "part", "n"))
             bits = pc.list_flatten(table["sketch"]).to_numpy().view(np.uint64).reshape(len(node), -1)
-            at, step, pairs = np.arange(len(node)), 0, []
+            at, step, pairs = np.arange(len(node)), 0, [np.zeros((2, 0), np.int64)]
+            low, met = at, np.zeros(len(node), np.int64)
             while len(at):
                 step += 1
                 at = at[at + step < len(node)]
@@ -336,12 +354,22 @@ def _close_pairs(apart: DataFrame, threshold: Fraction) -> DataFrame:
                 differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
                 near = differ * (den + num) <= (n[a] + n[b]) * (den - num)
                 near &= np.minimum(n[a], n[b]) * den >= np.maximum(n[a], n[b]) * num
-                pairs.append(np.stack([node[a[near]], node[b[near]]]))
-            found = np.unique(np.sort(np.concatenate(pairs or [np.zeros((2, 0), np.int64)], axis=1), axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+                a, b = a[near], b[near]
+                low = _merged(low, a, b)
+                met[a] += 1
+                few = met[a] < PAIRED  # a set that meets more is in a crowded cluster
+                pairs.append(np.stack([a[few], b[few]]))
+            crowded = np.bincount(low, minlength=len(node))[low] > PAIRED
+            a, b = np.concatenate(pairs, axis=1)
+            others = np.flatnonzero(crowded & (low != np.arange(len(node))))
+            for (a, b), crowd in (((a[~crowded[a]], b[~crowded[a]]), False), ((others, low[others]), True)):
+                found = np.unique(np.sort(np.stack([node[a], node[b]]), axis=0), axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[0]), pa.array(found[1]), pa.array(np.full(found.shape[1], crowd))], names=["a", "b", "crowded"]
+                )
 
-    ordered = cells.repartition("cell").sortWithinPartitions("cell")
-    return ordered.mapInArrow(compare, "a long, b long").distinct()
+    ordered = cells.repartition("cell").sortWithinPartitions("cell", "node")
+    return ordered.mapInArrow(compare, "a long, b long, crowded boolean").distinct()
 
 
 def shared_ngrams(owner: np.ndarray, grams: np.ndarray, sets: int) -> np.ndarray:
@@ -360,11 +388,13 @@ def shared_ngrams(owner: np.ndarray, grams: np.ndarray, sets: int) -> np.ndarray
     return out
 
 
-def _links_in_groups(members: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """(node, links): how many documents with other sets each set links to.
+def _compared_in_slices(members: DataFrame, texts: DataFrame, size: int, threshold: Fraction, report, schema: str) -> DataFrame:
+    """What ``report(node, copies, linked)`` makes of the links within each group.
 
     ``members(component, together, node, low, copies)``: the sets of groups, the number of
     sets in the group, and the smallest id and the number of the documents with the set.
+    A large group is compared in slices: ``linked`` tells for each two sets of two slices
+    whether they are similar enough.
     """
     num, den = threshold.numerator, threshold.denominator
     slices = F.ceil(F.col("together") / SLICE)
@@ -379,12 +409,11 @@ def _links_in_groups(members: DataFrame, texts: DataFrame, size: int, threshold:
     cells = sliced.select(cell.alias("cell"), side.alias("side"), "node", "copies").join(sets, "node")
 
     @tidy
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", 2 * SLICE):
             cell, side, node, copies = (table[c].to_numpy() for c in ("cell", "side", "node", "copies"))
             sizes = pc.list_value_length(table["grams"]).to_numpy().astype(np.int64)
             grams, ends = pc.list_flatten(table["grams"]).to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
-            links = np.zeros(len(node), np.int64)
             cuts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
             for first, last in zip(cuts[:-1], cuts[1:], strict=True):
                 n, of = sizes[first:last], side[first:last]
@@ -393,11 +422,33 @@ def _links_in_groups(members: DataFrame, texts: DataFrame, size: int, threshold:
                 # Two slices are compared with each other; a slice with itself has side 0 only.
                 linked &= of[:, None] == -of
                 np.fill_diagonal(linked, False)
-                links[first:last] = linked @ copies[first:last]
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(links)], names=["node", "links"])
+                yield report(node[first:last], copies[first:last], linked)
 
-    ordered = cells.repartition("cell").sortWithinPartitions("cell")
-    return ordered.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, schema)
+
+
+def _links_in_groups(members: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """(node, links): how many documents with other sets each set of ``members`` links to."""
+
+    def count(node: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(node), pa.array(linked @ copies)], names=["node", "links"])
+
+    found = _compared_in_slices(members, texts, size, threshold, count, "node long, links long")
+    return found.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _joined_in_crowds(close: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """(a, b) that join the linked sets of crowded clusters, at most one row for each set of a slice."""
+
+    def join(node: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
+        low = _merged(np.arange(len(node)), *np.nonzero(linked))
+        rows = np.flatnonzero(low != np.arange(len(node)))
+        return pa.RecordBatch.from_arrays([pa.array(node[rows]), pa.array(node[low[rows]])], names=["a", "b"])
+
+    crowds = connected_components(close.where("crowded").select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    members = crowds.join(crowds.groupBy("component").agg(F.count("*").alias("together")), "component")
+    members = members.join(nodes.select("node", "low", "copies"), "node")
+    return _compared_in_slices(members, texts, size, threshold, join, "a long, b long")
 
 
 def near_duplicates(
@@ -431,7 +482,7 @@ def near_duplicates(
 
     # Most of a large group is linked through its centre, the text that the others are
     # copies of: for its size, it meets the most others. Only what this leaves in
-    # different components has to be compared pair by pair.
+    # different components has to be compared further.
     meets = rows.join(rows.groupBy("key").agg(F.count("*").alias("together")), "key").groupBy("node").agg(F.sum("together").alias("meets"))
     central = meets.join(nodes, "node").select("node", (F.col("meets") / F.col("n")).alias("central"))
     hubs = rows.join(central, "node").groupBy("key").agg(F.max(F.struct("central", "node")).alias("top")).select("key", F.col("top.node").alias("hub"))
@@ -443,16 +494,18 @@ def near_duplicates(
     named = rows.join(found.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
     spread = named.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("together"))
     apart = named.join(spread.where("x <> y").select("key", "together"), "key")
-    rest = stored(_close_pairs(apart.join(nodes.drop("low", "copies"), "node"), t), "close-sets")
+    rest = stored(_close_sets(apart.join(nodes.drop("low", "copies"), "node"), t), "close-sets")
     discard(rows)
     release_shuffles(docs.sparkSession)
-    late = linked_pairs(rest, nodes, texts, size, t)
-    edges = by_hub.unionByName(late)
+    late = linked_pairs(rest.where("not crowded").select("a", "b"), nodes, texts, size, t)
+    crowds = stored(_joined_in_crowds(rest, nodes, texts, size, t), "linked-in-crowds")
+    release_shuffles(docs.sparkSession)
+    edges = by_hub.unionByName(late).unionByName(crowds)
     parts = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     named = nodes.join(parts, "node", "left").select("node", "low", "copies", F.coalesce("component", "node").alias("component"))
     named = stored(named, "set-components")
-    discard(nodes, first, by_hub, rest, late)
+    discard(nodes, first, by_hub, rest, late, crowds)
     release_shuffles(docs.sparkSession)
     of_part = named.groupBy("component").agg(
         F.min("low").alias("component_id"), F.count("*").alias("together"), F.sum("copies").alias("documents")

@@ -87,3 +87,27 @@ def test_rows_without_an_id_are_in_no_group(spark):
     docs = spark.createDataFrame([(None, text), (None, text), (4, text), (9, text)], "doc_id long, text string")
     found = [tuple(r) for r in near_duplicates(docs, 3, 0.9).collect()]
     assert sorted(found, key=str) == [(4, 5, 4, 1), (9, 5, 4, 1), (None, 5, None, 0), (None, 5, None, 0)]
+
+
+def test_a_crowd_of_almost_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PAIRED", 2)
+    r = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    rows = []  # made-up edits of one text, some pairs just above the threshold and most just below it
+    for i in range(60):
+        text = list(base)
+        for at in r.sample(range(150), r.randint(2, 6)):
+            text[at] = f"x{r.randrange(40)}"
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, near_duplicates(docs, 5, 0.8).collect())) == components(rows, 5, 80)
+
+
+def test_rows_of_a_crowd_grow_with_its_sets(spark):
+    columns = "key long, together long, node long, part long, n long, sketch array<long>"
+    crowd = spark.createDataFrame([(1, 200, i, i, 50, [0] * 8) for i in range(200)], columns)
+    found = jaccard_join._close_sets(crowd, jaccard_join.Fraction(4, 5)).collect()
+    assert sorted(map(tuple, found)) == [(0, i, True) for i in range(1, 200)]
+    few = spark.createDataFrame([(1, 3, i, i, 50, [0] * 8) for i in range(3)], columns)
+    found = jaccard_join._close_sets(few, jaccard_join.Fraction(4, 5)).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, False), (0, 2, False), (1, 2, False)]
