@@ -6,6 +6,7 @@ import random
 import tempfile
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from jobsift.operators.messages import decode_envelopes
 from jobsift.plans import exports, growth
 from jobsift.plans.crawl import crawl_job_records, crawl_listing_links
 from jobsift.sources.exports import parse_job_file, salvage_job_file, salvage_job_records
+from jobsift.sources import named_files
 from jobsift.streaming import queue
 
 
@@ -136,3 +138,13 @@ def test_new_postings_are_counted_once(spark):
     assert tuple(growth.add_run(store, 2, rows(2, ["https://s/a", "https://s/b#1", "https://s/b"]))) == (2, 1, 3, 4, 1)
     assert tuple(growth.add_run(store, 3, rows(3, []))) == (3, 4, 0, 4, 0)
     assert tuple(growth.add_run(store, 4, rows(4, ["https://s/c", "https://s/b"]))) == (4, 4, 2, 6, 1)
+
+
+def test_a_task_hands_on_files_before_it_holds_too_many(tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "READ_BYTES", 10)
+    names = [f"{i}.json" for i in range(9)]
+    for name in names:
+        (tmp_path / name).write_text("[1,2]")
+    found = list(named_files._read_rows(str(tmp_path), iter([pd.DataFrame({"relpath": names})])))
+    assert [len(frame) for frame in found] == [2, 2, 2, 2, 1]
+    assert [row for frame in found for row in frame.itertuples(index=False, name=None)] == [(name, 5, "[1,2]") for name in names]
