@@ -61,3 +61,16 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
     assert len(seen[0]) == 8 and len(seen[0] & seen[1] & seen[2]) == 7 and len(seen[2]) == 8
     key = lambda df: Counter(str(r) for r in df.select([c.split()[0] for c in HISTORY.split(", ")]).collect())
     assert key(store.read_history(spark, table)) == key(posting_history_scd2(spark.createDataFrame(rows, columns), runs))
+
+
+def test_many_runs_are_crawled_in_few_parts(spark, sf0001, tmp_path):
+    copies = spark.range(9).select((F.col("id") * 1000).alias("shift"))
+    for name in ("crawl_runs", "listing_fetches", "detail_fetches"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        moved = {c: F.col(c) + F.col("shift") * 1000 for c in table.columns if c in ("capture_id", "visit_id")} | {"run_id": F.col("run_id") + F.col("shift")}
+        table.crossJoin(copies).withColumns(moved).select(table.columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    done = resume.crawl_parts(spark, str(tmp_path), f"{tmp_path}/outcomes", at_most=3)
+    assert done == 3
+    done += resume.crawl_parts(spark, str(tmp_path), f"{tmp_path}/outcomes")
+    assert done <= resume.PARTS * resume.RUN_GROUPS + 2  # a stop may leave groups of another size
+    assert _rows(job_records(resume.crawled_outcomes(spark, f"{tmp_path}/outcomes"))) == _rows(job_records(crawl_outcomes(spark, str(tmp_path))))
