@@ -74,3 +74,19 @@ def test_many_runs_are_crawled_in_few_parts(spark, sf0001, tmp_path):
     done += resume.crawl_parts(spark, str(tmp_path), f"{tmp_path}/outcomes")
     assert done <= resume.PARTS * resume.RUN_GROUPS + 2  # a stop may leave groups of another size
     assert _rows(job_records(resume.crawled_outcomes(spark, f"{tmp_path}/outcomes"))) == _rows(job_records(crawl_outcomes(spark, str(tmp_path))))
+
+
+def test_many_runs_make_few_merges(spark, tmp_path, monkeypatch):
+    runs = spark.range(1, 21).select(F.col("id").alias("run_id"), F.timestamp_seconds(F.col("id") * 1000).alias("started_at"))
+    empty = [F.lit(None).cast("string").alias(c) for c in ("site", "url_template", "note")] + [F.lit(1).cast("long").alias(c) for c in ("first_page", "end_page")]
+    runs.select("*", *empty).write.parquet(f"{tmp_path}/crawl_runs.parquet")
+    rows = runs.crossJoin(spark.range(6).select(F.col("id").alias("p"))).select(
+        "run_id", F.lit(1).cast("long").alias("shard"), F.col("p").alias("ordinal"), F.format_string("https://s/%d", "p").alias("url"),
+        F.create_map(F.lit("a"), F.floor(F.col("run_id") / (F.col("p") + 1)).cast("string")).alias("record"), F.col("started_at").alias("stored_at"),
+    )
+    rows.write.parquet(f"{tmp_path}/stored_jobs.parquet")
+    merges, merge = [], store.merge_into_history
+    monkeypatch.setattr(store, "merge_into_history", lambda *given: merges.append(1) or merge(*given))
+    key = lambda df: Counter(str(r) for r in df.select([c.split()[0] for c in HISTORY.split(", ")]).collect())
+    assert key(store.posting_history_scd2(spark, str(tmp_path))) == key(posting_history_scd2(rows, runs))
+    assert len(merges) <= store.HISTORY_MERGES
