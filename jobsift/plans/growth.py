@@ -28,19 +28,35 @@ def _append(records: DataFrame, store: str) -> None:
     records.select([F.col(f.name).cast(f.dataType) for f in STORED_JOBS.fields]).write.mode("append").parquet(store)
 
 
-def add_run(store: str, run_id: int, records: DataFrame) -> Row:
-    """Append one run's ``records`` (run_id, shard, ordinal, url, record); what the store gained.
+def add_runs(store: str, run_ids: list[int], records: DataFrame) -> list[Row]:
+    """Append the ``records`` (run_id, shard, ordinal, url, record) of these runs, one run after another; what each added.
 
-    Duplicates are kept. A run without records leaves the store as it is.
+    Duplicates are kept. A run without records leaves the store as it is. The store is read
+    once for all runs: a posting is new in the first run that has it, if the store did not.
     """
     spark = records.sparkSession
+    turns = F.broadcast(spark.createDataFrame([(run_id, turn) for turn, run_id in enumerate(run_ids)], "run_id bigint, turn int"))
     before = read_store(spark, store)
-    n_before, n_added = before.count(), records.count()
-    found = records.select(posting_url(F.col("url")).alias("posting_url")).distinct()
-    n_new = found.join(before.select(posting_url(F.col("url")).alias("posting_url")), "posting_url", "left_anti").count()
-    if n_added:
-        _append(records.withColumn("stored_at", F.current_timestamp()), store)
-    return Row(run_id=run_id, n_before=n_before, n_added=n_added, n_after=n_before + n_added, n_new_postings=n_new)
+    size = before.count()
+    urls = records.join(turns, "run_id").select("turn", posting_url(F.col("url")).alias("posting_url"))
+    first = urls.groupBy("posting_url").agg(F.min("turn").alias("turn"))
+    new = first.join(before.select(posting_url(F.col("url")).alias("posting_url")), "posting_url", "left_anti")
+    # Two rows for each run at most.
+    n_added = {r["turn"]: r["count"] for r in urls.groupBy("turn").count().collect()}
+    n_new = {r["turn"]: r["count"] for r in new.groupBy("turn").count().collect()}
+    gains = []
+    for turn, run_id in enumerate(run_ids):
+        added = n_added.get(turn, 0)
+        if added:
+            _append(records.where(F.col("run_id") == run_id).withColumn("stored_at", F.current_timestamp()), store)
+        gains.append(Row(run_id=run_id, n_before=size, n_added=added, n_after=size + added, n_new_postings=n_new.get(turn, 0)))
+        size += added
+    return gains
+
+
+def add_run(store: str, run_id: int, records: DataFrame) -> Row:
+    """``add_runs`` for a single run."""
+    return add_runs(store, [run_id], records)[0]
 
 
 def grow_jobs_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -57,6 +73,6 @@ def grow_jobs_store(spark: SparkSession, data_dir: str, store: str | None = None
     records = stored(job_records(crawl_outcomes(links, t.detail_fetches)), "run-records", by="run_id")
     # One row per run: as small as crawl_runs.
     runs = t.crawl_runs.join(links, "run_id", "left_semi").orderBy("started_at", "run_id").select("run_id").collect()
-    gains = [add_run(store, run["run_id"], records.where(F.col("run_id") == run["run_id"])) for run in runs]
+    gains = add_runs(store, [run["run_id"] for run in runs], records)
     discard(links, records)
     return spark.createDataFrame(gains, GROWTH)

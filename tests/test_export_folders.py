@@ -140,6 +140,16 @@ def test_new_postings_are_counted_once(spark):
     assert tuple(growth.add_run(store, 4, rows(4, ["https://s/c", "https://s/b"]))) == (4, 4, 2, 6, 1)
 
 
+def test_runs_added_together_count_as_one_after_another(spark):
+    store = f"{tempfile.mkdtemp(prefix='store-test-')}/jobs"
+    columns = "run_id long, shard long, ordinal long, url string, record map<string,string>"
+    rows = lambda run, urls: [(run, 0, i, f"https://s/{u}", {}) for i, u in enumerate(urls)]
+    growth._append(spark.createDataFrame(rows(1, ["a?x=1"]), columns).withColumn("stored_at", F.current_timestamp()), store)
+    records = spark.createDataFrame(rows(9, ["a", "b#1", "b"]) + rows(4, ["c", "b"]) + rows(5, ["c?y", "d"]), columns)
+    assert [tuple(g) for g in growth.add_runs(store, [9, 3, 4, 5], records)] == [(9, 1, 3, 4, 1), (3, 4, 0, 4, 0), (4, 4, 2, 6, 1), (5, 6, 2, 8, 1)]
+    assert growth.read_store(spark, store).count() == 8
+
+
 def test_a_task_hands_on_files_before_it_holds_too_many(tmp_path, monkeypatch):
     monkeypatch.setattr(named_files, "READ_BYTES", 10)
     names = [f"{i}.json" for i in range(9)]
