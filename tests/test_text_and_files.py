@@ -3,12 +3,13 @@
 import json
 import unicodedata
 
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobsift.functions.envelopes import decode_one
-from jobsift.functions.text import _canonical_map, decode_body
+from jobsift.functions.text import _canonical_map, decode_body, pieces
 from jobsift.operators.postings import with_experience, with_salary
 from jobsift.sources.exports import parse_job_file
 
@@ -97,3 +98,10 @@ def test_job_file_keeps_numbers_as_written_and_records_beside_broken_characters(
     assert [r["record"] for r in parsed["records"]] == [
         {"a": "1e5", "b": '[1.10,{"c d":-0,"e":[]}]', "c": "1e400"}, {"a": "x�y"}, {"a": "true"},
     ]
+
+
+def test_pieces_of_a_batch_are_all_of_it():
+    texts = pd.Series(["aaaa", None, "b" * 9, "", "cc", "dddddd", "e"])
+    found = [list(piece) for piece in pieces(texts, 10)]
+    assert sum(found, []) == list(texts) and len(found) == 3
+    assert list(pieces(texts[:0])) == []
