@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsift.operators.related import _best
+from jobsift.session import discard, stored
 
 #: Folders that the entries are dealt to by the hash of their word.
 WORD_BUCKETS = 64
@@ -61,9 +62,11 @@ def write_index(postings: DataFrame, folder: str) -> None:
     words = postings.select("posting_url", plain_words(text).alias("words"))
     each = words.select("posting_url", F.size("words").cast("long").alias("length"), F.explode("words").alias("word"))
     entries = each.groupBy("word", "posting_url", "length").agg(F.count("*").alias("times")).withColumn("bucket", _bucket(F.col("word")))
+    entries = stored(entries, "index-entries")  # dealing into ranges reads its rows twice
     # Ranges split the entries of a very common word over several files.
     dealt = entries.repartitionByRange("bucket", "word", "posting_url").sortWithinPartitions("bucket", "word")
     dealt.write.partitionBy("bucket").parquet(f"{folder}/entries")
+    discard(entries)
     spark = postings.sparkSession
     number = postings.agg(F.count("*").alias("postings"))
     length = _entries(spark, folder).agg(F.sum("times").alias("words"))
