@@ -4,11 +4,13 @@ import json
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobsift.functions.envelopes import decode_one
+from jobsift.functions.html import listing_page_udf
 from jobsift.functions.text import _canonical_map, decode_body, pieces
 from jobsift.operators.postings import with_experience, with_salary
 from jobsift.sources.exports import parse_job_file
@@ -105,3 +107,11 @@ def test_pieces_of_a_batch_are_all_of_it():
     found = [list(piece) for piece in pieces(texts, 10)]
     assert sum(found, []) == list(texts) and len(found) == 3
     assert list(pieces(texts[:0])) == []
+
+
+def test_pages_are_parsed_slice_by_slice():
+    # Made-up pages; a slice holds one of the long ones.
+    pages = pa.array(["<title>a</title>" + " " * (1 << 20), None, "", "<title>b</title>" + " " * (1 << 20)])
+    found = [part.to_pylist() for part in listing_page_udf().func(iter([pages, pages[:0]]))]
+    assert max(map(len, found)) < len(pages)
+    assert [page["title"] for part in found for page in part] == ["a", None, None, "b"]
