@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.envelopes import decode_one
 from jobsift.functions.html import listing_page_udf
-from jobsift.functions.text import _canonical_map, decode_body, pieces
+from jobsift.functions.text import RECORDS_AT_ONCE, _canonical_map, canonical_keys, decode_body, pieces
 from jobsift.operators.postings import with_experience, with_salary
 from jobsift.sources.exports import parse_job_file
 
@@ -115,3 +115,14 @@ def test_pages_are_parsed_slice_by_slice():
     found = [part.to_pylist() for part in listing_page_udf().func(iter([pages, pages[:0]]))]
     assert max(map(len, found)) < len(pages)
     assert [page["title"] for part in found for page in part] == ["a", None, None, "b"]
+
+
+def test_records_are_changed_a_few_at_a_time():
+    # Made-up records. A batch whose keys are canonical is handed on as it is.
+    kind = pa.map_(pa.string(), pa.string())
+    odd = pa.array([[(" k", "1")], None, [], [("k", None), (" k", "2")]] * RECORDS_AT_ONCE, kind)
+    found = [part.to_pylist() for part in canonical_keys.func(iter([odd]))]
+    assert max(map(len, found)) == RECORDS_AT_ONCE
+    assert [record for part in found for record in part] == [[("k", "1")], None, [], [("k", None)]] * RECORDS_AT_ONCE
+    plain = pa.array([[("k", "1"), ("a", None)], None], kind)
+    assert next(canonical_keys.func(iter([plain]))) is plain
