@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.operators.crawl import RATE_LIMITED
-from jobsift.session import exists
+from jobsift.session import exists, small_state
 from jobsift.sources.tables import DETAIL_FETCHES
 
 PERIOD = "10 minutes"
@@ -83,7 +83,8 @@ def watch_blocks(
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     periods = request_periods(reader.parquet(paths.captures), blocked_share)
     writer = periods.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", paths.checkpoint)
-    return writer.trigger(**({"availableNow": True} if until_empty else {"processingTime": "0 seconds"})).start()
+    with small_state(spark):
+        return writer.trigger(**({"availableNow": True} if until_empty else {"processingTime": "0 seconds"})).start()
 
 
 def _read(spark: SparkSession, folder: str) -> DataFrame:
