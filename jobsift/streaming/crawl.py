@@ -3,10 +3,9 @@
 Job-page captures arrive in the capture store over time, late ones and
 retries included. The stream parses each capture once, when it arrives, and
 appends a compact row (visit, attempt, status, page failure, record) to a
-capture log. Pairing only ever looks at one (run, URL) group, so log and
-outcomes are kept in folders by run and by a hash of the URL: a batch reads
-and replaces just the folders its captures belong to, and never reads a page
-body again. A late attempt 2 or a late visit therefore replaces an earlier
+capture log. Pairing only ever looks at one run, so log and outcomes have a
+folder for each run: a batch reads and replaces just the folders of the runs
+its captures belong to, and never reads a page body again. A late attempt 2 or a late visit therefore replaces an earlier
 outcome, an identical repeated capture changes nothing, and the records and
 rejects views stay current.
 """
@@ -15,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.crawl import job_records, outcomes_from, rejects
@@ -25,19 +24,9 @@ from jobsift.sources.tables import DETAIL_FETCHES
 
 LOG = (
     "capture_id bigint, visit_id bigint, url string, attempt int, fetched_at timestamp, "
-    "status int, failure string, record map<string,string>, run_id bigint, bucket int"
+    "status int, failure string, record map<string,string>, run_id bigint"
 )
-OUTCOME = (
-    "ordinal bigint, url string, shard bigint, status int, reason string, record map<string,string>, "
-    "run_id bigint, bucket int"
-)
-
-# Hash buckets of URLs per run: the unit a micro-batch recomputes and rewrites.
-URL_BUCKETS = 16
-
-
-def url_bucket(url, buckets: int = URL_BUCKETS):
-    return F.pmod(F.xxhash64(url), F.lit(buckets)).cast("int")
+OUTCOME = "ordinal bigint, url string, shard bigint, status int, reason string, record map<string,string>, run_id bigint"
 
 
 @dataclass(frozen=True)
@@ -60,16 +49,16 @@ class CrawlStreamPaths:
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
-    """Rows of one folder in one task, so that it gets one file; Spark splits only very large folders."""
-    return rows.hint("rebalance", "run_id", "bucket")
+    """Rows of one run in one task, so that its folder gets one file; Spark splits only very large runs."""
+    return rows.hint("rebalance", "run_id")
 
 
 def _write_outcomes(outcomes: DataFrame, path: str) -> None:
     (
-        _dealt(outcomes.withColumn("bucket", url_bucket(F.col("url"))))
+        _dealt(outcomes)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "bucket")
+        .partitionBy("run_id")
         .parquet(path)
     )
 
@@ -80,30 +69,24 @@ def _compact(captures: DataFrame) -> DataFrame:
     meta = captures.select("capture_id", "run_id", "visit_id", "url", "attempt", "fetched_at", "status").dropDuplicates(
         ["capture_id"]
     )
-    return meta.join(pages, "capture_id", "left").withColumn("bucket", url_bucket(F.col("url")))
-
-
-def _of_groups(table: DataFrame, groups: list[Row]) -> DataFrame:
-    """The table's rows of these (run, bucket) groups; files of other runs and buckets are not read."""
-    near = F.col("run_id").isin(sorted({g["run_id"] for g in groups})) & F.col("bucket").isin(sorted({g["bucket"] for g in groups}))
-    wanted = table.sparkSession.createDataFrame(groups, "run_id bigint, bucket int")
-    return table.where(near).join(F.broadcast(wanted), ["run_id", "bucket"], "left_semi").drop("bucket")
+    return meta.join(pages, "capture_id", "left")
 
 
 def _refresh(links: DataFrame, paths: CrawlStreamPaths, touched: DataFrame) -> None:
-    """Work out the outcomes of the ``touched`` (run_id, bucket) groups anew from the capture log."""
-    # At most URL_BUCKETS rows for each run.
-    groups = touched.distinct().collect()
-    if groups or not exists(links.sparkSession, paths.outcomes):
-        log = _of_groups(_logged(links.sparkSession, paths.log), groups).dropDuplicates(["capture_id"])
-        _write_outcomes(outcomes_from(_of_groups(links, groups), log, log.where(F.col("status") == 200)), paths.outcomes)
+    """Work out the outcomes of the ``touched`` runs (run_id) anew from the capture log."""
+    runs = [r["run_id"] for r in touched.distinct().collect()]
+    if runs or not exists(links.sparkSession, paths.outcomes):
+        # Runs are folders of the log, so files of other runs are not read.
+        of_runs = F.col("run_id").isin(runs)
+        log = _logged(links.sparkSession, paths.log).where(of_runs).dropDuplicates(["capture_id"])
+        _write_outcomes(outcomes_from(links.where(of_runs), log, log.where(F.col("status") == 200)), paths.outcomes)
 
 
-def _changed_groups(links: DataFrame, before: DataFrame) -> DataFrame:
-    """The groups whose links are not the same as before."""
+def _changed_runs(links: DataFrame, before: DataFrame) -> DataFrame:
+    """The runs whose links are not the same as before."""
     state = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("ordinal", "href")).alias("content")]
-    now, then = (table.groupBy("run_id", "bucket").agg(*state) for table in (links, before))
-    return now.join(then, ["run_id", "bucket", "n", "content"], "left_anti").select("run_id", "bucket")
+    now, then = (table.groupBy("run_id").agg(*state) for table in (links, before))
+    return now.join(then, ["run_id", "n", "content"], "left_anti").select("run_id")
 
 
 def run_crawl_stream(
@@ -115,18 +98,18 @@ def run_crawl_stream(
     """Process every capture file in the store that is not processed yet, then stop.
 
     ``links`` are the runs' link occurrences (crawl_listing_links), read whole. A restart
-    works out anew only the groups whose links changed.
+    works out anew only the runs whose links changed.
     """
-    links = stored(links.select("run_id", "ordinal", "href", url_bucket(F.col("href")).alias("bucket")), "stream-links")
+    links = stored(links.select("run_id", "ordinal", "href"), "stream-links")
     before = spark.read.schema(links.schema).parquet(paths.links) if exists(spark, paths.links) else links.limit(0)
-    _refresh(links, paths, _changed_groups(links, before))
+    _refresh(links, paths, _changed_runs(links, before))
     # Written last: a start that breaks off before this finds the same changes again.
     links.write.mode("overwrite").parquet(paths.links)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         # A replayed batch logs its captures again; readers of the log take each once.
-        _dealt(_compact(df)).write.mode("append").partitionBy("run_id", "bucket").parquet(paths.log)
-        _refresh(links, paths, df.select("run_id", url_bucket(F.col("url")).alias("bucket")))
+        _dealt(_compact(df)).write.mode("append").partitionBy("run_id").parquet(paths.log)
+        _refresh(links, paths, df.select("run_id"))
 
     reader = spark.readStream.schema(DETAIL_FETCHES)
     if max_files_per_batch:
@@ -148,7 +131,7 @@ def _logged(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_outcomes(spark: SparkSession, paths: CrawlStreamPaths) -> DataFrame:
-    return spark.read.schema(OUTCOME).parquet(paths.outcomes).drop("bucket")
+    return spark.read.schema(OUTCOME).parquet(paths.outcomes)
 
 
 def stream_records(spark: SparkSession, paths: CrawlStreamPaths) -> DataFrame:

@@ -48,3 +48,12 @@ def test_links_that_appear_later_are_served_from_the_log(spark, sf0001, tmp_path
     assert stream_records(spark, paths).count() == 0
     run_crawl_stream(spark, links, paths)
     assert stream_records(spark, paths).count() == crawl_job_records(spark, sf0001).count() > 0
+
+
+def test_a_batch_writes_one_file_for_each_run(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    paths = CrawlStreamPaths.under(f"file://{tmp_path}", captures=f"file://{tmp_path}/store")
+    t.detail_fetches.write.parquet(paths.captures)
+    run_crawl_stream(spark, crawl_listing_links(t.crawl_runs, t.listing_fetches), paths)
+    runs = t.detail_fetches.select("run_id").distinct().count()
+    assert len(files(tmp_path / "capture_log")) == len(files(tmp_path / "outcomes")) == runs
