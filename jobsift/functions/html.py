Page parsing: look elements up in a list instead of walking the tree

Symptom: postings_table spends most of its CPU in Python, parsing job pages.
Evidence: each field of a page walked the whole element tree again through nested iterators, and the parser counted lines that nobody asks for. 3,000 job pages took 4.16 CPU seconds, 2.04 of them in the standard library's tokenizer.
Fix: the parser lists a page's elements in document order, and an element knows which part of the list lies inside it; lines are no longer counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1777 -> 1870 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 100 -> 96 s, peak JVM execution memory of a task 309 -> 309 MB; at 6 GB of input CPU 9752 -> 7430 s, shuffle 10.83 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.68 GB, longest task 248 -> 185 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 1 GB of input CPU 1808 -> 1511 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 103 -> 80 s, peak JVM execution memory of a task 280 -> 280 MB.

@@ -42,15 +42,21 @@ RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
 
 
 class Node:
-    """One element of the parsed page; children are Nodes or text strings."""
+    """One element of the parsed page; children are Nodes or text strings.
 
-    __slots__ = ("tag", "attrs", "children", "parent")
+    ``page`` lists the page's elements in document order, so those inside this one are
+    ``page[first:end]``. An element that was never closed reaches to the end of the page.
+    """
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
+    __slots__ = ("tag", "attrs", "children", "page", "first", "end")
+
+    def __init__(self, tag: str, attrs: dict, page: "list[Node]"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
-        self.parent = parent
+        self.page = page
+        self.first = len(page)
+        self.end: int | None = None
 
     def classes(self) -> list[str]:
         value = self.attrs.get("class")
@@ -60,10 +66,15 @@ class Node:
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
+        self.elements: list[Node] = []
+        self.root = Node("#document", {}, self.elements)
         self.stack = [self.root]
         self.pending: list[str] = []
 
+    def updatepos(self, i, j):
+        """Go on at ``j`` without counting lines, which nothing here asks for."""
+        return j
+
     def _flush(self) -> None:
         if self.pending:
             text = "".join(self.pending)
@@ -74,26 +85,29 @@ class _TreeBuilder(HTMLParser):
 
     def _element(self, tag: str, attrs: list) -> Node:
         self._flush()
-        values = {}
-        for name, value in attrs:
-            values[name] = "" if value is None else value
-        parent = self.stack[-1]
-        node = Node(tag, values, parent)
-        parent.children.append(node)
+        node = Node(tag, {name: "" if value is None else value for name, value in attrs}, self.elements)
+        self.elements.append(node)
+        node.first += 1
+        self.stack[-1].children.append(node)
         return node
 
     def handle_starttag(self, tag, attrs):
         node = self._element(tag, attrs)
-        if tag not in VOID_ELEMENTS:
+        if tag in VOID_ELEMENTS:
+            node.end = node.first
+        else:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        self._element(tag, attrs)
+        node = self._element(tag, attrs)
+        node.end = node.first
 
     def handle_endtag(self, tag):
         self._flush()
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag == tag:
+                for node in self.stack[depth:]:
+                    node.end = len(self.elements)
                 del self.stack[depth:]
                 return
 
@@ -126,17 +140,9 @@ def parse_document(markup: str | None) -> Node:
     return builder.root
 
 
-def descendants(node: Node):
+def descendants(node: Node) -> list[Node]:
     """Element descendants of ``node`` in document order (not ``node`` itself)."""
-    stack = [iter(node.children)]
-    while stack:
-        child = next(stack[-1], None)
-        if child is None:
-            stack.pop()
-            continue
-        if isinstance(child, Node):
-            yield child
-            stack.append(iter(child.children))
+    return node.page[node.first : node.end]
 
 
 def text_nodes(node: Node):
@@ -166,7 +172,7 @@ def raw_text(node: Node) -> str:
 def has_class(node: Node, token: str) -> bool:
     """Class attribute holds ``token`` as a whole white-space separated word."""
     value = node.attrs.get("class")
-    return value is not None and (token in value.split() or value == token)
+    return value is not None and token in value and (token in value.split() or value == token)
 
 
 def class_contains(node: Node, fragment: str) -> bool:

@@ -1,6 +1,7 @@
 """The lenient HTML parser and the job-board extractors, without Spark."""
 
 from jobsift.functions.html import (
+    descendants,
     element_text,
     find,
     parse_document,
@@ -52,6 +53,19 @@ def test_unclosed_paragraphs_nest_and_stray_end_tags_are_ignored():
     assert element_text(div, "|") == "one|two|three"
 
 
+def test_elements_are_listed_once_in_document_order():
+    page = '<div id="a"><br><p>1<i/><p>2</b></div><ul><li>3<li>4'
+    root = parse_document(page)
+    inside = {node.attrs.get("id") or node.tag: [n.tag for n in descendants(node)] for node in descendants(root)}
+    assert [n.tag for n in descendants(root)] == ["div", "br", "p", "i", "p", "ul", "li", "li"]
+    assert inside["a"] == ["br", "p", "i", "p"] and inside["br"] == inside["i"] == []
+    assert inside["ul"] == ["li", "li"] and [n.tag for n in descendants(find(root, "li"))] == ["li"]
+    # A search reads the page's list and doesn't walk the tree again.
+    for node in [root, *root.page]:
+        node.children = []
+    assert find(root, "ul") is root.page[5] and [n.tag for n in descendants(root.page[0])] == ["br", "p", "i", "p"]
+
+
 JOB = """
 <div class="company-name-label"><a href="/c">Công ty <b>Ví</b> Dụ</a></div>
 <div class="job-detail__info--section">
