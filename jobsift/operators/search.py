@@ -25,6 +25,9 @@ from jobsift.session import discard, stored
 #: Folders that the entries are dealt to by the hash of their word.
 WORD_BUCKETS = 64
 
+#: Entries that one task sorts, about 150 bytes each.
+SORTED_AT_ONCE = 500_000
+
 #: BM25's saturation of repeated words and its weight of a posting's length.
 K1 = 1.2
 B = 0.75
@@ -51,6 +54,22 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int")
 
 
+def word_counts(postings: DataFrame) -> DataFrame:
+    """(posting_url, length, counts) from each posting's ``words``: how many they are, and each different word with its times.
+
+    A posting's words are counted in its own row, so they need no shuffle and no table of all words in memory.
+    """
+    words = postings.select("posting_url", F.sort_array("words").alias("words"))
+    # Equal words are neighbours now; starts are the places where another one begins.
+    starts = F.array_compact(F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i - 1)), i)))
+
+    def count(start: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("starts", i + 1), F.size("words"))
+        return F.struct(F.get("words", start).alias("word"), (end - start).cast("long").alias("times"))
+
+    return words.withColumn("starts", starts).select("posting_url", F.size("words").cast("long").alias("length"), F.transform("starts", count).alias("counts"))
+
+
 def write_index(postings: DataFrame, folder: str) -> None:
     """Index ``postings`` (posting_url unique, record) into ``folder``: the address and all values of the record.
 
@@ -60,13 +79,14 @@ def write_index(postings: DataFrame, folder: str) -> None:
     values = F.coalesce(F.map_values("record"), F.array().cast("array<string>"))
     text = F.array_join(F.concat(F.array("posting_url"), values), "\n")
     words = postings.select("posting_url", plain_words(text).alias("words"))
-    each = words.select("posting_url", F.size("words").cast("long").alias("length"), F.explode("words").alias("word"))
-    entries = each.groupBy("word", "posting_url", "length").agg(F.count("*").alias("times")).withColumn("bucket", _bucket(F.col("word")))
-    entries = stored(entries, "index-entries")  # dealing into ranges reads its rows twice
+    counted = stored(word_counts(words), "posting-words")  # dealing into ranges reads its rows twice
+    each = counted.select("posting_url", "length", F.inline("counts"))
+    entries = each.select("word", "posting_url", "length", "times", _bucket(F.col("word")).alias("bucket"))
+    parts = -(-(counted.agg(F.sum(F.size("counts"))).first()[0] or 1) // SORTED_AT_ONCE)
     # Ranges split the entries of a very common word over several files.
-    dealt = entries.repartitionByRange("bucket", "word", "posting_url").sortWithinPartitions("bucket", "word")
+    dealt = entries.repartitionByRange(parts, "bucket", "word", "posting_url").sortWithinPartitions("bucket", "word")
     dealt.write.partitionBy("bucket").parquet(f"{folder}/entries")
-    discard(entries)
+    discard(counted)
     spark = postings.sparkSession
     number = postings.agg(F.count("*").alias("postings"))
     length = _entries(spark, folder).agg(F.sum("times").alias("words"))

@@ -77,3 +77,22 @@ def test_index_answers_alone_and_odd_texts(spark, tmp_path):
 def test_no_postings(spark, tmp_path):
     search.write_index(spark.createDataFrame([], "posting_url string, record map<string,string>"), f"{tmp_path}/index")
     assert search.search(spark, f"{tmp_path}/index", ["a"]).count() == 0
+
+
+def test_words_are_counted_within_their_posting(spark):
+    rows = [("a", ["x", "b", "x", "đ", "x"]), ("b", ["y"]), ("c", []), (None, ["x", "x"]), ("d", None)]
+    counted = search.word_counts(spark.createDataFrame(rows, "posting_url string, words array<string>"))
+    found = {r["posting_url"]: (r["length"], dict(map(tuple, r["counts"] or []))) for r in counted.collect()}
+    assert {url: counts for url, (_, counts) in found.items()} == {url: dict(Counter(words or [])) for url, words in rows}
+    assert {url: length for url, (length, _) in found.items() if url != "d"} == {url: len(words) for url, words in rows if words is not None}
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_a_task_sorts_a_bounded_part_of_the_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "SORTED_AT_ONCE", 50)
+    rows = [(f"https://s/{i}", {"x": "common words"}) for i in range(200)]
+    search.write_index(spark.createDataFrame(rows, "posting_url string, record map<string,string>"), f"{tmp_path}/index")
+    entries = spark.read.parquet(f"{tmp_path}/index/entries")
+    common = entries.where("word = 'common'")
+    assert common.count() == 200 and common.select("_metadata.file_path").distinct().count() >= 3
