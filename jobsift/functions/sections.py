@@ -17,8 +17,9 @@ from jobsift.functions.text import WS, strip
 
 # The crawl's section pattern in Java syntax: '.' stops only at '\n' (d),
 # white space is Unicode white space (U), and the value runs up to the next
-# '==' or the end of the text.
-SECTION_PATTERN = r"(?Ud)===" + WS + r"*(.*?)" + WS + r"*===" + WS + r"*([\s\S]*?)(?===|\z)"
+# '==' or the end of the text. The text before the value's first '=' is taken
+# at once, so only the rest is searched character by character.
+SECTION_PATTERN = r"(?Ud)===" + WS + r"*(.*?)" + WS + r"*===" + WS + r"*([^=]*+[\s\S]*?)(?===|\z)"
 
 
 def render_sections(pairs: Column) -> Column:

@@ -1,5 +1,7 @@
 """Sectioned text: render, split with the two-equals cut, fold into records."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from jobsift.functions.sections import parse_sections, render_sections, sections_to_map
@@ -36,3 +38,13 @@ def test_render_then_parse_round_trips_plain_pairs(spark):
     assert text == "=== Tên công ty ===\nACME\n=== Mức lương ===\n\n=== Mô tả ===\na\nb"
     back = df.select(parse_sections(render_sections(F.col("pairs"))).alias("p")).first()["p"]
     assert [(p["key"], p["value"]) for p in back] == pairs
+
+
+def test_values_with_equals_signs_and_any_white_space(spark):
+    # Made-up texts: single, double and triple equals signs at every place of a value, and all kinds of white space.
+    values = ["a=b", "=", "a=", "=a", "a=b=c==d", "a==", "== a", "a\n=\n", "\u3000a\xa0=\x1c", "x" * 5000 + "=" + "y" * 5000 + "==z", ""]
+    texts = [f"=== k ===\n{v}\n=== l\u2003===\n{w}" for v in values for w in values]
+    plain = re.compile(r"===\s*(.*?)\s*===\s*([\s\S]*?)(?===|\Z)")
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_sections(F.col("text")).alias("p"))
+    for row in df.collect():
+        assert [tuple(p) for p in row["p"]] == [(k.strip(), v.strip()) for k, v in plain.findall(row["text"])]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.envelopes import decode_one
 from jobsift.functions.html import listing_page_udf
-from jobsift.functions.text import RECORDS_AT_ONCE, _canonical_map, canonical_keys, decode_body, pieces
+from jobsift.functions.text import RECORDS_AT_ONCE, _canonical_map, canonical_keys, decode_body, pieces, strip
 from jobsift.operators.postings import with_experience, with_salary
 from jobsift.sources.exports import parse_job_file
 
@@ -57,6 +57,13 @@ def test_job_file_rules():
     ]
 
 
+def test_strip_removes_what_python_strips_without_a_pattern(spark):
+    texts = [f"{chr(c)}a{chr(c)}b {chr(c)}" for c in range(1, 0x3100)] + ["", " ", "\u3000\n", None]
+    stripped = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip(F.col("t")).alias("s"))
+    assert all(r["s"] == (None if r["t"] is None else r["t"].strip()) for r in stripped.collect())
+    assert "regexp" not in stripped._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_canonical_keys():
     nfd = unicodedata.normalize("NFD", "Mức lương")
     assert _canonical_map({nfd: "a", "Mức lương": "b"}) == {"Mức lương": "b"}
